@@ -95,15 +95,17 @@ def category_price_stats_rows(products: DataFrame, cap=DEFAULT_CAP) -> DataFrame
     ).orderBy(F.col("product_category_id").asc_nulls_first())
 
 
-def approx_category_distinct_products(products: DataFrame, cap=DEFAULT_CAP, rsd: float = 0.01) -> DataFrame:
+def approx_category_distinct_products(products: DataFrame, cap=DEFAULT_CAP, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct products per category among kept rows.
 
-    Sketches are merged partially before the shuffle, so the cost per
-    category is a fixed-size sketch, not a set of ids. Columns:
+    Each category keeps a HyperLogLog sketch (2^lg_config_k buckets, about
+    0.8% standard error at the default; exact list mode for small
+    categories) that merges partially before the shuffle, so the cost per
+    category is a bounded sketch, not a set of ids. Columns:
     product_category_id int, approx_products bigint.
     """
     return kept_products(products, cap).groupBy("product_category_id").agg(
-        F.approx_count_distinct("product_id", rsd).alias("approx_products")
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_config_k)).alias("approx_products")
     )
 
 

@@ -151,16 +151,18 @@ def daily_revenue_distinct_rows(raw_orders: DataFrame, raw_items: DataFrame, tz:
     return daily_revenue(canonical_orders(raw_orders.distinct()), canonical_items(raw_items.distinct()), tz)
 
 
-def approx_daily_distinct_orders(orders: DataFrame, items: DataFrame, tz: str = "UTC", rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct orders per calendar day and status (HyperLogLog++).
+def approx_daily_distinct_orders(orders: DataFrame, items: DataFrame, tz: str = "UTC", lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct orders per calendar day and status.
 
     Orders are kept when some item names them; the item side is reduced to
-    distinct order ids map-side first, and the sketches merge partially, so
-    no step shuffles per-order state. Columns: order_date, order_status,
-    approx_orders bigint.
+    distinct order ids map-side first. Each group keeps a HyperLogLog sketch
+    (2^lg_config_k buckets, about 0.8% standard error at the default) that
+    merges partially before the shuffle, so no step shuffles per-order
+    state; small groups stay in the sketch's exact list mode. Columns:
+    order_date, order_status, approx_orders bigint.
     """
     ordered = items.select(F.col("order_item_order_id").alias("order_id")).distinct()
     with_items = orders.join(ordered, "order_id", "left_semi")
     return with_items.groupBy(local_date("order_date", tz).alias("order_date"), "order_status").agg(
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders")
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).alias("approx_orders")
     )

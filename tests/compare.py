@@ -14,11 +14,8 @@ TABLES = ("shop_orders", "order_lines", "order_items", "products", "product_line
 
 
 def data_dir(name: str) -> str:
-    """A folder of test tables under TEST_DATA_DIR ('sf0.01', 'odd', ...)."""
-    root = os.environ["TEST_DATA_DIR"]
-    if name == "odd":
-        return os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
-    return os.path.join(root, name)
+    """A folder of test tables under TEST_DATA_DIR: 'sf0.001', 'sf0.01', 'sf0.1' or 'odd'."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
