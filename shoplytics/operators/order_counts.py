@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions import month_key, text_or_null, timestamp_text, year_key
+from shoplytics.operators.numbering import number_rows
 
 
 def order_count(orders: DataFrame) -> DataFrame:
@@ -76,46 +77,49 @@ def report_lines(status: DataFrame, daily: DataFrame, monthly: DataFrame, yearly
     * monthly, yearly: ``P  T  (S,n)`` with two spaces, T the period total
 
     ``null`` prints as 'null'. ``line_no`` numbers each report's lines from 1
-    in that report's order. Each report has one line per group, so ranking
-    within a report sorts only that report's few rows.
+    in that report's order; numbering is distributed (see ``number_rows``).
     """
     sep = F.lit(" - ")
-    status_lines = status.select(
-        F.lit("status").alias("report"),
-        F.concat(text_or_null("order_status"), sep, F.col("order_count").cast("string")).alias("line"),
-        F.row_number()
-        .over(Window.orderBy(F.col("order_count").desc(), F.col("order_status").asc_nulls_first()))
-        .alias("line_no"),
+    status_lines = number_rows(
+        status.select(
+            "order_count",
+            "order_status",
+            F.concat(text_or_null("order_status"), sep, F.col("order_count").cast("string")).alias("line"),
+        ),
+        [F.col("order_count").desc(), F.col("order_status").asc_nulls_first()],
     )
-    daily_lines = daily.select(
-        F.lit("daily").alias("report"),
-        F.concat(
-            timestamp_text("order_date"), sep, F.col("order_count").cast("string"), sep, text_or_null("order_status")
-        ).alias("line"),
-        F.row_number()
-        .over(Window.orderBy(F.col("order_date").desc_nulls_last(), F.col("order_status").asc_nulls_first()))
-        .alias("line_no"),
-    )
-
-    def period_lines(df: DataFrame, name: str) -> DataFrame:
-        return df.select(
-            F.lit(name).alias("report"),
+    daily_lines = number_rows(
+        daily.select(
+            "order_date",
+            "order_status",
             F.concat(
-                text_or_null("period"),
-                F.lit("  "),
-                F.col("period_orders").cast("string"),
-                F.lit("  ("),
-                text_or_null("order_status"),
-                F.lit(","),
-                F.col("order_count").cast("string"),
-                F.lit(")"),
+                timestamp_text("order_date"), sep, F.col("order_count").cast("string"), sep, text_or_null("order_status")
             ).alias("line"),
-            F.row_number()
-            .over(Window.orderBy(F.col("period").desc_nulls_last(), F.col("order_status").asc_nulls_first()))
-            .alias("line_no"),
+        ),
+        [F.col("order_date").desc_nulls_last(), F.col("order_status").asc_nulls_first()],
+    )
+
+    def period_lines(df: DataFrame) -> DataFrame:
+        line = F.concat(
+            text_or_null("period"),
+            F.lit("  "),
+            F.col("period_orders").cast("string"),
+            F.lit("  ("),
+            text_or_null("order_status"),
+            F.lit(","),
+            F.col("order_count").cast("string"),
+            F.lit(")"),
+        )
+        return number_rows(
+            df.select("period", "order_status", line.alias("line")),
+            [F.col("period").desc_nulls_last(), F.col("order_status").asc_nulls_first()],
         )
 
-    lines = status_lines.unionByName(daily_lines).unionByName(period_lines(monthly, "monthly")).unionByName(
-        period_lines(yearly, "yearly")
-    )
-    return lines.select("report", F.col("line_no").cast("bigint"), "line")
+    parts = [
+        ("status", status_lines),
+        ("daily", daily_lines),
+        ("monthly", period_lines(monthly)),
+        ("yearly", period_lines(yearly)),
+    ]
+    lines = [df.select(F.lit(name).alias("report"), "line_no", "line") for name, df in parts]
+    return lines[0].unionByName(lines[1]).unionByName(lines[2]).unionByName(lines[3])

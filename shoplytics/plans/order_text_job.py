@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions import text_or_null
+from shoplytics.operators.numbering import number_rows
 from shoplytics.session import reliable_checkpoint
 from shoplytics.sources.text_lines import checked_order_lines, read_lines
 
@@ -35,17 +36,13 @@ def _counted(valid: DataFrame, period: Column) -> DataFrame:
 
 
 def _numbered(df: DataFrame, report: str, line: Column, *order: Column) -> DataFrame:
-    return df.select(
-        F.lit(report).alias("report"),
-        F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("line_no"),
-        line.alias("line"),
-    )
+    lines = number_rows(df.withColumn("line", line), list(order))
+    return lines.select(F.lit(report).alias("report"), "line_no", "line")
 
 
 def text_report_lines(valid: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
     """The four reports over valid checked lines (with ``order_date_text``)
-    as (report, line_no, line). Each report has one line per group, so the
-    numbering sorts only that report's few rows."""
+    as (report, line_no, line), numbered without funnelling a report through one task."""
     status = valid.groupBy("order_status").agg(F.count(F.lit(1)).alias("n"))
     status_lines = _numbered(
         status,

@@ -7,10 +7,11 @@ already ordered partitions are concatenated by one writer task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions import csv_field
+from shoplytics.operators.numbering import number_rows
 
 
 def csv_lines(report: DataFrame, money_columns: tuple[str, ...] = ()) -> DataFrame:
@@ -42,9 +43,7 @@ def write_parquet_report(report: DataFrame, path: str, codec: str = "snappy", mo
 def read_lines_numbered(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a written text report as (line_no, value), numbered in file order."""
     lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("_pos"), "value")
-    return lines.select(
-        F.row_number().over(Window.orderBy("_pos")).cast("bigint").alias("line_no"), "value"
-    )
+    return number_rows(lines, [F.col("_pos")]).select("line_no", "value")
 
 
 def data_files(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:

@@ -49,9 +49,19 @@ def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     return spark.read.text(path)
 
 
-def _fields(value: Column, delimiter_regex: str, trailing_regex: str) -> Column:
+def _fields(value: Column, delimiter: str, delimiter_regex: str) -> Column:
     """Split on the delimiter after dropping trailing empty fields."""
-    return F.split(F.regexp_replace(value, trailing_regex, ""), delimiter_regex, -1)
+    return F.split(F.rtrim(value, F.lit(delimiter)), delimiter_regex, -1)
+
+
+def _evaluated_once(checked: DataFrame) -> DataFrame:
+    """Pass the checked rows through a one-row generator.
+
+    Filters on ``reason`` then apply to the generator's output: Catalyst
+    cannot push them below it, so each line is split and checked once
+    instead of once per predicate branch.
+    """
+    return checked.select(F.inline(F.array(F.struct(*checked.columns))))
 
 
 def _integer(text: Column, spark_type: str) -> Column:
@@ -66,7 +76,7 @@ def checked_order_lines(lines: DataFrame) -> DataFrame:
     order_status, order_date_text (the date field exactly as written).
     """
     parts = lines.select(
-        F.col("value"), _fields(F.col("value"), ",", ",+$").alias("_f")
+        F.col("value"), _fields(F.col("value"), ",", ",").alias("_f")
     ).select(
         "value",
         F.size("_f").alias("_n"),
@@ -89,14 +99,16 @@ def checked_order_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("order_customer_id").isNull(), F.lit("order_customer_id is not a 64-bit integer"))
         .when(F.col("order_status") == "", F.lit("order_status is empty"))
     )
-    return typed.select(
-        "value",
-        reason.alias("reason"),
-        "order_id",
-        "order_date",
-        "order_customer_id",
-        "order_status",
-        F.col("_f2").alias("order_date_text"),
+    return _evaluated_once(
+        typed.select(
+            "value",
+            reason.alias("reason"),
+            "order_id",
+            "order_date",
+            "order_customer_id",
+            "order_status",
+            F.col("_f2").alias("order_date_text"),
+        )
     )
 
 
@@ -115,7 +127,7 @@ def quarantine_order_lines(lines: DataFrame) -> DataFrame:
 def checked_product_lines(lines: DataFrame) -> DataFrame:
     """Every catalogue line with its typed fields and ``reason`` (null when valid)."""
     parts = lines.select(
-        F.col("value"), _fields(F.col("value"), r"\|", r"\|+$").alias("_f")
+        F.col("value"), _fields(F.col("value"), "|", r"\|").alias("_f")
     ).select(
         "value",
         F.size("_f").alias("_n"),
@@ -140,15 +152,17 @@ def checked_product_lines(lines: DataFrame) -> DataFrame:
         .when(~F.col("_price_ok"), F.lit("product_price is not a plain decimal number"))
         .when(F.col("product_price").isNull(), F.lit("product_price is out of range"))
     )
-    return typed.select(
-        "value",
-        reason.alias("reason"),
-        "product_id",
-        "product_category_id",
-        "product_name",
-        "product_description",
-        "product_price",
-        "product_image",
+    return _evaluated_once(
+        typed.select(
+            "value",
+            reason.alias("reason"),
+            "product_id",
+            "product_category_id",
+            "product_name",
+            "product_description",
+            "product_price",
+            "product_image",
+        )
     )
 
 
