@@ -2,6 +2,9 @@
 
 from shoplytics.functions.columns import (
     MONEY,
+    cents,
+    cents_to_double,
+    cents_to_money,
     csv_field,
     epoch_millis_to_utc,
     local_date,
@@ -16,6 +19,9 @@ from shoplytics.functions.columns import (
 
 __all__ = [
     "MONEY",
+    "cents",
+    "cents_to_double",
+    "cents_to_money",
     "csv_field",
     "epoch_millis_to_utc",
     "local_date",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 # Money columns are exact decimals with two places once loaded.
 MONEY = "decimal(18,2)"
@@ -30,6 +31,32 @@ def money(c: Column | str) -> Column:
     return col_of(c).cast("double").cast(MONEY)
 
 
+def cents(c: Column | str, source_type: DataType) -> Column:
+    """An amount as whole cents (``bigint``), rounded half away from zero.
+
+    For a 32-bit float the product with 100 is exact in a double, so the
+    result is exactly the float rounded half up to cents, the same value as
+    ``money``, at integer speed; decimals are rounded to two places first.
+    Sums of cents are exact integers.
+    """
+    c = col_of(c)
+    if isinstance(source_type, DecimalType):
+        return (F.round(c, 2) * 100).cast("bigint")
+    scaled = F.abs(c.cast("double")) * 100
+    whole = F.floor(scaled + 0.5)
+    return F.when(c < 0, -whole).otherwise(whole).cast("bigint")
+
+
+def cents_to_money(c: Column | str, precision: int = 38) -> Column:
+    """Whole cents back to an exact two-place decimal."""
+    return (col_of(c).cast("decimal(38,0)") / 100).cast(f"decimal({precision},2)")
+
+
+def cents_to_double(c: Column | str) -> Column:
+    """Whole cents as a double: the double nearest the exact amount."""
+    return col_of(c).cast("double") / 100
+
+
 def epoch_millis_to_utc(c: Column | str) -> Column:
     """Epoch milliseconds to the UTC wall-clock time (``timestamp_ntz``).
 

@@ -20,16 +20,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.functions import cents
+
 # An order owning this many item rows is joined without a shuffle: its rows
 # alone would fill a task.
 HOT_ORDER_ROWS = 250_000
 
 
 def item_amounts_per_order(items: DataFrame) -> DataFrame:
-    """One row per order id named by items: ``items_amount``, the exact sum of
-    the item amounts (null when every amount is null)."""
+    """One row per order id named by items: ``items_cents``, the exact sum of
+    the item amounts in whole cents (null when every amount is null).
+
+    ``order_item_subtotal`` may be the stored float or the canonical decimal;
+    either way each amount is rounded half up to cents before summing.
+    """
+    subtotal = items.schema["order_item_subtotal"].dataType
     return items.groupBy(F.col("order_item_order_id").alias("order_id")).agg(
-        F.sum("order_item_subtotal").alias("items_amount")
+        F.sum(cents("order_item_subtotal", subtotal)).alias("items_cents")
     )
 
 
@@ -37,7 +44,7 @@ def order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue per order, the shared input of every revenue report.
 
     One row per distinct (order_id, order_date, order_status) of ``orders``
-    that has at least one item. ``amount`` is the sum over all its
+    that has at least one item. ``amount_cents`` is the sum over all its
     (order row, item row) pairs: the item sum times the number of copies of
     the order row. Orders without items and items without orders drop out,
     as in an inner join; null keys never match. The result is hash
@@ -51,7 +58,7 @@ def order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
         "order_id",
         "order_date",
         "order_status",
-        (F.col("items_amount") * F.col("copies").cast("decimal(20,0)")).cast("decimal(38,2)").alias("amount"),
+        (F.col("items_cents") * F.col("copies")).alias("amount_cents"),
     )
 
 

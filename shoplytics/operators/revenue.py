@@ -4,7 +4,8 @@ Every report starts from ``order_revenue`` (one row per order, items summed
 before the join) and regroups it. Because that input is hash partitioned by
 ``order_id``, the per-(order, period, status) step needs no shuffle; the only
 remaining exchange carries partial sums per (period, status), a few rows per
-task. Revenue is summed as exact decimals and turned into doubles last.
+task. Revenue is summed as exact integer cents and turned into decimals or
+doubles only in the final, aggregated rows.
 
 Grouping is exact on status text (case and spaces matter); a null status and
 a null date each form their own group.
@@ -15,21 +16,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions import local_date, month_key, year_key
+from shoplytics.functions import cents_to_double, cents_to_money, local_date, month_key, year_key
 from shoplytics.operators.joins import order_revenue
-from shoplytics.sources.tables import canonical_items, canonical_orders
+from shoplytics.sources.tables import canonical_orders
 
 def revenue_by(per_order: DataFrame, period: Column, name: str) -> DataFrame:
-    """``name, order_status, total_amount (decimal), total_orders`` per (period, status).
+    """``name, order_status, total_cents, total_orders`` per (period, status).
 
     ``total_orders`` counts distinct order ids: each is counted once per
     (period, status) by the first, shuffle-free regrouping.
     """
     per_key = per_order.groupBy("order_id", period.alias(name), "order_status").agg(
-        F.sum("amount").alias("amount")
+        F.sum("amount_cents").alias("amount_cents")
     )
     return per_key.groupBy(name, "order_status").agg(
-        F.sum("amount").alias("total_amount"),
+        F.sum("amount_cents").alias("total_cents"),
         F.count(F.lit(1)).alias("total_orders"),
     )
 
@@ -49,7 +50,9 @@ def daily_revenue_over(per_order: DataFrame, tz: str = "UTC") -> DataFrame:
     """Daily revenue from a per-order revenue table (see ``order_revenue``)."""
     report = revenue_by(per_order, local_date("order_date", tz), "order_date")
     return sort_revenue(
-        report.select("order_date", "order_status", F.col("total_amount").cast("double"), "total_orders"),
+        report.select(
+            "order_date", "order_status", cents_to_double("total_cents").alias("total_amount"), "total_orders"
+        ),
         "order_date",
     )
 
@@ -67,8 +70,8 @@ def daily_revenue_csv_fields(per_order: DataFrame, tz: str = "UTC") -> DataFrame
     """Daily revenue in report order with ``total_amount`` as its exact
     two-place decimal, the form the text export prints."""
     report = revenue_by(per_order, local_date("order_date", tz), "order_date")
-    return sort_revenue(report, "order_date").select(
-        "order_date", "order_status", F.col("total_amount").cast("decimal(38,2)"), "total_orders"
+    return sort_revenue(report, "order_date", "total_cents").select(
+        "order_date", "order_status", cents_to_money("total_cents").alias("total_amount"), "total_orders"
     )
 
 
@@ -84,7 +87,7 @@ def revenue_by_timestamp_over(per_order: DataFrame) -> DataFrame:
         report.select(
             "order_date",
             "order_status",
-            F.col("total_amount").cast("double").alias("order_total"),
+            cents_to_double("total_cents").alias("order_total"),
             F.col("total_orders").alias("order_id_total"),
         ),
         "order_date",
@@ -109,9 +112,9 @@ def _revenue_with_totals(orders: DataFrame, items: DataFrame, period: Column, na
     # a shuffle of the per-order rows; the result has one row per period.
     totals = (
         per_order.groupBy("order_id", period.alias(name))
-        .agg(F.sum("amount").alias("amount"))
+        .agg(F.sum("amount_cents").alias("amount_cents"))
         .groupBy(name)
-        .agg(F.sum("amount").alias(f"{prefix}_amount"), F.count(F.lit(1)).alias(f"{prefix}_orders"))
+        .agg(F.sum("amount_cents").alias("_period_cents"), F.count(F.lit(1)).alias(f"{prefix}_orders"))
         .withColumnRenamed(name, "_period")
     )
     joined = report.join(totals, report[name].eqNullSafe(totals["_period"]), "left")
@@ -119,9 +122,9 @@ def _revenue_with_totals(orders: DataFrame, items: DataFrame, period: Column, na
         joined.select(
             name,
             "order_status",
-            F.col("total_amount").cast("double").alias("total_amount"),
+            cents_to_double("total_cents").alias("total_amount"),
             "total_orders",
-            F.col(f"{prefix}_amount").cast("double").alias(f"{prefix}_amount"),
+            cents_to_double("_period_cents").alias(f"{prefix}_amount"),
             f"{prefix}_orders",
         ),
         name,
@@ -148,7 +151,7 @@ def daily_revenue_distinct_rows(raw_orders: DataFrame, raw_items: DataFrame, tz:
     Deduplication hashes whole rows, so a hot order's items spread over all
     tasks, and runs before money is rounded.
     """
-    return daily_revenue(canonical_orders(raw_orders.distinct()), canonical_items(raw_items.distinct()), tz)
+    return daily_revenue(canonical_orders(raw_orders.distinct()), raw_items.distinct(), tz)
 
 
 def approx_daily_distinct_orders(orders: DataFrame, items: DataFrame, tz: str = "UTC", lg_config_k: int = 14) -> DataFrame:

@@ -31,6 +31,12 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.canonical_items(tables.read_table(spark, data_dir, "order_items"))
 
 
+def _item_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with their stored float subtotals: revenue rounds each to whole
+    cents itself, which is exact and far cheaper than building decimals."""
+    return tables.read_table(spark, data_dir, "order_items").select("order_item_order_id", "order_item_subtotal")
+
+
 def _products_under(spark: SparkSession, data_dir: str, cap) -> DataFrame:
     raw = tables.read_table(spark, data_dir, "products")
     # A stored float at or above cap + 1 cannot round to a cent below cap; this
@@ -137,27 +143,27 @@ def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
-    return revenue.daily_revenue(_orders(spark, data_dir), _items(spark, data_dir), tz)
+    return revenue.daily_revenue(_orders(spark, data_dir), _item_amounts(spark, data_dir), tz)
 
 
 def daily_revenue_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sql_reports.daily_revenue_sql(spark, _orders(spark, data_dir), _items(spark, data_dir))
+    return sql_reports.daily_revenue_sql(spark, _orders(spark, data_dir), _item_amounts(spark, data_dir))
 
 
 def revenue_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.revenue_by_timestamp(_orders(spark, data_dir), _items(spark, data_dir))
+    return revenue.revenue_by_timestamp(_orders(spark, data_dir), _item_amounts(spark, data_dir))
 
 
 def daily_revenue_top(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return revenue.daily_revenue_top(_orders(spark, data_dir), _items(spark, data_dir), n)
+    return revenue.daily_revenue_top(_orders(spark, data_dir), _item_amounts(spark, data_dir), n)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.monthly_revenue(_orders(spark, data_dir), _items(spark, data_dir))
+    return revenue.monthly_revenue(_orders(spark, data_dir), _item_amounts(spark, data_dir))
 
 
 def yearly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.yearly_revenue(_orders(spark, data_dir), _items(spark, data_dir))
+    return revenue.yearly_revenue(_orders(spark, data_dir), _item_amounts(spark, data_dir))
 
 
 def daily_revenue_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,11 +174,11 @@ def daily_revenue_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame
 
 def daily_revenue_text_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = text_lines.parse_order_lines(_lines(spark, data_dir, "order_lines"))
-    return revenue.daily_revenue(orders, _items(spark, data_dir))
+    return revenue.daily_revenue(orders, _item_amounts(spark, data_dir))
 
 
 def approx_daily_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.approx_daily_distinct_orders(_orders(spark, data_dir), _items(spark, data_dir))
+    return revenue.approx_daily_distinct_orders(_orders(spark, data_dir), _item_amounts(spark, data_dir))
 
 
 # Prices
@@ -201,14 +207,14 @@ def export_daily_revenue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily revenue as one headerless CSV file in a new folder and
     return its lines as (line_no, value) in file order."""
     out = run_folder(spark, "daily-revenue-csv")
-    per_order = joins.order_revenue(_orders(spark, data_dir), _items(spark, data_dir))
+    per_order = joins.order_revenue(_orders(spark, data_dir), _item_amounts(spark, data_dir))
     write_csv_report(revenue.daily_revenue_csv_fields(per_order), out, ("total_amount",))
     return read_lines_numbered(spark, out)
 
 
 def _export_revenue_parquet(spark: SparkSession, data_dir: str, codec: str) -> DataFrame:
     out = run_folder(spark, f"revenue-parquet-{codec}")
-    reports = revenue_job.revenue_reports(spark, _orders(spark, data_dir), _items(spark, data_dir))
+    reports = revenue_job.revenue_reports(spark, _orders(spark, data_dir), _item_amounts(spark, data_dir))
     revenue_job.export_reports(reports, out, forms=(codec,))
     return spark.read.parquet(revenue_job.report_path(out, "daily_revenue", codec))
 
@@ -231,7 +237,7 @@ def export_price_stats_parquet_snappy(spark: SparkSession, data_dir: str, cap=pr
 
 def order_revenue_reports_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "revenue-reports")
-    daily, _ = revenue_job.run(spark, _orders(spark, data_dir), _items(spark, data_dir), out)
+    daily, _ = revenue_job.run(spark, _orders(spark, data_dir), _item_amounts(spark, data_dir), out)
     return daily
 
 

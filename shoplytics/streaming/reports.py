@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoplytics.functions import epoch_millis_to_utc, money
+from shoplytics.functions import cents, cents_to_double, epoch_millis_to_utc
 from shoplytics.operators.joins import item_amounts_per_order
 from shoplytics.session import reliable_checkpoint
 from shoplytics.sources.tables import canonical_items, canonical_orders
@@ -105,21 +105,21 @@ def daily_revenue_stream(
     items = _file_stream(spark, item_source, item_schema, "parquet", max_files_per_trigger)
     amounts = items.select(
         F.col("order_item_order_id").alias("order_id"),
-        money("order_item_subtotal").alias("amount"),
+        cents("order_item_subtotal", items.schema["order_item_subtotal"].dataType).alias("amount_cents"),
         F.lit(0).alias("first_item"),
     )
     first_items = items.dropDuplicates(["order_item_order_id"]).select(
         F.col("order_item_order_id").alias("order_id"),
-        F.lit(None).cast("decimal(18,2)").alias("amount"),
+        F.lit(None).cast("bigint").alias("amount_cents"),
         F.lit(1).alias("first_item"),
     )
     pairs = amounts.unionByName(first_items).join(order_keys, "order_id")
     daily = pairs.groupBy(F.to_date("order_date").alias("order_date"), "order_status").agg(
-        F.sum(F.col("amount") * F.col("copies").cast("decimal(20,0)")).alias("total_amount"),
+        F.sum(F.col("amount_cents") * F.col("copies")).alias("total_cents"),
         F.sum("first_item").cast("bigint").alias("total_orders"),
     )
     report = daily.select(
-        "order_date", "order_status", F.col("total_amount").cast("double").alias("total_amount"), "total_orders"
+        "order_date", "order_status", cents_to_double("total_cents").alias("total_amount"), "total_orders"
     )
     return _start(report, "complete", _replace_table(result), checkpoint, available_now, "daily_revenue")
 
@@ -195,13 +195,13 @@ def daily_revenue_late_cutoff_stream(
     )
     rows = every_row.unionByName(first_rows).join(item_totals, "order_id")
     days = rows.groupBy(F.window("event_time", "1 day"), "order_status").agg(
-        F.sum(F.when(F.col("first_row") == 0, F.col("items_amount"))).alias("total_amount"),
+        F.sum(F.when(F.col("first_row") == 0, F.col("items_cents"))).alias("total_cents"),
         F.sum("first_row").cast("bigint").alias("total_orders"),
     )
     report = days.select(
         F.to_date(epoch_millis_to_utc(F.unix_millis(F.col("window.start")))).alias("order_date"),
         "order_status",
-        F.col("total_amount").cast("double").alias("total_amount"),
+        cents_to_double("total_cents").alias("total_amount"),
         "total_orders",
     )
 
