@@ -20,19 +20,21 @@ def order_count(orders: DataFrame) -> DataFrame:
     return orders.agg(F.count(F.lit(1)).alias("order_count"))
 
 
+def status_counts(orders: DataFrame) -> DataFrame:
+    """Orders per exact status text, unsorted. Columns: order_status, order_count."""
+    return orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("order_count"))
+
+
 def order_status_counts(orders: DataFrame) -> DataFrame:
     """Orders per exact status text, largest first, then status by code point
     (null first). Columns: order_status, order_count."""
-    counts = orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("order_count"))
-    return counts.orderBy(F.col("order_count").desc(), F.col("order_status").asc_nulls_first())
+    return status_counts(orders).orderBy(F.col("order_count").desc(), F.col("order_status").asc_nulls_first())
 
 
-def period_status_counts(orders: DataFrame, period: Column) -> DataFrame:
-    """Orders per (period, status) with the period's total across statuses.
+def period_counts(orders: DataFrame, period: Column) -> DataFrame:
+    """Orders per (period, status) with the period's total across statuses, unsorted.
 
-    Columns: period, period_orders, order_status, order_count; ordered by
-    period descending then status ascending (null first in both senses of
-    the sort's defaults: null period last, null status first).
+    Columns: period, period_orders, order_status, order_count.
     """
     counts = orders.groupBy(period.alias("period"), "order_status").agg(
         F.count(F.lit(1)).alias("order_count")
@@ -40,9 +42,17 @@ def period_status_counts(orders: DataFrame, period: Column) -> DataFrame:
     with_total = counts.withColumn(
         "period_orders", F.sum("order_count").over(Window.partitionBy("period"))
     )
-    return with_total.select("period", "period_orders", "order_status", "order_count").orderBy(
-        F.col("period").desc_nulls_last(), F.col("order_status").asc_nulls_first()
-    )
+    return with_total.select("period", "period_orders", "order_status", "order_count")
+
+
+def _by_period(report: DataFrame) -> DataFrame:
+    return report.orderBy(F.col("period").desc_nulls_last(), F.col("order_status").asc_nulls_first())
+
+
+def period_status_counts(orders: DataFrame, period: Column) -> DataFrame:
+    """``period_counts`` ordered by period descending (null last), then
+    status ascending (null first)."""
+    return _by_period(period_counts(orders, period))
 
 
 def monthly_status_counts(orders: DataFrame) -> DataFrame:
@@ -55,6 +65,16 @@ def yearly_status_counts(orders: DataFrame) -> DataFrame:
     return period_status_counts(orders, year_key("order_date"))
 
 
+def order_time_counts(orders: DataFrame, month: str = "2014-07") -> DataFrame:
+    """Orders per exact order time and status within ``month``, unsorted.
+
+    Columns: order_date, period_orders, order_status, order_count.
+    """
+    in_month = orders.where(month_key("order_date") == F.lit(month))
+    counted = period_counts(in_month, F.col("order_date"))
+    return counted.select(F.col("period").alias("order_date"), "period_orders", "order_status", "order_count")
+
+
 def daily_status_counts(orders: DataFrame, month: str = "2014-07") -> DataFrame:
     """Orders per exact order time and status within ``month`` ('YYYY-MM'),
     with the total for that order time. Null dates are out.
@@ -62,45 +82,36 @@ def daily_status_counts(orders: DataFrame, month: str = "2014-07") -> DataFrame:
     Columns: order_date timestamp_ntz, period_orders, order_status,
     order_count; ordered by order time descending then status.
     """
-    in_month = orders.where(month_key("order_date") == F.lit(month))
-    counted = period_status_counts(in_month, F.col("order_date"))
-    return counted.select(
-        F.col("period").alias("order_date"), "period_orders", "order_status", "order_count"
+    return order_time_counts(orders, month).orderBy(
+        F.col("order_date").desc_nulls_last(), F.col("order_status").asc_nulls_first()
     )
 
 
-def report_lines(status: DataFrame, daily: DataFrame, monthly: DataFrame, yearly: DataFrame) -> DataFrame:
-    """The four order reports as printed lines: (report, line_no, line).
+def report_lines(orders: DataFrame, month: str = "2014-07", month_orders: DataFrame | None = None) -> DataFrame:
+    """The four order reports over ``orders`` as printed lines: (report, line_no, line).
 
     * status: ``S - n``
     * daily: ``T - n - S`` with T the order time text
     * monthly, yearly: ``P  T  (S,n)`` with two spaces, T the period total
 
     ``null`` prints as 'null'. ``line_no`` numbers each report's lines from 1
-    in that report's order; numbering is distributed (see ``number_rows``).
+    in that report's order. The four reports share one sort: each fills only
+    the sort columns of its own order (count, order time or period, then
+    status) and leaves the others null, and numbering restarts per report.
+    ``month_orders`` may supply the orders already narrowed to ``month`` (for
+    example by a filter the scan can use); by default ``orders`` is filtered.
     """
+    status = status_counts(orders)
+    daily = order_time_counts(orders if month_orders is None else month_orders, month)
+    monthly = period_counts(orders, month_key("order_date"))
+    yearly = period_counts(orders, year_key("order_date"))
     sep = F.lit(" - ")
-    status_lines = number_rows(
-        status.select(
-            "order_count",
-            "order_status",
-            F.concat(text_or_null("order_status"), sep, F.col("order_count").cast("string")).alias("line"),
-        ),
-        [F.col("order_count").desc(), F.col("order_status").asc_nulls_first()],
-    )
-    daily_lines = number_rows(
-        daily.select(
-            "order_date",
-            "order_status",
-            F.concat(
-                timestamp_text("order_date"), sep, F.col("order_count").cast("string"), sep, text_or_null("order_status")
-            ).alias("line"),
-        ),
-        [F.col("order_date").desc_nulls_last(), F.col("order_status").asc_nulls_first()],
-    )
+    none_ts = F.lit(None).cast("timestamp_ntz")
+    none_text = F.lit(None).cast("string")
+    none_count = F.lit(None).cast("bigint")
 
-    def period_lines(df: DataFrame) -> DataFrame:
-        line = F.concat(
+    def period_line(df: DataFrame) -> Column:
+        return F.concat(
             text_or_null("period"),
             F.lit("  "),
             F.col("period_orders").cast("string"),
@@ -110,16 +121,42 @@ def report_lines(status: DataFrame, daily: DataFrame, monthly: DataFrame, yearly
             F.col("order_count").cast("string"),
             F.lit(")"),
         )
-        return number_rows(
-            df.select("period", "order_status", line.alias("line")),
-            [F.col("period").desc_nulls_last(), F.col("order_status").asc_nulls_first()],
-        )
 
-    parts = [
-        ("status", status_lines),
-        ("daily", daily_lines),
-        ("monthly", period_lines(monthly)),
-        ("yearly", period_lines(yearly)),
+    rows = [
+        status.select(
+            F.lit("status").alias("report"),
+            F.col("order_count").alias("_n"),
+            none_ts.alias("_t"),
+            none_text.alias("_p"),
+            F.col("order_status").alias("_s"),
+            F.concat(text_or_null("order_status"), sep, F.col("order_count").cast("string")).alias("line"),
+        ),
+        daily.select(
+            F.lit("daily").alias("report"),
+            none_count.alias("_n"),
+            F.col("order_date").alias("_t"),
+            none_text.alias("_p"),
+            F.col("order_status").alias("_s"),
+            F.concat(
+                timestamp_text("order_date"), sep, F.col("order_count").cast("string"), sep, text_or_null("order_status")
+            ).alias("line"),
+        ),
+    ] + [
+        df.select(
+            F.lit(name).alias("report"),
+            none_count.alias("_n"),
+            none_ts.alias("_t"),
+            F.col("period").alias("_p"),
+            F.col("order_status").alias("_s"),
+            period_line(df).alias("line"),
+        )
+        for name, df in (("monthly", monthly), ("yearly", yearly))
+    ]
+    lines = rows[0].unionByName(rows[1]).unionByName(rows[2]).unionByName(rows[3])
+    order = [
+        F.col("_n").desc_nulls_last(),
+        F.col("_t").desc_nulls_last(),
+        F.col("_p").desc_nulls_last(),
+        F.col("_s").asc_nulls_first(),
     ]
-    lines = [df.select(F.lit(name).alias("report"), "line_no", "line") for name, df in parts]
-    return lines[0].unionByName(lines[1]).unionByName(lines[2]).unionByName(lines[3])
+    return number_rows(lines, order, within="report").select("report", "line_no", "line")

@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions import text_or_null
@@ -30,39 +32,28 @@ from shoplytics.sources.text_lines import checked_order_lines, read_lines
 DEFAULT_MONTH = "2014-07"
 
 
-def _counted(valid: DataFrame, period: Column) -> DataFrame:
-    counts = valid.groupBy(period.alias("period"), "order_status").agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("total", F.sum("n").over(Window.partitionBy("period")))
-
-
-def _numbered(df: DataFrame, report: str, line: Column, *order: Column) -> DataFrame:
-    lines = number_rows(df.withColumn("line", line), list(order))
-    return lines.select(F.lit(report).alias("report"), "line_no", "line")
+def line_counts(valid: DataFrame) -> DataFrame:
+    """Valid lines counted per (date field as written, status): every report
+    below is a regrouping of these counts. Columns: date_text, order_status, n."""
+    return valid.groupBy(F.col("order_date_text").alias("date_text"), "order_status").agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
 
-def text_report_lines(valid: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
-    """The four reports over valid checked lines (with ``order_date_text``)
-    as (report, line_no, line), numbered without funnelling a report through one task."""
-    status = valid.groupBy("order_status").agg(F.count(F.lit(1)).alias("n"))
-    status_lines = _numbered(
-        status,
-        "status",
-        F.concat(text_or_null("order_status"), F.lit(" - "), F.col("n").cast("string")),
-        F.col("n").desc(),
-        F.col("order_status").asc_nulls_first(),
-    )
-    in_month = valid.where(F.startswith(F.col("order_date_text"), F.lit(month + "-")))
-    daily = in_month.groupBy(F.col("order_date_text").alias("d"), "order_status").agg(F.count(F.lit(1)).alias("n"))
-    daily_lines = _numbered(
-        daily,
-        "daily",
-        F.concat(F.col("d"), F.lit(" - "), F.col("n").cast("string"), F.lit(" - "), text_or_null("order_status")),
-        F.col("d").desc(),
-        F.col("order_status").asc_nulls_first(),
-    )
+def text_report_lines(counts: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
+    """The four reports from ``line_counts`` as (report, line_no, line). The
+    reports share one sort and are numbered per report without funnelling a
+    report through one task."""
+    none_count = F.lit(None).cast("bigint")
+    sep = F.lit(" - ")
+    status = counts.groupBy("order_status").agg(F.sum("n").alias("n"))
+    daily = counts.where(F.startswith(F.col("date_text"), F.lit(month + "-")))
 
-    def period_lines(width: int, report: str) -> DataFrame:
-        counted = _counted(valid, F.substring("order_date_text", 1, width))
+    def period_rows(width: int, report: str) -> DataFrame:
+        per = counts.groupBy(F.substring("date_text", 1, width).alias("period"), "order_status").agg(
+            F.sum("n").alias("n")
+        )
+        per = per.withColumn("total", F.sum("n").over(Window.partitionBy("period")))
         line = F.concat(
             F.col("period"),
             F.lit("  "),
@@ -73,21 +64,51 @@ def text_report_lines(valid: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame
             F.col("n").cast("string"),
             F.lit(")"),
         )
-        return _numbered(counted, report, line, F.col("period").desc(), F.col("order_status").asc_nulls_first())
+        return per.select(
+            F.lit(report).alias("report"), none_count.alias("_n"), F.col("period").alias("_k"), "order_status", line.alias("line")
+        )
 
-    return (
-        status_lines.unionByName(daily_lines)
-        .unionByName(period_lines(7, "monthly"))
-        .unionByName(period_lines(4, "yearly"))
+    rows = (
+        status.select(
+            F.lit("status").alias("report"),
+            F.col("n").alias("_n"),
+            F.lit(None).cast("string").alias("_k"),
+            "order_status",
+            F.concat(text_or_null("order_status"), sep, F.col("n").cast("string")).alias("line"),
+        )
+        .unionByName(
+            daily.select(
+                F.lit("daily").alias("report"),
+                none_count.alias("_n"),
+                F.col("date_text").alias("_k"),
+                "order_status",
+                F.concat(F.col("date_text"), sep, F.col("n").cast("string"), sep, text_or_null("order_status")).alias(
+                    "line"
+                ),
+            )
+        )
+        .unionByName(period_rows(7, "monthly"))
+        .unionByName(period_rows(4, "yearly"))
     )
+    order = [F.col("_n").desc_nulls_last(), F.col("_k").desc_nulls_last(), F.col("order_status").asc_nulls_first()]
+    return number_rows(rows, order, within="report").select("report", "line_no", "line")
 
 
 def run(spark: SparkSession, lines: DataFrame, quarantine: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Check the lines once (checkpointed), append malformed ones to
-    ``quarantine`` and return the report lines."""
-    checked = reliable_checkpoint(checked_order_lines(lines))
-    checked.where(F.col("reason").isNotNull()).select("value", "reason").write.mode("append").parquet(quarantine)
-    return text_report_lines(checked.where(F.col("reason").isNull()), month)
+    """Append malformed lines to ``quarantine`` and return the report lines.
+
+    Lines are parsed once: the checked lines stay persisted while the
+    quarantine is written and the valid lines are counted per (date text,
+    status). Only those counts are checkpointed; the four reports are
+    regroupings of them.
+    """
+    checked = checked_order_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where(F.col("reason").isNotNull()).select("value", "reason").write.mode("append").parquet(quarantine)
+        counts = reliable_checkpoint(line_counts(checked.where(F.col("reason").isNull())))
+    finally:
+        checked.unpersist()
+    return text_report_lines(counts, month)
 
 
 def main(argv: list[str] | None = None) -> None:

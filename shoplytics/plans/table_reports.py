@@ -87,11 +87,14 @@ def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_counts.order_status_counts(_orders(spark, data_dir))
 
 
-def daily_status_counts(spark: SparkSession, data_dir: str, month: str = "2014-07") -> DataFrame:
+def _orders_in_month(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
     start, end = month_bounds_millis(month)
     raw = tables.read_table(spark, data_dir, "shop_orders")
-    in_month = raw.where((F.col("order_date") >= start) & (F.col("order_date") < end))
-    return order_counts.daily_status_counts(tables.canonical_orders(in_month), month)
+    return tables.canonical_orders(raw.where((F.col("order_date") >= start) & (F.col("order_date") < end)))
+
+
+def daily_status_counts(spark: SparkSession, data_dir: str, month: str = "2014-07") -> DataFrame:
+    return order_counts.daily_status_counts(_orders_in_month(spark, data_dir, month), month)
 
 
 def monthly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +106,7 @@ def yearly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_report_lines(spark: SparkSession, data_dir: str, month: str = "2014-07") -> DataFrame:
-    return order_counts.report_lines(
-        order_status_counts(spark, data_dir),
-        daily_status_counts(spark, data_dir, month),
-        monthly_status_counts(spark, data_dir),
-        yearly_status_counts(spark, data_dir),
-    )
+    return order_counts.report_lines(_orders(spark, data_dir), month, _orders_in_month(spark, data_dir, month))
 
 
 def order_text_status_reports(spark: SparkSession, data_dir: str, month: str = "2014-07") -> DataFrame:
