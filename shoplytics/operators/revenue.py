@@ -13,7 +13,7 @@ a null date each form their own group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions import cents_to_double, cents_to_money, local_date, month_key, year_key
@@ -106,26 +106,27 @@ def revenue_by_timestamp(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _revenue_with_totals(orders: DataFrame, items: DataFrame, period: Column, name: str, prefix: str) -> DataFrame:
-    per_order = order_revenue(orders, items)
-    report = revenue_by(per_order, period, name)
-    # Period totals across statuses: distinct orders per period, again without
-    # a shuffle of the per-order rows; the result has one row per period.
-    totals = (
-        per_order.groupBy("order_id", period.alias(name))
-        .agg(F.sum("amount_cents").alias("amount_cents"))
-        .groupBy(name)
-        .agg(F.sum("amount_cents").alias("_period_cents"), F.count(F.lit(1)).alias(f"{prefix}_orders"))
-        .withColumnRenamed(name, "_period")
+    report = revenue_by(order_revenue(orders, items), period, name)
+    # Repeated rows of an order are copies, so every order sits in exactly one
+    # status of its period: the period's totals are sums over its status rows,
+    # a window over the few aggregated rows per period.
+    whole_period = Window.partitionBy(name)
+    totals = report.select(
+        name,
+        "order_status",
+        "total_cents",
+        "total_orders",
+        F.sum("total_cents").over(whole_period).alias("_period_cents"),
+        F.sum("total_orders").over(whole_period).alias(f"{prefix}_orders"),
     )
-    joined = report.join(totals, report[name].eqNullSafe(totals["_period"]), "left")
     return sort_revenue(
-        joined.select(
+        totals.select(
             name,
             "order_status",
             cents_to_double("total_cents").alias("total_amount"),
             "total_orders",
             cents_to_double("_period_cents").alias(f"{prefix}_amount"),
-            f"{prefix}_orders",
+            F.col(f"{prefix}_orders").cast("bigint"),
         ),
         name,
     )
