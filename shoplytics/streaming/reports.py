@@ -16,7 +16,8 @@ so a replayed batch rewrites exactly what it wrote before.
   table, malformed lines appended to a quarantine with a reason.
 * ``daily_revenue_late_cutoff_stream``: orders stream in; each day closes
   once the event-time watermark passes its end plus a lateness allowance,
-  and orders dated in an already closed day are dropped.
+  and orders dated in an already closed day are dropped. Orders are first
+  summed per day and order, then per day, as two chained event-time windows.
 """
 
 from __future__ import annotations
@@ -177,29 +178,30 @@ def daily_revenue_late_cutoff_stream(
     """Daily revenue per status over typed order files arriving in
     ``order_source``, closing each UTC day after ``lateness``.
 
-    The watermark trails the latest order time seen by ``lateness``; a day
-    is emitted (appended to ``result``) once the watermark passes its end,
-    and orders dated before the watermark are dropped. ``items`` is the
-    typed item export; its per-order totals are computed once and
-    checkpointed. Each order row adds its items' amount; each order id adds
-    one to total_orders the first time it arrives within the watermark.
+    The watermark trails the latest order time seen by ``lateness``. Orders
+    are first summed per (day, status, order id) -- copies of an order add
+    its items again -- and those per-order rows are then summed per (day,
+    status), counting each order once. Both steps are event-time windows, so
+    one rule decides lateness: an order whose day has closed is dropped from
+    revenue and count alike, and a day is appended to ``result`` once the
+    watermark passes its end. ``items`` is the typed item export; its
+    per-order totals are computed once and checkpointed.
     Result columns: order_date, order_status, total_amount, total_orders.
     """
     item_totals = reliable_checkpoint(item_amounts_per_order(canonical_items(items)))
     orders = _file_stream(spark, order_source, order_schema, "parquet", max_files_per_trigger).select(
         "order_id", F.timestamp_millis(F.col("order_date")).alias("event_time"), "order_status"
     ).where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
-    every_row = orders.select("order_id", "event_time", "order_status", F.lit(0).alias("first_row"))
-    first_rows = orders.dropDuplicatesWithinWatermark(["order_id"]).select(
-        "order_id", "event_time", "order_status", F.lit(1).alias("first_row")
+    rows = orders.join(item_totals, "order_id")
+    per_order = rows.groupBy(F.window("event_time", "1 day").alias("day"), "order_status", "order_id").agg(
+        F.sum("items_cents").alias("order_cents")
     )
-    rows = every_row.unionByName(first_rows).join(item_totals, "order_id")
-    days = rows.groupBy(F.window("event_time", "1 day"), "order_status").agg(
-        F.sum(F.when(F.col("first_row") == 0, F.col("items_cents"))).alias("total_cents"),
-        F.sum("first_row").cast("bigint").alias("total_orders"),
+    days = per_order.groupBy(F.window(F.window_time("day"), "1 day").alias("day"), "order_status").agg(
+        F.sum("order_cents").alias("total_cents"),
+        F.count(F.lit(1)).alias("total_orders"),
     )
     report = days.select(
-        F.to_date(epoch_millis_to_utc(F.unix_millis(F.col("window.start")))).alias("order_date"),
+        F.to_date(epoch_millis_to_utc(F.unix_millis(F.col("day.start")))).alias("order_date"),
         "order_status",
         cents_to_double("total_cents").alias("total_amount"),
         "total_orders",

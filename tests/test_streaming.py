@@ -76,3 +76,4 @@ def test_late_cutoff_drops_days_already_closed(spark, scratch):
     assert ("2014-07-01", 10.0, 1) in got
     assert ("2014-07-05", 20.0, 1) in got
     assert all(day != "2014-08-30" for day, _, _ in got)
+    assert all(n >= 1 for _, _, n in got)
