@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.functions import cents, cents_to_money
 from shoplytics.operators.joins import HOT_ORDER_ROWS, existing_keys_split
 
 
@@ -49,3 +50,39 @@ def repeated_key_report(orders: DataFrame, items: DataFrame, products: DataFrame
         .unionByName(repeated_keys(items, "order_item_id", "order_items"))
         .unionByName(repeated_keys(products, "product_id", "products"))
     )
+
+
+def subtotal_mismatch_items(items: DataFrame) -> DataFrame:
+    """Item rows whose subtotal is not quantity times unit price, to the cent.
+
+    Refunds (negative subtotals) and discounts applied to the line show up
+    here; rows missing any of the three values cannot be checked and are
+    left out. Repeated rows stay repeated. Columns: order_item_id,
+    order_item_order_id, order_item_quantity, order_item_subtotal,
+    order_item_product_price, expected_subtotal, difference (decimals).
+    """
+    subtotal_type = items.schema["order_item_subtotal"].dataType
+    price_type = items.schema["order_item_product_price"].dataType
+    subtotal = cents("order_item_subtotal", subtotal_type)
+    expected = cents("order_item_product_price", price_type) * F.col("order_item_quantity")
+    checked = items.where(
+        F.col("order_item_subtotal").isNotNull()
+        & F.col("order_item_product_price").isNotNull()
+        & F.col("order_item_quantity").isNotNull()
+    ).select(
+        "order_item_id",
+        "order_item_order_id",
+        "order_item_quantity",
+        subtotal.alias("_subtotal"),
+        cents("order_item_product_price", price_type).alias("_price"),
+        expected.alias("_expected"),
+    )
+    return checked.where(F.col("_subtotal") != F.col("_expected")).select(
+        "order_item_id",
+        "order_item_order_id",
+        "order_item_quantity",
+        cents_to_money("_subtotal", 18).alias("order_item_subtotal"),
+        cents_to_money("_price", 18).alias("order_item_product_price"),
+        cents_to_money("_expected", 18).alias("expected_subtotal"),
+        cents_to_money(F.col("_subtotal") - F.col("_expected"), 18).alias("difference"),
+    )

@@ -40,24 +40,23 @@ def item_amounts_per_order(items: DataFrame) -> DataFrame:
     )
 
 
-def order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+def order_revenue(
+    orders: DataFrame, items: DataFrame, attributes: tuple[str, ...] = ("order_date", "order_status")
+) -> DataFrame:
     """Revenue per order, the shared input of every revenue report.
 
-    One row per distinct (order_id, order_date, order_status) of ``orders``
-    that has at least one item. ``amount_cents`` is the sum over all its
-    (order row, item row) pairs: the item sum times the number of copies of
-    the order row. Orders without items and items without orders drop out,
-    as in an inner join; null keys never match. The result is hash
-    partitioned by ``order_id``, so per-order regrouping needs no shuffle.
+    One row per distinct (order_id, *attributes) of ``orders`` that has at
+    least one item. ``amount_cents`` is the sum over all its (order row,
+    item row) pairs: the item sum times the number of copies of the order
+    row. Orders without items and items without orders drop out, as in an
+    inner join; null keys never match. The result is hash partitioned by
+    ``order_id``, so per-order regrouping needs no shuffle.
     """
-    order_keys = orders.groupBy("order_id", "order_date", "order_status").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    order_keys = orders.groupBy("order_id", *attributes).agg(F.count(F.lit(1)).alias("copies"))
     joined = order_keys.join(item_amounts_per_order(items), "order_id")
     return joined.select(
         "order_id",
-        "order_date",
-        "order_status",
+        *attributes,
         (F.col("items_cents") * F.col("copies")).alias("amount_cents"),
     )
 

@@ -170,3 +170,22 @@ def approx_daily_distinct_orders(orders: DataFrame, items: DataFrame, tz: str =
     return with_items.groupBy(local_date("order_date", tz).alias("order_date"), "order_status").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).alias("approx_orders")
     )
+
+
+def customer_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Revenue and distinct orders per customer, biggest spenders first.
+
+    Guest checkouts (customer 0) and unknown customers (null) are groups of
+    their own; such a group can hold a large share of all orders, which the
+    partial aggregation absorbs. Columns: order_customer_id, total_amount
+    double, total_orders bigint; ordered by total_amount descending, then
+    customer ascending (null first).
+    """
+    per_order = order_revenue(orders, items, ("order_customer_id",))
+    per_key = per_order.groupBy("order_id", "order_customer_id").agg(F.sum("amount_cents").alias("amount_cents"))
+    report = per_key.groupBy("order_customer_id").agg(
+        F.sum("amount_cents").alias("total_cents"), F.count(F.lit(1)).alias("total_orders")
+    )
+    return report.select(
+        "order_customer_id", cents_to_double("total_cents").alias("total_amount"), "total_orders"
+    ).orderBy(F.col("total_amount").desc_nulls_last(), F.col("order_customer_id").asc_nulls_first())

@@ -137,6 +137,10 @@ def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subtotal_mismatch_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return data_quality.subtotal_mismatch_items(tables.read_table(spark, data_dir, "order_items"))
+
+
 # Revenue
 
 
@@ -179,6 +183,11 @@ def approx_daily_distinct_orders(spark: SparkSession, data_dir: str) -> DataFram
     return revenue.approx_daily_distinct_orders(_orders(spark, data_dir), _item_amounts(spark, data_dir))
 
 
+def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = tables.read_table(spark, data_dir, "shop_orders").select("order_id", "order_customer_id")
+    return revenue.customer_revenue(orders, _item_amounts(spark, data_dir))
+
+
 # Prices
 
 
