@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions import cents_to_double, cents_to_money, local_date, month_key, year_key
+from shoplytics.functions import cents, cents_to_double, cents_to_money, local_date, month_key, year_key
 from shoplytics.operators.joins import order_revenue
 from shoplytics.sources.tables import canonical_orders
 
@@ -189,3 +189,47 @@ def customer_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     return report.select(
         "order_customer_id", cents_to_double("total_cents").alias("total_amount"), "total_orders"
     ).orderBy(F.col("total_amount").desc_nulls_last(), F.col("order_customer_id").asc_nulls_first())
+
+
+def product_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, units and distinct orders per product over the order-item
+    pairs (so products add up to the daily revenue), with the product's
+    category and name from the catalogue; best sellers first.
+
+    Items are summed per (order, product) before joining the order's copy
+    count, then per product, and only then joined to the catalogue, so
+    neither a bulk order nor a best-selling product reaches a join or a
+    shuffle unaggregated. Products missing from the catalogue keep null
+    category and name. Columns: product_id, product_category_id,
+    product_name, units, total_amount double, total_orders; ordered by
+    total_amount descending, then product_id.
+    """
+    subtotal = items.schema["order_item_subtotal"].dataType
+    per_line = items.groupBy(
+        F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id")
+    ).agg(
+        F.sum(cents("order_item_subtotal", subtotal)).alias("cents"),
+        F.sum("order_item_quantity").cast("bigint").alias("units"),
+    )
+    copies = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
+    paired = per_line.join(copies, "order_id").select(
+        "order_id",
+        "product_id",
+        (F.col("cents") * F.col("copies")).alias("cents"),
+        (F.col("units") * F.col("copies")).alias("units"),
+    )
+    per_product = paired.groupBy("product_id").agg(
+        F.sum("cents").alias("total_cents"),
+        F.sum("units").alias("units"),
+        F.count(F.lit(1)).alias("total_orders"),
+    )
+    catalogue = products.select("product_id", "product_category_id", "product_name").distinct()
+    report = per_product.join(catalogue, "product_id", "left")
+    return report.select(
+        "product_id",
+        "product_category_id",
+        "product_name",
+        "units",
+        cents_to_double("total_cents").alias("total_amount"),
+        "total_orders",
+    ).orderBy(F.col("total_amount").desc_nulls_last(), F.col("product_id").asc_nulls_first())

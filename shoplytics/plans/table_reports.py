@@ -188,6 +188,14 @@ def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.customer_revenue(orders, _item_amounts(spark, data_dir))
 
 
+def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = tables.read_table(spark, data_dir, "shop_orders").select("order_id")
+    items = tables.read_table(spark, data_dir, "order_items").select(
+        "order_item_order_id", "order_item_product_id", "order_item_quantity", "order_item_subtotal"
+    )
+    return revenue.product_revenue(orders, items, tables.read_table(spark, data_dir, "products"))
+
+
 # Prices
 
 

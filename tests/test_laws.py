@@ -110,3 +110,13 @@ def test_approximate_distinct_counts_are_close(spark, folder):
     assert exact_products.keys() == approx_products.keys()
     for key, n in exact_products.items():
         assert abs(approx_products[key] - n) <= 0.05 * n
+
+
+def test_revenue_breakdowns_add_up(spark, folder):
+    def cents(df, column):
+        return round(df.agg(F.sum(F.round(F.col(column) * 100))).first()[0])
+
+    daily = cents(tr.daily_revenue(spark, folder), "total_amount")
+    assert cents(tr.product_revenue(spark, folder), "total_amount") == daily
+    assert cents(tr.customer_revenue(spark, folder), "total_amount") == daily
+    assert cents(tr.monthly_revenue(spark, folder), "total_amount") == daily
