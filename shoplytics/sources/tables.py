@@ -40,13 +40,33 @@ PRODUCT_COLUMNS = [
 ]
 
 
+# The stored layout of each export. Reading with the declared layout skips
+# schema discovery (a footer-reading job per table) and fails fast if an
+# export changes shape.
+STORED_SCHEMAS = {
+    "shop_orders": "order_id bigint, order_date bigint, order_customer_id bigint, order_status string",
+    "order_items": (
+        "order_item_id bigint, order_item_order_id bigint, order_item_product_id bigint, "
+        "order_item_quantity int, order_item_subtotal float, order_item_product_price float"
+    ),
+    "products": (
+        "product_id bigint, product_category_id int, product_name string, product_description string, "
+        "product_price float, product_image string"
+    ),
+    "order_lines": "value string",
+    "product_lines": "value string",
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet exports."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """Export ``name`` from a folder of Parquet exports, read with its declared layout."""
+    reader = spark.read.schema(STORED_SCHEMAS[name]) if name in STORED_SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def canonical_orders(raw: DataFrame) -> DataFrame:

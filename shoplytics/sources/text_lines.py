@@ -45,7 +45,7 @@ def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     """
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "text")
     if fmt == "parquet":
-        return spark.read.parquet(path).select(F.col("value").cast("string").alias("value"))
+        return spark.read.schema("value string").parquet(path)
     return spark.read.text(path)
 
 
