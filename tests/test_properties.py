@@ -94,3 +94,37 @@ def test_order_line_rule_matches_its_statement(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     got = [r.reason is None for r in checked_order_lines(df).collect()]
     assert got == [valid_order_line(v) for v in values]
+
+
+PLAIN_DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+
+
+def valid_product_line(line: str) -> bool:
+    """The catalogue rule, stated directly: split on '|', drop trailing empty fields, check six fields."""
+    fields = line.split("|")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if len(fields) < 6:
+        return False
+    if not INTEGER.fullmatch(fields[0]) or not -(2**63) <= int(fields[0].strip()) < 2**63:
+        return False
+    if not INTEGER.fullmatch(fields[1]) or not -(2**31) <= int(fields[1].strip()) < 2**31:
+        return False
+    return bool(PLAIN_DECIMAL.fullmatch(fields[4]))
+
+
+product_fields = st.sampled_from(
+    ["1", " 2 ", "-3", "3000000000", "x", "", "Shoe", "Cap, wool", '"Pro"', "9.99", "10", "-0.5", "N/A",
+     "12,99", "$15.00", "null", "img/1", "1.", ".5"]
+)
+product_lines = st.lists(product_fields, min_size=0, max_size=8).map("|".join)
+
+
+@SETTINGS
+@given(values=st.lists(product_lines, min_size=1, max_size=200))
+def test_product_line_rule_matches_its_statement(spark, values):
+    from shoplytics.sources.text_lines import checked_product_lines
+
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    got = [r.reason is None for r in checked_product_lines(df).collect()]
+    assert got == [valid_product_line(v) for v in values]
