@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the rows DuckDB computes from reference SQL."""
+"""Comparing a Spark result with the rows DuckDB computes from expected SQL."""
 
 from __future__ import annotations
 
@@ -56,4 +56,4 @@ def multiset_diff(left, right, limit: int = 5) -> str:
     if not only_a and not only_b:
         return ""
     return f"{sum(only_a.values())} rows only in Spark, e.g. {list(only_a)[:limit]}; " \
-           f"{sum(only_b.values())} only in reference, e.g. {list(only_b)[:limit]}"
+           f"{sum(only_b.values())} only in the expected rows, e.g. {list(only_b)[:limit]}"

@@ -1,4 +1,4 @@
-"""Every report with reference SQL equals DuckDB's brute-force answer, on the
+"""Every report with expected SQL equals DuckDB's brute-force answer, on the
 regular tables and on the small tables full of nulls, repeats and repeated keys."""
 
 import pytest
@@ -12,7 +12,7 @@ BATCH = [n for n in expected_sql_names() if hasattr(table_reports, n)]
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", BATCH)
-def test_matches_reference(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     path = data_dir(folder)
     df = getattr(table_reports, name)(spark, path)
     rows = df.collect()
