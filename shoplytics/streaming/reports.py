@@ -90,8 +90,9 @@ def daily_revenue_stream(
 
     ``orders`` is the typed order export (epoch milliseconds) as a table.
     It is reduced once to one row per (order id, time, status) with its
-    number of copies and checkpointed, so micro-batches join against that
-    table instead of recomputing it. Each arriving item adds its amount (per
+    number of copies and checkpointed already hash partitioned and sorted by
+    order id, so each micro-batch's merge join shuffles only the arriving
+    items and never recomputes or reshuffles the order table. Each arriving item adds its amount (per
     copy of its order) to its (day, status) group; each order id adds one to
     its group the first time any of its items arrives. Items for old days
     still count and orphan items are dropped by the inner join.
@@ -99,9 +100,11 @@ def daily_revenue_stream(
     order_status, total_amount double, total_orders.
     """
     order_keys = reliable_checkpoint(
-        canonical_orders(orders).groupBy("order_id", "order_date", "order_status").agg(
-            F.count(F.lit(1)).alias("copies")
-        )
+        canonical_orders(orders)
+        .groupBy("order_id", "order_date", "order_status")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .repartition("order_id")
+        .sortWithinPartitions("order_id")
     )
     items = _file_stream(spark, item_source, item_schema, "parquet", max_files_per_trigger)
     amounts = items.select(
@@ -185,10 +188,11 @@ def daily_revenue_late_cutoff_stream(
     one rule decides lateness: an order whose day has closed is dropped from
     revenue and count alike, and a day is appended to ``result`` once the
     watermark passes its end. ``items`` is the typed item export; its
-    per-order totals are computed once and checkpointed.
+    per-order totals are computed once and checkpointed, partitioned and
+    sorted by order id, so micro-batches shuffle only the arriving orders.
     Result columns: order_date, order_status, total_amount, total_orders.
     """
-    item_totals = reliable_checkpoint(item_amounts_per_order(canonical_items(items)))
+    item_totals = reliable_checkpoint(item_amounts_per_order(canonical_items(items)).sortWithinPartitions("order_id"))
     orders = _file_stream(spark, order_source, order_schema, "parquet", max_files_per_trigger).select(
         "order_id", F.timestamp_millis(F.col("order_date")).alias("event_time"), "order_status"
     ).where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
