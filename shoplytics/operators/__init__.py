@@ -1,6 +1,11 @@
 """Report operators: plain functions from canonical DataFrames to DataFrames."""
 
-from shoplytics.operators.data_quality import orders_without_items, orphan_order_items, repeated_key_report
+from shoplytics.operators.data_quality import (
+    orders_without_items,
+    orphan_order_items,
+    repeated_key_report,
+    subtotal_mismatch_items,
+)
 from shoplytics.operators.joins import order_revenue, orders_with_items
 from shoplytics.operators.order_counts import (
     daily_status_counts,
@@ -17,10 +22,12 @@ from shoplytics.operators.price_stats import (
 )
 from shoplytics.operators.revenue import (
     approx_daily_distinct_orders,
+    customer_revenue,
     daily_revenue,
     daily_revenue_distinct_rows,
     daily_revenue_top,
     monthly_revenue,
+    product_revenue,
     revenue_by_timestamp,
     yearly_revenue,
 )
@@ -30,6 +37,7 @@ __all__ = [
     "approx_daily_distinct_orders",
     "category_price_stats",
     "category_price_stats_rows",
+    "customer_revenue",
     "daily_revenue",
     "daily_revenue_distinct_rows",
     "daily_revenue_top",
@@ -42,9 +50,11 @@ __all__ = [
     "orders_with_items",
     "orders_without_items",
     "orphan_order_items",
+    "product_revenue",
     "repeated_key_report",
     "report_lines",
     "revenue_by_timestamp",
+    "subtotal_mismatch_items",
     "yearly_revenue",
     "yearly_status_counts",
 ]
