@@ -41,3 +41,16 @@ def test_order_text_job_command(spark, scratch, capsys):
     assert "daily\t2014-07-02 00:00:00.0 - 1 - CLOSED" in printed
     assert "monthly\t2014-07  2  (CLOSED,1)" in printed
     assert "yearly\t2014  3  (COMPLETE,2)" in printed
+
+
+def test_report_command(spark, scratch, capsys):
+    from shoplytics.__main__ import main, report_names
+
+    folder = write_tables(spark, os.path.join(scratch, "tables"))
+    main(["--list"])
+    assert "daily_revenue" in capsys.readouterr().out.split()
+    assert "category_price_stats" in report_names()
+    out = os.path.join(scratch, "daily.csv")
+    main(["daily_revenue", folder, "--output", out, "--format", "csv"])
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    assert "2014-07-01,COMPLETE,126.25,3" in lines
