@@ -120,3 +120,15 @@ def test_revenue_breakdowns_add_up(spark, folder):
     assert cents(tr.product_revenue(spark, folder), "total_amount") == daily
     assert cents(tr.customer_revenue(spark, folder), "total_amount") == daily
     assert cents(tr.monthly_revenue(spark, folder), "total_amount") == daily
+
+
+@pytest.mark.parametrize("name", ["daily_revenue", "parse_order_lines", "category_price_stats", "order_report_lines"])
+def test_results_do_not_depend_on_ansi_mode(spark, folder, name):
+    before = getattr(tr, name)(spark, folder).collect()
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false" if ansi == "true" else "true")
+        after = getattr(tr, name)(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    assert sorted(map(tuple, before), key=str) == sorted(map(tuple, after), key=str)
