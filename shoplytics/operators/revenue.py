@@ -20,6 +20,7 @@ from shoplytics.functions import cents, cents_to_double, cents_to_money, local_d
 from shoplytics.operators.joins import order_revenue
 from shoplytics.sources.tables import canonical_orders
 
+
 def revenue_by(per_order: DataFrame, period: Column, name: str) -> DataFrame:
     """``name, order_status, total_cents, total_orders`` per (period, status).
 
