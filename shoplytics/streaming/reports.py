@@ -10,8 +10,9 @@ so a replayed batch rewrites exactly what it wrote before.
 * ``order_status_counts_stream``: orders per exact status.
 * ``daily_revenue_stream``: item rows stream in and are joined to the order
   book; revenue per day and status. Distinct orders are counted exactly by
-  deduplicating order ids in the state store, so each order adds one to its
-  group the first time any of its items arrives.
+  deduplicating order ids in the state store (salted first, so a bulk order
+  is spread over tasks), so each order adds one to its group the first time
+  any of its items arrives.
 * ``order_lines_ingest_stream``: comma text lines parsed into a typed order
   table, malformed lines appended to a quarantine with a reason.
 * ``daily_revenue_late_cutoff_stream``: orders stream in; each day closes
@@ -85,6 +86,7 @@ def daily_revenue_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    salt_buckets: int = 16,
 ) -> StreamingQuery:
     """Daily revenue per status as typed item files arrive in ``item_source``.
 
@@ -92,12 +94,16 @@ def daily_revenue_stream(
     It is reduced once to one row per (order id, time, status) with its
     number of copies and checkpointed already hash partitioned and sorted by
     order id, so each micro-batch's merge join shuffles only the arriving
-    items and never recomputes or reshuffles the order table. Each arriving item adds its amount (per
-    copy of its order) to its (day, status) group; each order id adds one to
-    its group the first time any of its items arrives. Items for old days
-    still count and orphan items are dropped by the inner join.
-    After each batch ``result`` holds the complete report: order_date,
-    order_status, total_amount double, total_orders.
+    items and never recomputes or reshuffles the order table.
+
+    Each arriving item adds its amount (per copy of its order) to its (day,
+    status) group; each order id adds one to its group the first time any of
+    its items arrives. The first-sighting state keeps up to ``salt_buckets``
+    entries per order plus one per order id: a bounded price for never
+    sending a bulk order's items to one task. Items for old days still count
+    and orphan items are dropped by the inner join. After each batch
+    ``result`` holds the complete report: order_date, order_status,
+    total_amount double, total_orders.
     """
     order_keys = reliable_checkpoint(
         canonical_orders(orders)
@@ -112,7 +118,14 @@ def daily_revenue_stream(
         cents("order_item_subtotal", items.schema["order_item_subtotal"].dataType).alias("amount_cents"),
         F.lit(0).alias("first_item"),
     )
-    first_items = items.dropDuplicates(["order_item_order_id"]).select(
+    # First sightings of each order id, in two steps: deduplicating on (order
+    # id, a salt from the item id) spreads a bulk order's items over
+    # ``salt_buckets`` tasks, so the final deduplication on the order id
+    # receives at most that many rows per order and micro-batch.
+    salted = items.select(
+        "order_item_order_id", F.pmod(F.xxhash64("order_item_id"), F.lit(salt_buckets)).alias("_salt")
+    )
+    first_items = salted.dropDuplicates(["order_item_order_id", "_salt"]).dropDuplicates(["order_item_order_id"]).select(
         F.col("order_item_order_id").alias("order_id"),
         F.lit(None).cast("bigint").alias("amount_cents"),
         F.lit(1).alias("first_item"),
