@@ -1,6 +1,7 @@
 """Report operators: plain functions from canonical DataFrames to DataFrames."""
 
 from shoplytics.operators.data_quality import (
+    late_orders,
     orders_without_items,
     orphan_order_items,
     repeated_key_report,
@@ -42,6 +43,7 @@ __all__ = [
     "daily_revenue_distinct_rows",
     "daily_revenue_top",
     "daily_status_counts",
+    "late_orders",
     "monthly_revenue",
     "monthly_status_counts",
     "order_count",

@@ -86,3 +86,34 @@ def subtotal_mismatch_items(items: DataFrame) -> DataFrame:
         cents_to_money("_expected", 18).alias("expected_subtotal"),
         cents_to_money(F.col("_subtotal") - F.col("_expected"), 18).alias("difference"),
     )
+
+
+def late_orders(orders: DataFrame, block: int = 1000, min_days: float = 20) -> DataFrame:
+    """Orders dated at least ``min_days`` days before the orders with nearby
+    numbers: the rows a streaming lateness allowance has to absorb.
+
+    Nearby numbers are the same block of ``block`` consecutive order ids.
+    Each order is first reduced to one row (repeated copies collapse in the
+    partial aggregation), so a block's median date is taken over at most
+    ``block`` distinct orders, a bounded group however often one order is
+    repeated. Orders without a date are left out. Columns: order_id,
+    order_date, order_status, order_block, days_late (days before the
+    block's median order time).
+    """
+    distinct_orders = orders.where(F.col("order_date").isNotNull()).groupBy(
+        "order_id", "order_date", "order_status"
+    ).agg(F.count(F.lit(1)).alias("_copies"))
+    keyed = distinct_orders.select(
+        "order_id",
+        "order_date",
+        "order_status",
+        F.floor(F.col("order_id") / block).alias("order_block"),
+        F.timestamp_diff("MILLISECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), F.col("order_date")).alias("_ms"),
+    )
+    medians = keyed.groupBy("order_block").agg(F.median("_ms").alias("_median_ms"))
+    days_late = (F.col("_median_ms") - F.col("_ms")) / 86_400_000
+    return (
+        keyed.join(medians, "order_block")
+        .select("order_id", "order_date", "order_status", "order_block", days_late.alias("days_late"))
+        .where(F.col("days_late") >= min_days)
+    )

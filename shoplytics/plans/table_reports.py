@@ -141,6 +141,10 @@ def subtotal_mismatch_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.subtotal_mismatch_items(tables.read_table(spark, data_dir, "order_items"))
 
 
+def late_orders(spark: SparkSession, data_dir: str, block: int = 1000, min_days: float = 20) -> DataFrame:
+    return data_quality.late_orders(_orders(spark, data_dir), block, min_days)
+
+
 # Revenue
 
 
