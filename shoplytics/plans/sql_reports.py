@@ -43,3 +43,33 @@ def category_price_stats_sql(spark: SparkSession, products: DataFrame, cap=100)
     return spark.sql(
         sql_text("category_price_stats_report"), args={"cap": Decimal(str(cap))}, products=products
     )
+
+
+def register_views(spark: SparkSession, data_dir: str, prefix: str = "") -> list[str]:
+    """Register the exports of ``data_dir`` as temporary views for ad-hoc SQL.
+
+    Views, each named with ``prefix``: ``shop_orders``, ``order_items`` and
+    ``products`` in their canonical schemas (UTC order times, money as exact
+    decimals), ``order_lines`` and ``product_lines`` parsed (valid lines
+    only), and ``order_revenue``, one row per order with its item revenue in
+    whole cents. Views are lazy: each query plans from the files, so filters
+    and column pruning still reach the scans. Returns the view names.
+    """
+    from shoplytics.sources import tables, text_lines
+
+    def lines(name: str) -> DataFrame:
+        return text_lines.read_lines(spark, tables.table_path(data_dir, name), "parquet")
+
+    orders = tables.canonical_orders(tables.read_table(spark, data_dir, "shop_orders"))
+    items = tables.canonical_items(tables.read_table(spark, data_dir, "order_items"))
+    views = {
+        "shop_orders": orders,
+        "order_items": items,
+        "products": tables.canonical_products(tables.read_table(spark, data_dir, "products")),
+        "order_lines": text_lines.parse_order_lines(lines("order_lines")),
+        "product_lines": text_lines.parse_product_lines(lines("product_lines")),
+        "order_revenue": order_revenue(orders, tables.read_table(spark, data_dir, "order_items")),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + name for name in views]

@@ -54,3 +54,19 @@ def test_report_command(spark, scratch, capsys):
     main(["daily_revenue", folder, "--output", out, "--format", "csv"])
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert "2014-07-01,COMPLETE,126.25,3" in lines
+
+
+def test_registered_views_answer_sql(spark, scratch):
+    from shoplytics.plans.sql_reports import register_views
+
+    folder = write_tables(spark, os.path.join(scratch, "tables"))
+    for name in ("order_lines", "product_lines"):
+        spark.createDataFrame([("1,2014-07-01,5,COMPLETE",) if name == "order_lines" else ("1|2|Shoe||9.99|img",)],
+                              "value string").write.parquet(os.path.join(folder, f"{name}.parquet"))
+    names = register_views(spark, folder, prefix="shop_")
+    assert "shop_order_revenue" in names
+    revenue = spark.sql(
+        "SELECT order_status, sum(amount_cents) AS cents FROM shop_order_revenue GROUP BY order_status ORDER BY 1"
+    ).collect()
+    assert [tuple(r) for r in revenue] == [("CLOSED", 1000), ("COMPLETE", 17575), ("PENDING", 30)]
+    assert spark.sql("SELECT count(*) FROM shop_order_lines").first()[0] == 1
