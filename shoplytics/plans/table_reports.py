@@ -53,26 +53,35 @@ def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed order export in the canonical schema: order times as UTC wall-clock timestamps
+    (milliseconds kept), status as stored."""
     return _orders(spark, data_dir)
 
 
 def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed item export in the canonical schema, subtotal and price as exact two-place
+    decimals."""
     return _items(spark, data_dir)
 
 
 def parse_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines of the comma text order export as typed orders (fixed four-field layout)."""
     return text_lines.parse_order_lines(_lines(spark, data_dir, "order_lines"))
 
 
 def quarantine_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the comma text order export that fail the layout, with the reason, instead of
+    failing the load."""
     return text_lines.quarantine_order_lines(_lines(spark, data_dir, "order_lines"))
 
 
 def parse_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines of the pipe text catalogue as typed products (declared six-field schema)."""
     return text_lines.parse_product_lines(_lines(spark, data_dir, "product_lines"))
 
 
 def quarantine_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the pipe text catalogue that fail the schema, with the reason."""
     return text_lines.quarantine_product_lines(_lines(spark, data_dir, "product_lines"))
 
 
@@ -80,10 +89,12 @@ def quarantine_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All order rows, repeats and nulls included, before any join: one row."""
     return order_counts.order_count(tables.read_table(spark, data_dir, "shop_orders"))
 
 
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per exact status text, largest first."""
     return order_counts.order_status_counts(_orders(spark, data_dir))
 
 
@@ -94,22 +105,29 @@ def _orders_in_month(spark: SparkSession, data_dir: str, month: str) -> DataFram
 
 
 def daily_status_counts(spark: SparkSession, data_dir: str, month: str = "2014-07") -> DataFrame:
+    """Orders per exact order time and status within ``month``, with each order time's total; the
+    month filter reaches the scan."""
     return order_counts.daily_status_counts(_orders_in_month(spark, data_dir, month), month)
 
 
 def monthly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per month and status, with each month's total."""
     return order_counts.monthly_status_counts(_orders(spark, data_dir))
 
 
 def yearly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per year and status, with each year's total."""
     return order_counts.yearly_status_counts(_orders(spark, data_dir))
 
 
 def order_report_lines(spark: SparkSession, data_dir: str, month: str = "2014-07") -> DataFrame:
+    """The four order reports over the typed export as the lines they print, numbered per report."""
     return order_counts.report_lines(_orders(spark, data_dir), month, _orders_in_month(spark, data_dir, month))
 
 
 def order_text_status_reports(spark: SparkSession, data_dir: str, month: str = "2014-07") -> DataFrame:
+    """The whole order-text job: check the comma text export, quarantine bad lines, return the four
+    reports as printed lines."""
     quarantine = run_folder(spark, "order-text-quarantine")
     return order_text_job.run(spark, _lines(spark, data_dir, "order_lines"), quarantine, month)
 
@@ -118,18 +136,23 @@ def order_text_status_reports(spark: SparkSession, data_dir: str, month: str = "
 
 
 def orders_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (order row, item row) pair of the inner join: the input all revenue reports are built
+    from."""
     return joins.orders_with_items(_orders(spark, data_dir), _items(spark, data_dir))
 
 
 def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders no item names; they drop out of every revenue report."""
     return data_quality.orders_without_items(_orders(spark, data_dir), _items(spark, data_dir))
 
 
 def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose order does not exist; the inner join drops their revenue."""
     return data_quality.orphan_order_items(_orders(spark, data_dir), _items(spark, data_dir))
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys held by more than one row of the typed exports, with how many rows hold them."""
     return data_quality.repeated_key_report(
         tables.read_table(spark, data_dir, "shop_orders"),
         tables.read_table(spark, data_dir, "order_items"),
@@ -138,10 +161,12 @@ def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subtotal_mismatch_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose subtotal is not quantity times unit price, to the cent."""
     return data_quality.subtotal_mismatch_items(tables.read_table(spark, data_dir, "order_items"))
 
 
 def late_orders(spark: SparkSession, data_dir: str, block: int = 1000, min_days: float = 20) -> DataFrame:
+    """Orders dated at least ``min_days`` before the orders with nearby numbers."""
     return data_quality.late_orders(_orders(spark, data_dir), block, min_days)
 
 
@@ -149,50 +174,63 @@ def late_orders(spark: SparkSession, data_dir: str, block: int = 1000, min_days:
 
 
 def daily_revenue(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
+    """Revenue and distinct orders per calendar day (in ``tz``) and status, from the order-item
+    join."""
     return revenue.daily_revenue(_orders(spark, data_dir), _item_amounts(spark, data_dir), tz)
 
 
 def daily_revenue_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue written in Spark SQL, the amount as decimal(10,2)."""
     return sql_reports.daily_revenue_sql(spark, _orders(spark, data_dir), _item_amounts(spark, data_dir))
 
 
 def revenue_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and distinct orders per exact order time and status."""
     return revenue.revenue_by_timestamp(_orders(spark, data_dir), _item_amounts(spark, data_dir))
 
 
 def daily_revenue_top(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of the daily revenue report, in report order."""
     return revenue.daily_revenue_top(_orders(spark, data_dir), _item_amounts(spark, data_dir), n)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and distinct orders per month and status, with the month's totals."""
     return revenue.monthly_revenue(_orders(spark, data_dir), _item_amounts(spark, data_dir))
 
 
 def yearly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and distinct orders per year and status, with the year's totals."""
     return revenue.yearly_revenue(_orders(spark, data_dir), _item_amounts(spark, data_dir))
 
 
 def daily_revenue_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue after dropping rows repeated in full in either export."""
     return revenue.daily_revenue_distinct_rows(
         tables.read_table(spark, data_dir, "shop_orders"), tables.read_table(spark, data_dir, "order_items")
     )
 
 
 def daily_revenue_text_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with orders taken from the comma text export instead of the typed one."""
     orders = text_lines.parse_order_lines(_lines(spark, data_dir, "order_lines"))
     return revenue.daily_revenue(orders, _item_amounts(spark, data_dir))
 
 
 def approx_daily_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct orders per day and status (HyperLogLog sketches, exact for small
+    groups)."""
     return revenue.approx_daily_distinct_orders(_orders(spark, data_dir), _item_amounts(spark, data_dir))
 
 
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and distinct orders per customer, biggest spenders first."""
     orders = tables.read_table(spark, data_dir, "shop_orders").select("order_id", "order_customer_id")
     return revenue.customer_revenue(orders, _item_amounts(spark, data_dir))
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and distinct orders per product with its catalogue category and name."""
     orders = tables.read_table(spark, data_dir, "shop_orders").select("order_id")
     items = tables.read_table(spark, data_dir, "order_items").select(
         "order_item_order_id", "order_item_product_id", "order_item_quantity", "order_item_subtotal"
@@ -204,18 +242,23 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_price_stats(spark: SparkSession, data_dir: str, cap=price_stats.DEFAULT_CAP) -> DataFrame:
+    """Per category, for prices strictly below ``cap``: highest, lowest, mean rounded to cents,
+    distinct products."""
     return price_stats.category_price_stats(_products_under(spark, data_dir, cap), cap)
 
 
 def category_price_stats_sql(spark: SparkSession, data_dir: str, cap=price_stats.DEFAULT_CAP) -> DataFrame:
+    """The category price statistics written in Spark SQL, the mean as decimal(10,2)."""
     return sql_reports.category_price_stats_sql(spark, _products_under(spark, data_dir, cap), cap)
 
 
 def category_price_stats_rows(spark: SparkSession, data_dir: str, cap=price_stats.DEFAULT_CAP) -> DataFrame:
+    """Category price statistics counting rows, with the unrounded mean."""
     return price_stats.category_price_stats_rows(_products_under(spark, data_dir, cap), cap)
 
 
 def approx_category_distinct_products(spark: SparkSession, data_dir: str, cap=price_stats.DEFAULT_CAP) -> DataFrame:
+    """Approximate distinct products per category under ``cap``."""
     return price_stats.approx_category_distinct_products(_products_under(spark, data_dir, cap), cap)
 
 
@@ -239,14 +282,19 @@ def _export_revenue_parquet(spark: SparkSession, data_dir: str, codec: str) -> D
 
 
 def export_revenue_parquet_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three revenue reports as one gzip Parquet file each; return daily revenue read
+    back."""
     return _export_revenue_parquet(spark, data_dir, "gzip")
 
 
 def export_revenue_parquet_snappy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three revenue reports as one snappy Parquet file each; return daily revenue read
+    back."""
     return _export_revenue_parquet(spark, data_dir, "snappy")
 
 
 def export_price_stats_parquet_snappy(spark: SparkSession, data_dir: str, cap=price_stats.DEFAULT_CAP) -> DataFrame:
+    """Write the three price reports as one snappy Parquet file each; return the first read back."""
     out = run_folder(spark, "price-stats-snappy")
     paths = {name: f"{out}/{name}" for name in price_job.REPORT_NAMES}
     products = _products_under(spark, data_dir, cap)
@@ -255,12 +303,16 @@ def export_price_stats_parquet_snappy(spark: SparkSession, data_dir: str, cap=pr
 
 
 def order_revenue_reports_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole revenue job: one join, three reports, each written as CSV, gzip and snappy Parquet;
+    returns daily revenue."""
     out = run_folder(spark, "revenue-reports")
     daily, _ = revenue_job.run(spark, _orders(spark, data_dir), _item_amounts(spark, data_dir), out)
     return daily
 
 
 def product_price_stats_export(spark: SparkSession, data_dir: str, cap=price_stats.DEFAULT_CAP) -> DataFrame:
+    """The whole price job over the pipe text catalogue: parse, quarantine, three reports as snappy
+    Parquet; returns the first."""
     out = run_folder(spark, "price-reports")
     paths = {name: f"{out}/{name}" for name in price_job.REPORT_NAMES}
     lines = _lines(spark, data_dir, "product_lines")
