@@ -1,10 +1,13 @@
 """Run one report over a folder of Parquet exports.
 
-    python -m shoplytics REPORT DATA_DIR [--output PATH] [--format parquet|csv|snappy|gzip] [--show N]
+    python -m shoplytics REPORT DATA_DIR [--set NAME=VALUE ...] [--output PATH]
+                         [--format parquet|csv|snappy|gzip] [--show N]
 
 REPORT is any function of ``shoplytics.plans.table_reports`` (for example
 ``daily_revenue`` or ``category_price_stats``); ``--list`` prints them.
-Without ``--output`` the first ``--show`` rows are printed.
+``--set`` passes a report parameter, such as ``month=2014-07``, ``cap=100``,
+``tz=Europe/Madrid`` or ``n=20``. Without ``--output`` the first ``--show``
+rows are printed.
 """
 
 from __future__ import annotations
@@ -26,6 +29,13 @@ def report_names() -> list[str]:
     )
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    if value.lstrip("-").isdigit():
+        return name, int(value)
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m shoplytics", description="Run one report over a folder of exports.")
     parser.add_argument("report", nargs="?", help="report name")
@@ -34,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "snappy", "gzip", "csv"])
     parser.add_argument("--show", type=int, default=50, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the reports")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="report parameter")
     args = parser.parse_args(argv)
     if args.list or not args.report:
         print("\n".join(report_names()))
@@ -41,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.report not in report_names() or not args.data_dir:
         parser.error(f"unknown report or missing folder; one of: {', '.join(report_names())}")
     spark = SparkSession.builder.appName(f"shoplytics-{args.report}").getOrCreate()
-    report = getattr(table_reports, args.report)(spark, args.data_dir)
+    params = dict(_parameter(text) for text in args.set)
+    report = getattr(table_reports, args.report)(spark, args.data_dir, **params)
     if args.output is None:
         report.show(args.show, truncate=False)
     elif args.format == "csv":

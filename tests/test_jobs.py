@@ -54,6 +54,9 @@ def test_report_command(spark, scratch, capsys):
     main(["daily_revenue", folder, "--output", out, "--format", "csv"])
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert "2014-07-01,COMPLETE,126.25,3" in lines
+    capped = os.path.join(scratch, "prices")
+    main(["category_price_stats", folder, "--set", "cap=11", "--output", capped])
+    assert [tuple(r)[:3] for r in spark.read.parquet(capped).collect()] == [(2, 10.0, 1), (3, 1.01, 2), (5, -5.0, 1)]
 
 
 def test_registered_views_answer_sql(spark, scratch):
