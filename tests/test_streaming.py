@@ -77,3 +77,20 @@ def test_late_cutoff_drops_days_already_closed(spark, scratch):
     assert ("2014-07-05", 20.0, 1) in got
     assert all(day != "2014-08-30" for day, _, _ in got)
     assert all(n >= 1 for _, _, n in got)
+
+
+def test_bulk_order_streamed_over_batches_counts_once(spark, scratch):
+    source, result, ck = (os.path.join(scratch, p) for p in ("src", "res", "ck"))
+    orders = raw_orders(spark, ORDERS)
+    # Made-up bulk order: 200 item rows of order 3, spread over every file and both waves.
+    bulk = [(1000 + i, 3, 7, 1, 1.0, 1.0) for i in range(200)]
+    rows = [r for pair in zip(bulk, ITEMS * 23) for r in pair]
+    half = len(rows) // 2
+    for part in (rows[:half], rows[half:]):
+        arrive(spark, part, ITEM_SCHEMA, source, 4)
+        reports.daily_revenue_stream(
+            spark, source, ITEM_SCHEMA, orders, result, ck, max_files_per_trigger=1, salt_buckets=4
+        ).awaitTermination()
+    got = sorted(spark.read.parquet(result).collect(), key=str)
+    expected = revenue.daily_revenue(canonical_orders(orders), canonical_items(raw_items(spark, rows))).collect()
+    assert got == sorted(expected, key=str)
