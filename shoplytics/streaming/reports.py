@@ -42,8 +42,8 @@ def _file_stream(spark: SparkSession, source: str, schema: StructType | str, fmt
     return reader.load(source)
 
 
-def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint).queryName(name)
+def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -74,7 +74,7 @@ def order_status_counts_stream(
     """
     orders = _file_stream(spark, source, schema, "parquet", max_files_per_trigger)
     counts = orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("order_count"))
-    return _start(counts, "complete", _replace_table(result), checkpoint, available_now, "order_status_counts")
+    return _start(counts, "complete", _replace_table(result), checkpoint, available_now)
 
 
 def daily_revenue_stream(
@@ -138,7 +138,7 @@ def daily_revenue_stream(
     report = daily.select(
         "order_date", "order_status", cents_to_double("total_cents").alias("total_amount"), "total_orders"
     )
-    return _start(report, "complete", _replace_table(result), checkpoint, available_now, "daily_revenue")
+    return _start(report, "complete", _replace_table(result), checkpoint, available_now)
 
 
 def order_lines_ingest_stream(
@@ -172,7 +172,7 @@ def order_lines_ingest_stream(
             rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
         checked.unpersist()
 
-    return _start(lines, "append", write, checkpoint, available_now, "order_lines_ingest")
+    return _start(lines, "append", write, checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
@@ -229,4 +229,4 @@ def daily_revenue_late_cutoff_stream(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(result)
 
-    return _start(report, "append", append, checkpoint, available_now, "daily_revenue_late_cutoff")
+    return _start(report, "append", append, checkpoint, available_now)
