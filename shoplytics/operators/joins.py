@@ -8,11 +8,13 @@ bounded:
   (map-side) aggregation reduces a hot order to one row per input split, so
   neither the shuffle nor the join sees the hot key's rows. Repeated order
   rows are likewise collapsed to one keyed row with a ``copies`` count.
-* ``orders_with_items`` must return every pair, so it splits the item rows:
+* ``orders_with_items`` must return every pair, so it splits the work:
   orders owning at least ``hot_rows`` items are joined map-side against a
-  broadcast of just their order rows, all other items by a shuffle join.
-  The broadcast holds at most ``item rows / hot_rows`` keys, a bound that
-  follows from the threshold, not from the data.
+  broadcast of just their order rows, orders repeated more than
+  ``copy_chunk`` times likewise, with their copies expanded in chunks spread
+  over tasks, and all other items join by a shuffle. Each broadcast is
+  bounded by its threshold (item rows / ``hot_rows``, order rows /
+  ``copy_chunk``), not by the data.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from shoplytics.functions import cents
 # alone would fill a task.
 HOT_ORDER_ROWS = 250_000
 
+# An order row repeated more often than this has its pairs expanded in
+# chunks of this many copies, spread over tasks.
+COPY_CHUNK = 10_000
+
 
 def item_amounts_per_order(items: DataFrame) -> DataFrame:
     """One row per order id named by items: ``items_cents``, the exact sum of
@@ -70,11 +76,41 @@ def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
     return df.groupBy(key).count().where(F.col("count") >= min_rows).select(key)
 
 
-def orders_with_items(orders: DataFrame, items: DataFrame, hot_rows: int = HOT_ORDER_ROWS) -> DataFrame:
+def _repeat_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair once per copy of its order row (copies are few here)."""
+    return pairs.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+
+
+def _repeat_pairs_spread(pairs: DataFrame, copy_chunk: int) -> DataFrame:
+    """Each pair once per copy of its order row, for orders with very many
+    copies: the copies are cut into chunks of at most ``copy_chunk``, the
+    chunks are hash-spread over tasks, and only then expanded, so no task
+    builds or emits one order's copies alone."""
+    last_chunk = F.floor((F.col("copies") - 1) / copy_chunk)
+    chunks = pairs.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+    chunks = chunks.withColumn("_n", F.least(F.lit(copy_chunk).cast("bigint"), F.col("copies") - F.col("_chunk") * copy_chunk))
+    spread = chunks.repartition("order_item_id", "_chunk")
+    repeated = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))))
+    return repeated.drop("_chunk", "_n")
+
+
+def orders_with_items(
+    orders: DataFrame, items: DataFrame, hot_rows: int = HOT_ORDER_ROWS, copy_chunk: int = COPY_CHUNK
+) -> DataFrame:
     """Every (order row, item row) pair with ``order_id = order_item_order_id``.
 
     Repeated rows are kept, so a repeated order or item row yields its pairs
-    again. Columns: order_id, order_date, order_customer_id, order_status,
+    again. Order rows are first collapsed to one row with a copy count, and
+    three paths keep every task bounded:
+
+    * orders with more than ``copy_chunk`` copies (at most order rows /
+      ``copy_chunk`` of them) are matched map-side against a broadcast of
+      just those orders, and their pairs are expanded in spread chunks;
+    * orders owning at least ``hot_rows`` items are matched map-side against
+      a broadcast of their order rows (at most item rows / ``hot_rows``);
+    * all other items join their orders by a shuffle join.
+
+    Columns: order_id, order_date, order_customer_id, order_status,
     order_item_id, order_item_product_id, order_item_quantity,
     order_item_subtotal, order_item_product_price.
     """
@@ -84,12 +120,15 @@ def orders_with_items(orders: DataFrame, items: DataFrame, hot_rows: int = HOT_O
         .agg(F.count(F.lit(1)).alias("copies"))
         .withColumnRenamed("order_id", key)
     )
+    many_copies = F.broadcast(order_rows.where(F.col("copies") > copy_chunk))
+    few_copies = order_rows.where(F.col("copies") <= copy_chunk)
     hot = F.broadcast(hot_keys(items, key, hot_rows))
-    hot_orders = F.broadcast(order_rows.join(hot, key, "left_semi"))
+    hot_orders = F.broadcast(few_copies.join(hot, key, "left_semi"))
     hot_pairs = items.join(hot, key, "left_semi").join(hot_orders, key)
-    cold_pairs = items.join(hot, key, "left_anti").join(order_rows, key)
-    pairs = hot_pairs.unionByName(cold_pairs)
-    repeated = pairs.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    cold_pairs = items.join(hot, key, "left_anti").join(few_copies, key)
+    repeated = _repeat_pairs(hot_pairs.unionByName(cold_pairs)).unionByName(
+        _repeat_pairs_spread(items.join(many_copies, key), copy_chunk)
+    )
     return repeated.select(
         F.col(key).alias("order_id"),
         "order_date",

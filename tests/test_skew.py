@@ -48,10 +48,11 @@ def test_reports_exact_under_skew(spark, skewed, name):
 def test_hot_order_paths_exact_under_skew(spark, skewed):
     orders = tables.canonical_orders(tables.read_table(spark, skewed, "shop_orders"))
     items = tables.canonical_items(tables.read_table(spark, skewed, "order_items"))
-    pairs = joins.orders_with_items(orders, items, hot_rows=500)
     _, expected = duckdb_rows(expected_sql("orders_with_items"), skewed)
-    assert len(expected) == pairs.count()
-    assert not multiset_diff(pairs.collect(), expected)
+    for hot_rows, copy_chunk in ((500, 100), (500, 10_000), (10**9, 7), (1, 1)):
+        pairs = joins.orders_with_items(orders, items, hot_rows=hot_rows, copy_chunk=copy_chunk)
+        assert len(expected) == pairs.count()
+        assert not multiset_diff(pairs.collect(), expected)
     orphans = data_quality.orphan_order_items(orders, items, hot_rows=500)
     _, expected_orphans = duckdb_rows(expected_sql("orphan_order_items"), skewed)
     assert not multiset_diff(orphans.collect(), expected_orphans)
