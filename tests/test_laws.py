@@ -97,7 +97,9 @@ def test_hot_order_join_paths_agree_with_brute_force(spark, folder, hot_rows):
     assert not multiset_diff(orphans.collect(), expected_orphans)
 
 
-def test_approximate_distinct_counts_are_close(spark, folder):
+@pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
+def test_approximate_distinct_counts_are_close(spark, tables_name):
+    folder = data_dir(tables_name)
     exact = {(r[0], r[1]): r[3] for r in tr.daily_revenue(spark, folder).collect()}
     approx = {(r[0], r[1]): r[2] for r in tr.approx_daily_distinct_orders(spark, folder).collect()}
     assert exact.keys() == approx.keys()
