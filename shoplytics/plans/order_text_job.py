@@ -20,7 +20,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

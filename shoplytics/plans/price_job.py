@@ -2,7 +2,7 @@
 
 The pipe-separated catalogue is parsed under its declared six-field schema;
 malformed lines go to a quarantine folder with a reason instead of failing
-the load. The parsed products are checkpointed once, then category price
+the load. The checked lines are kept persisted while category price
 statistics are computed three ways -- distinct products with a rounded mean,
 the same in SQL, and row counts with an unrounded mean -- and each is
 written as one snappy Parquet file, replacing earlier output.
@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.operators.price_stats import DEFAULT_CAP, category_price_stats, category_price_stats_rows
 from shoplytics.plans.sql_reports import category_price_stats_sql
-from shoplytics.session import reliable_checkpoint
 from shoplytics.sinks.exports import write_parquet_report
 from shoplytics.sources.text_lines import PRODUCT_LINE_COLUMNS, checked_product_lines, read_lines
 
@@ -46,17 +46,21 @@ def export_price_reports(reports: dict[str, DataFrame], paths: dict[str, str]) -
 
 
 def run(spark: SparkSession, lines: DataFrame, paths: dict[str, str], quarantine: str, cap=DEFAULT_CAP) -> DataFrame:
-    """Parse, quarantine, compute and export; returns ``category_price_stats``.
+    """Parse, quarantine, compute and export; returns ``category_price_stats``
+    as written.
 
-    Lines are checked once and checkpointed, so the quarantine and the three
-    reports all read the same checked rows.
+    Lines are checked once: the checked lines stay persisted while the
+    quarantine and the three reports are written, and the returned report is
+    read back from its own file, so nothing is parsed twice.
     """
-    checked = reliable_checkpoint(checked_product_lines(lines))
-    checked.where(F.col("reason").isNotNull()).select("value", "reason").write.mode("append").parquet(quarantine)
-    products = checked.where(F.col("reason").isNull()).select(*PRODUCT_LINE_COLUMNS)
-    reports = price_reports(spark, products, cap)
-    export_price_reports(reports, paths)
-    return reports["category_price_stats"]
+    checked = checked_product_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where(F.col("reason").isNotNull()).select("value", "reason").write.mode("append").parquet(quarantine)
+        products = checked.where(F.col("reason").isNull()).select(*PRODUCT_LINE_COLUMNS)
+        export_price_reports(price_reports(spark, products, cap), paths)
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(paths["category_price_stats"])
 
 
 def main(argv: list[str] | None = None) -> None:
