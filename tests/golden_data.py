@@ -24,6 +24,7 @@ def millis(text: str) -> int:
     return int(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
 
 
+# Made-up orders, items and products for the tests.
 ORDERS = [
     (1, millis("2013-12-31 00:00:00"), 11, "CLOSED"),
     (2, millis("2014-07-01 00:00:00"), 12, "COMPLETE"),

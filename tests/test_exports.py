@@ -76,6 +76,7 @@ def test_parquet_export_replaces_old_output(spark, scratch):
 
 
 def test_price_job_over_text_lines(spark, scratch):
+    # Made-up catalogue lines.
     lines = spark.createDataFrame(
         [("product_id|product_category_id|x|y|z|w",), ("1|2|Shoe||59.98|img/1",), ("2|2|Cap||10.00|img/2",),
          ("3|2|Tent||100.00|img/3",), ("4|3|Bat||N/A|img/4",)],

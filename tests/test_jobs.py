@@ -21,6 +21,7 @@ def test_revenue_job_command(spark, scratch, capsys):
 def test_price_job_command(spark, scratch):
     lines = os.path.join(scratch, "catalogue")
     os.makedirs(lines)
+    # Made-up catalogue lines.
     with open(os.path.join(lines, "products.txt"), "w") as f:
         f.write("1|2|Shoe||59.98|img/1\n2|2|Cap||10.00|img/2\nnot a product line\n")
     out = os.path.join(scratch, "out")
@@ -33,6 +34,7 @@ def test_price_job_command(spark, scratch):
 def test_order_text_job_command(spark, scratch, capsys):
     lines = os.path.join(scratch, "orders")
     os.makedirs(lines)
+    # Made-up order lines.
     with open(os.path.join(lines, "orders.txt"), "w") as f:
         f.write("1,2014-07-01 00:00:00.0,11,COMPLETE\n2,2014-07-02 00:00:00.0,12,CLOSED\n3,2014-06-30,13,COMPLETE\nheader\n")
     order_text_job.main(["--lines", lines, "--quarantine", os.path.join(scratch, "bad"), "--month", "2014-07"])

@@ -21,6 +21,7 @@ def test_avro_orders_and_items_round_trip(spark, scratch):
 def test_text_files_are_read_line_by_line(spark, scratch):
     folder = os.path.join(scratch, "orders_text")
     os.makedirs(folder)
+    # Made-up order lines written as a text export.
     with open(os.path.join(folder, "part-1.txt"), "w") as f:
         f.write("order_id,order_date,order_customer_id,order_status\n")
         for order_id, _, customer, status in ORDERS:

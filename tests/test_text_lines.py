@@ -11,6 +11,7 @@ from shoplytics.sources.text_lines import (
     quarantine_product_lines,
 )
 
+# Made-up export lines, valid and malformed.
 ORDER_LINES = [
     ("1,2014-07-01 00:00:00.0,11,COMPLETE", (1, dt.datetime(2014, 7, 1), 11, "COMPLETE")),
     (" 2 ,2014-07-01,+12,pending ", (2, dt.datetime(2014, 7, 1), 12, "pending ")),
@@ -57,6 +58,7 @@ def test_every_line_lands_exactly_once(spark):
     ).count() == len(values)
 
 
+# Made-up catalogue lines, valid and malformed.
 PRODUCT_LINES = [
     ("1|2|Trail shoe||59.98|img/1", (1, 2, "Trail shoe", "", Decimal("59.98"), "img/1")),
     (" 2 |-3| Cap, wool |warm|10|img/2|extra", (2, -3, " Cap, wool ", "warm", Decimal("10.00"), "img/2")),
