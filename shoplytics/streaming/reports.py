@@ -49,14 +49,26 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool)
 
 
 def _replace_table(path: str):
-    """A batch writer that replaces the result table with the batch's complete result."""
+    """A batch writer that replaces the result table with the batch's complete result.
+
+    The result sits in one partition (``snapshot=current``) written with
+    dynamic partition overwrite: the new files are staged while the batch is
+    written and swapped in at commit, so readers see the previous complete
+    result until then. A replayed batch writes the same snapshot again.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        snapshot = batch.coalesce(1).withColumn("snapshot", F.lit("current"))
+        snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(path)
 
     return write
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The current complete result written by a continuously updated report."""
+    return spark.read.parquet(path).where(F.col("snapshot") == "current").drop("snapshot")
+
+
 def order_status_counts_stream(
     spark: SparkSession,
     source: str,

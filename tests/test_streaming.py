@@ -27,7 +27,7 @@ def test_status_counts_survive_restart(spark, scratch):
     for rows in (MORE_ORDERS[:half], MORE_ORDERS[half:]):
         arrive(spark, rows, ORDER_SCHEMA, source, 3)
         reports.order_status_counts_stream(spark, source, ORDER_SCHEMA, result, ck, max_files_per_trigger=1).awaitTermination()
-    got = sorted((tuple(r) for r in spark.read.parquet(result).collect()), key=str)
+    got = sorted((tuple(r) for r in reports.read_result(spark, result).collect()), key=str)
     expected = order_counts.order_status_counts(canonical_orders(raw_orders(spark, MORE_ORDERS))).collect()
     assert got == sorted((tuple(r) for r in expected), key=str)
 
@@ -39,7 +39,7 @@ def test_daily_revenue_stream_equals_batch(spark, scratch):
     for rows in (MORE_ITEMS[:half], MORE_ITEMS[half:]):
         arrive(spark, rows, ITEM_SCHEMA, source, 2)
         reports.daily_revenue_stream(spark, source, ITEM_SCHEMA, orders, result, ck, max_files_per_trigger=1).awaitTermination()
-    got = sorted(spark.read.parquet(result).collect(), key=str)
+    got = sorted(reports.read_result(spark, result).collect(), key=str)
     expected = revenue.daily_revenue(canonical_orders(orders), canonical_items(raw_items(spark, MORE_ITEMS))).collect()
     assert got == sorted(expected, key=str)
 
@@ -91,6 +91,20 @@ def test_bulk_order_streamed_over_batches_counts_once(spark, scratch):
         reports.daily_revenue_stream(
             spark, source, ITEM_SCHEMA, orders, result, ck, max_files_per_trigger=1, salt_buckets=4
         ).awaitTermination()
-    got = sorted(spark.read.parquet(result).collect(), key=str)
+    got = sorted(reports.read_result(spark, result).collect(), key=str)
     expected = revenue.daily_revenue(canonical_orders(orders), canonical_items(raw_items(spark, rows))).collect()
     assert got == sorted(expected, key=str)
+
+
+def test_result_snapshots_replace_each_other(spark, scratch):
+    from shoplytics.streaming.reports import _replace_table
+
+    path = os.path.join(scratch, "result")
+    write = _replace_table(path)
+    first = spark.createDataFrame([("A", 1), ("B", 2)], "order_status string, order_count bigint")
+    second = spark.createDataFrame([("A", 3)], "order_status string, order_count bigint")
+    write(first, 0)
+    assert sorted(reports.read_result(spark, path).collect()) == sorted(first.collect())
+    write(second, 1)
+    write(second, 1)
+    assert reports.read_result(spark, path).collect() == second.collect()
