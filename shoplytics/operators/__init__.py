@@ -23,6 +23,7 @@ from shoplytics.operators.price_stats import (
 )
 from shoplytics.operators.revenue import (
     approx_daily_distinct_orders,
+    category_monthly_revenue,
     customer_revenue,
     daily_revenue,
     daily_revenue_distinct_rows,
@@ -36,6 +37,7 @@ from shoplytics.operators.revenue import (
 __all__ = [
     "approx_category_distinct_products",
     "approx_daily_distinct_orders",
+    "category_monthly_revenue",
     "category_price_stats",
     "category_price_stats_rows",
     "customer_revenue",

@@ -238,6 +238,13 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.product_revenue(orders, items, tables.read_table(spark, data_dir, "products"))
 
 
+def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and distinct orders per month and product category."""
+    orders = tables.canonical_orders(tables.read_table(spark, data_dir, "shop_orders"))
+    items = tables.read_table(spark, data_dir, "order_items")
+    return revenue.category_monthly_revenue(orders, items, tables.read_table(spark, data_dir, "products"))
+
+
 # Prices
 
 

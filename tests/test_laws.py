@@ -122,6 +122,7 @@ def test_revenue_breakdowns_add_up(spark, folder):
     assert cents(tr.product_revenue(spark, folder), "total_amount") == daily
     assert cents(tr.customer_revenue(spark, folder), "total_amount") == daily
     assert cents(tr.monthly_revenue(spark, folder), "total_amount") == daily
+    assert cents(tr.category_monthly_revenue(spark, folder), "total_amount") == daily
 
 
 @pytest.mark.parametrize("name", ["daily_revenue", "parse_order_lines", "category_price_stats", "order_report_lines"])

@@ -56,3 +56,16 @@ def test_hot_order_paths_exact_under_skew(spark, skewed):
     orphans = data_quality.orphan_order_items(orders, items, hot_rows=500)
     _, expected_orphans = duckdb_rows(expected_sql("orphan_order_items"), skewed)
     assert not multiset_diff(orphans.collect(), expected_orphans)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 50, 10**9])
+def test_category_months_exact_on_every_product_path(spark, skewed, hot_rows):
+    from shoplytics.operators.revenue import category_monthly_revenue
+
+    orders = tables.canonical_orders(tables.read_table(spark, skewed, "shop_orders"))
+    items = tables.read_table(spark, skewed, "order_items")
+    products = tables.read_table(spark, skewed, "products")
+    df = category_monthly_revenue(orders, items, products, hot_rows=hot_rows)
+    columns, expected = duckdb_rows(expected_sql("category_monthly_revenue"), skewed)
+    assert df.columns == columns
+    assert not multiset_diff(df.collect(), expected)
