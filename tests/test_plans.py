@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -44,3 +45,10 @@ def test_revenue_reads_only_needed_columns(spark):
     text = plan(tr.daily_revenue(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<order_id:bigint,order_date:bigint,order_status:string>" in text
     assert "ReadSchema: struct<order_item_order_id:bigint,order_item_subtotal:float>" in text
+
+
+@pytest.mark.parametrize("name", ["daily_status_counts", "monthly_status_counts", "yearly_status_counts"])
+def test_period_counts_scan_orders_once(spark, name):
+    text = plan(getattr(tr, name)(spark, data_dir("sf0.01")))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.MULTILINE)) == 1
+    assert "Join" not in text
