@@ -10,6 +10,8 @@ written as one snappy Parquet file, replacing earlier output.
 Run it standalone::
 
     python -m shoplytics.plans.price_job --lines CATALOGUE --output OUT --quarantine BAD [--cap 100]
+    python -m shoplytics.plans.price_job --lines CATALOGUE --quarantine BAD \
+        --category-price-stats A --category-price-stats-sql B --category-price-stats-rows C
 """
 
 from __future__ import annotations
@@ -66,12 +68,16 @@ def run(spark: SparkSession, lines: DataFrame, paths: dict[str, str], quarantine
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Category price statistics from the pipe text catalogue.")
     parser.add_argument("--lines", required=True, help="pipe text catalogue: text files, or Parquet with a value column")
-    parser.add_argument("--output", required=True, help="folder holding one subfolder per report")
+    parser.add_argument("--output", help="folder holding one subfolder per report")
+    for name in REPORT_NAMES:
+        parser.add_argument(f"--{name.replace('_', '-')}", dest=name, help=f"folder for {name} (overrides --output)")
     parser.add_argument("--quarantine", required=True, help="folder that receives malformed lines")
     parser.add_argument("--cap", default=str(DEFAULT_CAP), help="keep prices strictly below this")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("price-statistics").getOrCreate()
-    paths = {name: f"{args.output.rstrip('/')}/{name}" for name in REPORT_NAMES}
+    paths = {name: getattr(args, name) or (args.output and f"{args.output.rstrip('/')}/{name}") for name in REPORT_NAMES}
+    if not all(paths.values()):
+        parser.error("give --output or a folder for every report")
     stats = run(spark, read_lines(spark, args.lines), paths, args.quarantine, args.cap)
     stats.show(100, truncate=False)
 

@@ -29,6 +29,10 @@ def test_price_job_command(spark, scratch):
     stats = spark.read.parquet(os.path.join(out, "category_price_stats")).collect()
     assert [tuple(r) for r in stats] == [(2, 59.98, 2, 34.99, 10.0)]
     assert spark.read.parquet(os.path.join(scratch, "bad")).count() == 1
+    own = [os.path.join(scratch, name) for name in ("a", "b", "c")]
+    price_job.main(["--lines", lines, "--quarantine", os.path.join(scratch, "bad2"), "--category-price-stats", own[0],
+                    "--category-price-stats-sql", own[1], "--category-price-stats-rows", own[2]])
+    assert [spark.read.parquet(p).count() for p in own] == [1, 1, 1]
 
 
 def test_order_text_job_command(spark, scratch, capsys):
