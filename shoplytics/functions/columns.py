@@ -44,7 +44,9 @@ def cents(c: Column | str, source_type: DataType) -> Column:
         return (F.round(c, 2) * 100).cast("bigint")
     scaled = F.abs(c.cast("double")) * 100
     whole = F.floor(scaled + 0.5)
-    return F.when(c < 0, -whole).otherwise(whole).cast("bigint")
+    # A value that is not a finite amount (NaN, infinity) is unknown, like null.
+    finite = ~F.isnan(c) & (scaled < 9e15)
+    return F.when(finite, F.when(c < 0, -whole).otherwise(whole)).cast("bigint")
 
 
 def cents_to_money(c: Column | str, precision: int = 38) -> Column:

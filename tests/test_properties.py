@@ -128,3 +128,8 @@ def test_product_line_rule_matches_its_statement(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     got = [r.reason is None for r in checked_product_lines(df).collect()]
     assert got == [valid_product_line(v) for v in values]
+
+
+def test_cents_treat_non_finite_amounts_as_unknown(spark):
+    df = spark.createDataFrame([(float("nan"),), (float("inf"),), (-float("inf"),), (None,), (1.5,)], "x float")
+    assert [r.c for r in df.select(cents("x", FloatType()).alias("c")).collect()] == [None, None, None, None, 150]
