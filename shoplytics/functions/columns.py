@@ -26,9 +26,10 @@ def money(c: Column | str) -> Column:
     """A 32-bit float amount rounded half up to cents, as an exact decimal.
 
     The float is widened to double first, so the rounding sees its exact
-    binary value; null stays null and negative amounts stay negative.
+    binary value; null stays null and negative amounts stay negative. A value
+    that is not a finite amount (NaN, infinity) becomes null.
     """
-    return col_of(c).cast("double").cast(MONEY)
+    return col_of(c).cast("double").try_cast(MONEY)
 
 
 def cents(c: Column | str, source_type: DataType) -> Column:

@@ -133,3 +133,4 @@ def test_product_line_rule_matches_its_statement(spark, values):
 def test_cents_treat_non_finite_amounts_as_unknown(spark):
     df = spark.createDataFrame([(float("nan"),), (float("inf"),), (-float("inf"),), (None,), (1.5,)], "x float")
     assert [r.c for r in df.select(cents("x", FloatType()).alias("c")).collect()] == [None, None, None, None, 150]
+    assert [r.m for r in df.select(money("x").alias("m")).collect()] == [None, None, None, None, Decimal("1.50")]
