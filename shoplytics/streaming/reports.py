@@ -48,7 +48,7 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool)
     return writer.start()
 
 
-def _replace_table(path: str):
+def result_writer(path: str):
     """A batch writer that replaces the result table with the batch's complete result.
 
     The result sits in one partition (``snapshot=current``) written with
@@ -86,7 +86,7 @@ def order_status_counts_stream(
     """
     orders = _file_stream(spark, source, schema, "parquet", max_files_per_trigger)
     counts = orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("order_count"))
-    return _start(counts, "complete", _replace_table(result), checkpoint, available_now)
+    return _start(counts, "complete", result_writer(result), checkpoint, available_now)
 
 
 def daily_revenue_stream(
@@ -150,7 +150,7 @@ def daily_revenue_stream(
     report = daily.select(
         "order_date", "order_status", cents_to_double("total_cents").alias("total_amount"), "total_orders"
     )
-    return _start(report, "complete", _replace_table(result), checkpoint, available_now)
+    return _start(report, "complete", result_writer(result), checkpoint, available_now)
 
 
 def order_lines_ingest_stream(

@@ -97,10 +97,10 @@ def test_bulk_order_streamed_over_batches_counts_once(spark, scratch):
 
 
 def test_result_snapshots_replace_each_other(spark, scratch):
-    from shoplytics.streaming.reports import _replace_table
+    from shoplytics.streaming.reports import result_writer
 
     path = os.path.join(scratch, "result")
-    write = _replace_table(path)
+    write = result_writer(path)
     first = spark.createDataFrame([("A", 1), ("B", 2)], "order_status string, order_count bigint")
     second = spark.createDataFrame([("A", 3)], "order_status string, order_count bigint")
     write(first, 0)
