@@ -20,6 +20,12 @@ from pyspark.sql import SparkSession
 from shoplytics.plans import table_reports
 from shoplytics.sinks.exports import write_csv_report, write_parquet_report
 
+# Report columns that hold money in cents, printed in CSV with exactly two decimals.
+MONEY_COLUMNS = (
+    "total_amount", "order_total", "month_amount", "year_amount",
+    "max_price", "min_price", "maximum_price", "minimum_price", "average_price",
+)
+
 
 def report_names() -> list[str]:
     return sorted(
@@ -57,7 +63,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.output is None:
         report.show(args.show, truncate=False)
     elif args.format == "csv":
-        write_csv_report(report, args.output)
+        money = tuple(c for c in report.columns if c in MONEY_COLUMNS)
+        if args.report in ("category_price_stats", "export_price_stats_parquet_snappy", "product_price_stats_export"):
+            money += ("avg_price",)
+        write_csv_report(report, args.output, money)
     else:
         write_parquet_report(report, args.output, codec="snappy" if args.format == "parquet" else args.format)
 

@@ -60,6 +60,12 @@ def test_report_command(spark, scratch, capsys):
     main(["daily_revenue", folder, "--output", out, "--format", "csv"])
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert "2014-07-01,COMPLETE,126.25,3" in lines
+    prices_csv = os.path.join(scratch, "prices.csv")
+    main(["category_price_stats", folder, "--output", prices_csv, "--format", "csv"])
+    assert sorted(r.value for r in spark.read.text(prices_csv).collect())[0] == "2,59.98,2,26.66,10.00"
+    rows_csv = os.path.join(scratch, "rows.csv")
+    main(["category_price_stats_rows", folder, "--output", rows_csv, "--format", "csv"])
+    assert "3,1.01,2,1.005,1.00" in [r.value for r in spark.read.text(rows_csv).collect()]
     capped = os.path.join(scratch, "prices")
     main(["category_price_stats", folder, "--set", "cap=11", "--output", capped])
     assert [tuple(r)[:3] for r in spark.read.parquet(capped).collect()] == [(2, 10.0, 1), (3, 1.01, 2), (5, -5.0, 1)]
