@@ -135,3 +135,9 @@ def test_results_do_not_depend_on_ansi_mode(spark, folder, name):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", ansi)
     assert sorted(map(tuple, before), key=str) == sorted(map(tuple, after), key=str)
+
+
+def test_top_rows_are_the_head_of_the_report_in_order(spark, folder):
+    full = tr.daily_revenue(spark, folder).collect()
+    for n in (1, 20, 57):
+        assert tr.daily_revenue_top(spark, folder, n).collect() == full[:n]
