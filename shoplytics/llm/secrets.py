@@ -1,0 +1,155 @@
+"""Finding credentials in text by patterns and by token efficiency.
+
+Three patterns find secrets of known forms: values assigned to names such as
+``password`` or ``token``, cloud access keys, and long hexadecimal strings. The
+token-efficiency test finds the rest: a tokenizer's vocabulary covers words in
+few tokens, while a random string breaks into tokens of one or two characters.
+Long unbroken strings with few characters per token are reported, except
+digests and identifiers that are random but not secret: hexadecimal digests of
+common lengths, UUIDs, numbers and data after a ``data:`` or checksum prefix.
+
+A null text counts as empty and has no spans. Repeated rows are scanned each on
+its own. Spans count code points; their end is exclusive.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+from bisect import bisect_left
+from functools import lru_cache
+from itertools import accumulate
+
+import pyarrow as pa
+import tiktoken
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoplytics.llm.byte_bpe import SPLIT_PATTERN, load_ranks
+from shoplytics.llm.tables import map_batches, read_table
+
+ASSIGNED = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
+)
+ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
+HEX = re.compile(r"[0-9a-f]{32,}")
+ASSIGNED_CHARS = 8
+
+# Kinds in the order in which spans with one start are listed.
+KINDS = ("assign", "access", "hex", "random")
+
+RANDOM_CHARS = 20
+CHARS_PER_TOKEN = 2.0
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % RANDOM_CHARS)
+DIGEST_LENGTHS = (32, 40, 48, 56, 64, 96, 128)
+KNOWN = re.compile(
+    r"[0-9]+"
+    r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+    r"|" + "|".join(r"[0-9a-fA-F]{%d}" % length for length in DIGEST_LENGTHS)
+)
+CHECKSUM_PREFIX = re.compile(r"(?:sha(?:1|256|384|512)-|base64,)\Z")
+
+
+@lru_cache(maxsize=2)
+def tokenizer(path: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(path), special_tokens={})
+
+
+def is_random(value: str, encoding: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> bool:
+    """Whether a string mixes letters and digits and takes many tokens for its length."""
+    if value.isalpha() or not any(map(str.isdigit, value)) or KNOWN.fullmatch(value):
+        return False
+    return len(value) < chars_per_token * len(encoding.encode_ordinary(value))
+
+
+def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
+    """(start, kind's place in KINDS, end) of every secret, in that order."""
+    spans = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= ASSIGNED_CHARS]
+    spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
+    spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    spans.sort()
+    starts = [start for start, _, _ in spans]
+    reach = list(accumulate((end for _, _, end in spans), max))
+    for match in CANDIDATE.finditer(text):
+        start, end = match.span()
+        before = bisect_left(starts, end)
+        if before and reach[before - 1] > start:
+            continue
+        if CHECKSUM_PREFIX.search(text, max(0, start - 8), start) or CHECKSUM_PREFIX.match(match[0]):
+            continue
+        if is_random(match[0], encoding):
+            spans.append((start, 3, end))
+    return sorted(spans)
+
+
+def default_rank_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def secret_spans(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """(doc_id, spans): each document's secrets as an array of (kind, start, end)."""
+    path = rank_file or default_rank_file()
+
+    def batch(rows: pa.RecordBatch) -> dict:
+        encoding = tokenizer(path)
+        spans = [
+            [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_spans(text or "", encoding)]
+            for text in rows.column("text").to_pylist()
+        ]
+        return {"doc_id": rows.column("doc_id"), "spans": spans}
+
+    return map_batches(
+        docs.select(F.col("doc_id").cast("long"), "text"),
+        batch,
+        "doc_id long, spans array<struct<kind: string, start: long, end: long>>",
+    )
+
+
+def redact(docs: DataFrame, rank_file: str | None = None, mask: str = "[SECRET]") -> DataFrame:
+    """``docs`` with the secrets in ``text`` replaced by ``mask``; other columns are as they were.
+
+    Hexadecimal strings as long as a common digest stay, unless something assigns them to a secret's name.
+    """
+    path = rank_file or default_rank_file()
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+
+    def masked(text: str | None, encoding: tiktoken.Encoding) -> str | None:
+        if text is None:
+            return None
+        parts, done = [], 0
+        for start, kind, end in find_spans(text, encoding):
+            digest = KINDS[kind] == "hex" and end - start in DIGEST_LENGTHS
+            if end > done and not digest:
+                if start >= done:
+                    parts += [text[done:start], mask]
+                done = end
+        return "".join([*parts, text[done:]])
+
+    def batch(rows: pa.RecordBatch) -> dict:
+        encoding = tokenizer(path)
+        texts = [masked(text, encoding) for text in rows.column("text").to_pylist()]
+        return dict(zip(rows.schema.names, rows.columns)) | {"text": texts}
+
+    return map_batches(docs, batch, schema)
+
+
+def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: secrets by kind, all spans as text, and a digest of the pattern spans."""
+    found = secret_spans(read_table(spark, folder, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    by_pattern = F.filter("spans", lambda s: s.kind != "random")
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        count("random"),
+        F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -1,0 +1,47 @@
+"""Token ids of texts, encoding each distinct word-like chunk once.
+
+A text is cut only where every byte-level tokenizer with the usual split
+pattern cuts too: before a space that a non-space follows, and around runs of
+white space. Chunks are therefore encoded independently, and natural text
+repeats most of them.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+from shoplytics.llm.tables import slices
+
+# Unicode White_Space, which differs from Python's \s in U+001C to U+001F.
+WHITE_SPACE = "\t-\r \x85\xa0  -     　"
+CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]")
+
+CACHED_CHUNKS = 300_000
+CACHED_CHARS = 8_000_000
+
+
+class TokenCache:
+    """Encodes texts to little-endian 32-bit ids.
+
+    ``encode_chunks`` encodes a list of distinct chunks. When the cache is
+    full it keeps only what the texts at hand use, so its memory stays bounded.
+    """
+
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]]):
+        self.encode_chunks = encode_chunks
+        self.ids: dict[str, bytes] = {}
+        self.chars = 0
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        used: set[str] = set()
+        for part in slices(texts):
+            used.update(*map(CHUNK.findall, part))
+        if len(self.ids) > CACHED_CHUNKS or self.chars > CACHED_CHARS:
+            self.ids = {chunk: self.ids[chunk] for chunk in used.intersection(self.ids)}
+            self.chars = sum(map(len, self.ids))
+        missing = list(used.difference(self.ids))
+        self.ids.update(zip(missing, self.encode_chunks(missing)))
+        self.chars += sum(map(len, missing))
+        ids = self.ids.__getitem__
+        return [b"".join(map(ids, CHUNK.findall(text))) for text in texts]
