@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.tables import map_batches, read_table, slices
+from shoplytics.llm.tables import ddl, map_batches, read_table
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -260,24 +261,23 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-def encode(docs: DataFrame, rank_file: str | None = None, key: str = "doc_id") -> DataFrame:
-    """(``key``, token_ids array<int>): the ids of each document's whole ``text``."""
+def encode(docs: DataFrame, rank_file: str | None = None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``token_ids`` array<int>, the ids of each document's whole ``text``."""
     path = rank_file or default_rank_file()
-    key_type = docs.schema[key].dataType.simpleString()
 
     def batch(rows: pa.RecordBatch) -> dict:
-        encoded = [ids for part in slices(rows.column("text").to_pylist()) for ids in encoder(path).encode(part)]
+        encoded = encoder(path).encode([text or "" for text in rows.column("text").to_pylist()])
         ends = np.cumsum([0, *map(len, encoded)])
         values = pa.array(np.concatenate(encoded).view(np.int32))
-        return {key: rows.column(key), "token_ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)}
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        return {name: rows.column(name) for name in keep} | {"token_ids": ids}
 
-    return map_batches(docs.select(key, "text"), batch, f"`{key}` {key_type}, token_ids array<int>")
+    return map_batches(docs.select(*{*keep, "text"}), batch, f"{ddl(docs.select(*keep))}, token_ids array<int>")
 
 
 def decode(tokens: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Adds ``decoded``, the bytes that ``token_ids`` stand for."""
     path = rank_file or default_rank_file()
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
 
     def batch(rows: pa.RecordBatch) -> dict:
         ids = rows.column("token_ids")
@@ -292,7 +292,7 @@ def decode(tokens: DataFrame, rank_file: str | None = None) -> DataFrame:
         decoded = pc.if_else(ids.is_valid(), joined, pa.scalar(None, pa.binary()))
         return dict(zip(rows.schema.names, rows.columns)) | {"decoded": decoded}
 
-    return map_batches(tokens, batch, f"{schema}, decoded binary")
+    return map_batches(tokens, batch, f"{ddl(tokens)}, decoded binary")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplytics.llm.tables import map_batches, read_table
+from shoplytics.llm.tables import ddl, map_batches, read_table
 
 PROFILE_DOCS = 2_000
 PROFILE_GRAMS = 400
 UNDETERMINED = "und"
+# Text in a known language scores 0.35 or more, strings of random letters about 0.1.
+LEAST_SCORE = 0.2
 
 # N-grams are told apart by a hash of this many bits.
 GRAM_BITS = 18
@@ -90,7 +92,6 @@ def learn_profiles(labelled: DataFrame, docs_per_language: int = PROFILE_DOCS) -
 def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, 1 minus the mean distance as a share of its maximum."""
     languages = sorted(profiles)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
     def batch(rows: pa.RecordBatch) -> dict:
         places = np.full((len(languages), 1 << GRAM_BITS), -PROFILE_GRAMS, np.int32)
@@ -110,7 +111,14 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
             scores.append(1 - float(distance[best]) / PROFILE_GRAMS)
         return dict(zip(rows.schema.names, rows.columns)) | {"lang_pred": predicted, "score": scores}
 
-    return map_batches(docs, batch, f"{schema}, lang_pred string, score double")
+    return map_batches(docs, batch, f"{ddl(docs)}, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """``docs`` without those in no language that their own labels teach: no letters, or unlike every profile."""
+    found = identify(docs, learn_profiles(docs))
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)
+    return found.where(known).select(docs.columns)
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm.byte_bpe import SPLIT_PATTERN, load_ranks
-from shoplytics.llm.tables import map_batches, read_table
+from shoplytics.llm.tables import ddl, map_batches, read_table
 
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -111,7 +111,6 @@ def redact(docs: DataFrame, rank_file: str | None = None, mask: str = "[SECRET]"
     Hexadecimal strings as long as a common digest stay, unless something assigns them to a secret's name.
     """
     path = rank_file or default_rank_file()
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
     def masked(text: str | None, encoding: tiktoken.Encoding) -> str | None:
         if text is None:
@@ -130,7 +129,7 @@ def redact(docs: DataFrame, rank_file: str | None = None, mask: str = "[SECRET]"
         texts = [masked(text, encoding) for text in rows.column("text").to_pylist()]
         return dict(zip(rows.schema.names, rows.columns)) | {"text": texts}
 
-    return map_batches(docs, batch, schema)
+    return map_batches(docs, batch, ddl(docs))
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoplytics.session import checkpoint_root
 
-SLICE_CHARS = 4_000_000
+BATCH_BYTES = 2_500_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,28 +28,70 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def ddl(df: DataFrame) -> str:
+    """The columns of ``df`` as a schema text."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about ``BATCH_BYTES`` of text, so that long texts don't fill the memory together."""
+    if "text" in batch.schema.names:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+    else:
+        cuts = [0, batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply ``function`` to each Arrow batch; it returns columns by name for ``schema``."""
+    """Apply ``function`` to Arrow batches of bounded size; it returns columns by name for ``schema``."""
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                columns = function(batch)
+            for part in bounded(batch):
+                columns = function(part)
                 yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in target], schema=target)
 
     return df.mapInArrow(run, schema)
 
 
-def slices(texts: list[str | None], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
-    """Consecutive runs of whole texts of about ``chars`` characters; null becomes empty."""
-    part: list[str] = []
-    size = 0
-    for text in texts:
-        part.append(text or "")
-        size += len(part[-1])
-        if size >= chars:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], list[tuple]], schema: str) -> DataFrame:
+    """Apply ``function`` to the rows of each group; it returns tuples for ``schema``.
+
+    Groups are read one after another from sorted partitions, which costs far
+    less than a call of Spark's grouped functions for each of many small groups.
+    A group must fit into memory.
+    """
+    target = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        last = None
+        for batch in chain((b for b in batches if b.num_rows), [None]):
+            if batch is not None:
+                columns = [batch.column(key).to_numpy(zero_copy_only=False) for key in keys]
+                changed = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+                first = tuple(column[0] for column in columns)
+                starts = [*([0] if first != last else []), *(np.flatnonzero(changed) + 1).tolist()]
+                last = tuple(column[-1] for column in columns)
+            else:
+                starts = [0]
+            rows: list[tuple] = []
+            for start, end in zip([None, *starts], [*starts, None]):
+                if start is not None and end is not None:
+                    rows += function(pa.Table.from_batches([batch.slice(start, end - start)]))
+                elif end is not None:
+                    held += [batch.slice(0, end)] if end else []
+                    if held:
+                        rows += function(pa.Table.from_batches(held))
+                    held = []
+                elif batch is not None:
+                    held.append(batch.slice(start or 0))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), target)], schema=target)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
