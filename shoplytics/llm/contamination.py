@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm.tables import map_batches, read_table
+from shoplytics.llm.words import plain_words
 
 WINDOW = 15
 EQUAL_SHARE = 0.8
@@ -35,17 +36,10 @@ MIN_WORDS = 8
 MASKS = ("110111", "11010011", "11100101")
 BLOCK_CHARS = 4_000_000
 
-TO_WORDS = bytes(
-    b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256)
-)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
 
 
-def words_of(text: str) -> list[bytes]:
-    return text.encode().translate(TO_WORDS).split()
-
-
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """Hash of the selected words at each position; words are numbers, 0 for those no item has."""
     places = [place for place, selected in enumerate(mask) if selected == "1"]
@@ -67,7 +61,7 @@ class SeedIndex:
     """Benchmark items as one array of numbered words, with their seeds sorted by hash for each mask."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        split = [(item, words_of(text)) for item, text in items]
+        split = [(item, plain_words(text)) for item, text in items]
         split = [(item, words) for item, words in split if len(words) >= MIN_WORDS]
         self.items = [item for item, _ in split]
         self.vocabulary = {word: n for n, word in enumerate(sorted({w for _, words in split for w in words}), 1)}
@@ -83,9 +77,9 @@ class SeedIndex:
             likely[joined >> np.uint64(64 - FILTER_BITS)] = True
             self.seeds.append((joined[order], item[order], place[order], likely))
 
-    def leaks(self, texts: list[str]) -> list[tuple[int, int, int]]:
+    def leaks(self, texts: list[str | None]) -> list[tuple[int, int, int]]:
         """(text's place, item's place, most equal words in a window) of every leak."""
-        split = [words_of(text) for text in texts]
+        split = [plain_words(text) for text in texts]
         ends = np.cumsum([len(words) for words in split])
         number = self.vocabulary.get
         words = np.fromiter((n for part in split for n in map(number, part, repeat(0))), np.uint64, int(ends[-1]))
@@ -129,7 +123,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         index = context.broadcast(SeedIndex([(row.item_id, row.text) for row in rows]))
 
         def batch(rows: pa.RecordBatch) -> dict:
-            found = index.value.leaks([text or "" for text in rows.column("text").to_pylist()])
+            found = index.value.leaks(rows.column("text").to_pylist())
             ids = rows.column("doc_id").take(pa.array([text for text, _, _ in found], pa.int64()))
             return {
                 "doc_id": ids,
