@@ -169,7 +169,9 @@ def learn(docs: DataFrame) -> ClassModel:
     own = exchange_classes(pairs)
     member = np.eye(CLASSES + 2)[own]
     between = member.T @ pairs @ member
-    steps = (between + SMOOTHING) / (between.sum(axis=1, keepdims=True) + SMOOTHING * len(between))
+    # A class without words, as a small vocabulary leaves some, gets no share of the smoothing.
+    smoothing = SMOOTHING * member.any(axis=0)
+    steps = (between + smoothing) / (between.sum(axis=1, keepdims=True) + smoothing.sum())
 
     n = np.array([count for _, count in ranked] + [0.0])
     classes = np.append(own[: len(clustered)], np.full(len(n) - len(clustered), CLASSES))
@@ -188,7 +190,7 @@ def learn(docs: DataFrame) -> ClassModel:
         np.append(np.log10(n[:-1] + SMOOTHING), 0),
         np.append(np.where(classes < CLASSES, in_class, np.log10(n + SMOOTHING) - rare_total)[:-1], 0),
         classes,
-        np.log10(steps),
+        np.log10(np.maximum(steps, np.finfo(float).tiny)),
     )
 
 
