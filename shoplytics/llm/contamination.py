@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.tables import map_batches, read_table
+from shoplytics.llm.tables import broadcast_if_small, map_batches, read_table
 from shoplytics.llm.words import plain_words
 
 WINDOW = 15
@@ -138,7 +138,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that leak a benchmark item."""
-    leaking = find_leaks(docs, benchmark).select("doc_id").distinct()
+    leaking = broadcast_if_small(find_leaks(docs, benchmark).select("doc_id").distinct())
     return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
 
 

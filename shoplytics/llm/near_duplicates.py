@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm.components import connected_components
-from shoplytics.llm.tables import map_batches, map_groups, read_table, stored
+from shoplytics.llm.tables import broadcast_if_small, map_batches, map_groups, read_table, stored
 
 WORDS = 5
 SIMILARITY = 75  # percent
@@ -195,7 +195,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         found = [shingles(text).tobytes() for text in rows.column("text").to_pylist()]
         return {name: rows.column(name) for name in ("doc_id", "cluster", "members")} | {"shingles": found}
 
-    members = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("members")), "cluster")
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
+    members = broadcast_if_small(clusters.join(sizes, "cluster"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
     shingled = map_batches(texts, sets, "doc_id long, cluster long, members long, shingles binary")
     links = map_groups(
@@ -218,10 +219,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def deduplicate(docs: DataFrame) -> DataFrame:
     """One row of each group of near duplicates: that of the smallest ``doc_id``. Rows without an id all stay."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    single = docs.withColumn("__row", row).dropDuplicates(["doc_id", "__row"]).drop("__row")
-    return single.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = broadcast_if_small(near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct())
+    repeated = broadcast_if_small(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    single = kept.join(repeated, "doc_id", "left_anti")
+    one_each = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(one_each).select(docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoplytics.session import checkpoint_root
 
 BATCH_BYTES = 2_500_000
+BROADCAST_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +30,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, a few numbers a row, marked for a broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    It is stored to count it. Joins with a larger one shuffle both sides.
+    """
+    df = stored(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def ddl(df: DataFrame) -> str:
     """The columns of ``df`` as a schema text."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
