@@ -45,8 +45,8 @@ def cents(c: Column | str, source_type: DataType) -> Column:
         return (F.round(c, 2) * 100).cast("bigint")
     scaled = F.abs(c.cast("double")) * 100
     whole = F.floor(scaled + 0.5)
-    # A value that is not a finite amount (NaN, infinity) is unknown, like null.
-    finite = ~F.isnan(c) & (scaled < 9e15)
+    # A value that ``money`` cannot hold either (NaN, infinity, 17 digits or more) is unknown, like null.
+    finite = ~F.isnan(c) & (scaled < 1e18)
     return F.when(finite, F.when(c < 0, -whole).otherwise(whole)).cast("bigint")
 
 

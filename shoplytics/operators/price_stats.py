@@ -25,7 +25,8 @@ DEFAULT_CAP = 100
 
 
 def cap_literal(cap: float | int | str | Decimal):
-    return F.lit(Decimal(str(cap))).cast("decimal(20,2)")
+    """The cap with all its digits, so that prices are compared with it unrounded."""
+    return F.lit(Decimal(str(cap)))
 
 
 def kept_products(products: DataFrame, cap=DEFAULT_CAP) -> DataFrame:

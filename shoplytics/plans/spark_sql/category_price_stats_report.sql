@@ -5,7 +5,7 @@ WITH kept AS (
   SELECT product_category_id, product_id, product_price,
          CAST(product_price * 100 AS DECIMAL(18, 0)) AS price_cents
   FROM {products}
-  WHERE product_price IS NOT NULL AND product_price < CAST(:cap AS DECIMAL(20, 2))
+  WHERE product_price IS NOT NULL AND product_price < :cap
 ),
 stats AS (
   SELECT product_category_id,

@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions import MONEY
 
-_INTEGER = r"^ *[+-]?[0-9]+ *$"
-_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_INTEGER = r"^ *[+-]?[0-9]+ *\z"
+_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
