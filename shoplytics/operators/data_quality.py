@@ -4,9 +4,9 @@
 * ``orphan_order_items``: items whose order does not exist; the join drops them.
 * ``repeated_key_report``: keys held by more than one row of a typed export.
 
-Key sets are reduced to distinct values map-side before any shuffle, and
-rows of hot keys are matched against a broadcast of the few hot keys, so a
-bulk order never lands in a single task.
+Repeated rows are collapsed map-side wherever only distinct ones count. Where
+all item rows must be kept, they join straight from their shuffle, so adaptive
+execution can split a bulk order between tasks.
 """
 
 from __future__ import annotations
@@ -15,22 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions import cents, cents_to_money
-from shoplytics.operators.joins import HOT_ORDER_ROWS, existing_keys_split
 
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per distinct order with no item. Columns: order_id, order_date, order_status."""
     named = items.select(F.col("order_item_order_id").alias("order_id")).distinct()
-    missing = orders.join(named, "order_id", "left_anti")
-    return missing.select("order_id", "order_date", "order_status").distinct()
+    # Distinct before the join: an order exported very often reaches it as one row.
+    return orders.select("order_id", "order_date", "order_status").distinct().join(named, "order_id", "left_anti")
 
 
-def orphan_order_items(orders: DataFrame, items: DataFrame, hot_rows: int = HOT_ORDER_ROWS) -> DataFrame:
+def orphan_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Item rows whose order id names no order; repeated rows stay repeated.
 
     Columns: order_item_id, order_item_order_id, order_item_subtotal.
     """
-    _, absent = existing_keys_split(items, "order_item_order_id", orders, "order_id", hot_rows)
+    named = F.col("order_item_order_id") == F.col("order_id")
+    absent = items.join(orders.select("order_id"), named, "left_anti")
     return absent.select("order_item_id", "order_item_order_id", "order_item_subtotal")
 
 

@@ -1,20 +1,15 @@
 """Joining orders to their items without letting one hot order sink a task.
 
 One order (a bulk order) may own a large share of all item rows, and one
-order may be exported many times over. Two building blocks keep every task
-bounded:
+order may be exported many times over.
 
 * ``order_revenue`` aggregates items per order *before* the join. The partial
   (map-side) aggregation reduces a hot order to one row per input split, so
   neither the shuffle nor the join sees the hot key's rows. Repeated order
   rows are likewise collapsed to one keyed row with a ``copies`` count.
-* ``orders_with_items`` must return every pair, so it splits the work:
-  orders owning at least ``hot_rows`` items are joined map-side against a
-  broadcast of just their order rows, orders repeated more than
-  ``copy_chunk`` times likewise, with their copies expanded in chunks spread
-  over tasks, and all other items join by a shuffle. Each broadcast is
-  bounded by its threshold (item rows / ``hot_rows``, order rows /
-  ``copy_chunk``), not by the data.
+* ``orders_with_items`` must return every pair. It is one shuffle join whose
+  inputs come straight from their shuffles, the form in which adaptive
+  execution splits the partition of a hot order between tasks.
 """
 
 from __future__ import annotations
@@ -24,15 +19,6 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions import cents
 
-# An order owning this many item rows is joined without a shuffle: its rows
-# alone would fill a task.
-HOT_ORDER_ROWS = 250_000
-
-# An order row repeated more often than this has its pairs expanded in
-# chunks of this many copies, spread over tasks.
-COPY_CHUNK = 10_000
-
-
 def item_amounts_per_order(items: DataFrame) -> DataFrame:
     """One row per order id named by items: ``items_cents``, the exact sum of
     the item amounts in whole cents (null when every amount is null).
@@ -67,70 +53,16 @@ def order_revenue(
     )
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Keys of ``df`` held by at least ``min_rows`` rows, as one column ``key``.
-
-    Counting is partially aggregated before the shuffle, and the result has
-    at most ``rows / min_rows`` entries, so it is safe to broadcast.
-    """
-    return df.groupBy(key).count().where(F.col("count") >= min_rows).select(key)
-
-
-def _repeat_pairs(pairs: DataFrame) -> DataFrame:
-    """Each pair once per copy of its order row (copies are few here)."""
-    return pairs.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-
-
-def _repeat_pairs_spread(pairs: DataFrame, copy_chunk: int) -> DataFrame:
-    """Each pair once per copy of its order row, for orders with very many
-    copies: the copies are cut into chunks of at most ``copy_chunk``, the
-    chunks are hash-spread over tasks, and only then expanded, so no task
-    builds or emits one order's copies alone."""
-    last_chunk = F.floor((F.col("copies") - 1) / copy_chunk)
-    chunks = pairs.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
-    chunks = chunks.withColumn("_n", F.least(F.lit(copy_chunk).cast("bigint"), F.col("copies") - F.col("_chunk") * copy_chunk))
-    spread = chunks.repartition("order_item_id", "_chunk")
-    repeated = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))))
-    return repeated.drop("_chunk", "_n")
-
-
-def orders_with_items(
-    orders: DataFrame, items: DataFrame, hot_rows: int = HOT_ORDER_ROWS, copy_chunk: int = COPY_CHUNK
-) -> DataFrame:
+def orders_with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every (order row, item row) pair with ``order_id = order_item_order_id``.
 
     Repeated rows are kept, so a repeated order or item row yields its pairs
-    again. Order rows are first collapsed to one row with a copy count, and
-    three paths keep every task bounded:
-
-    * orders with more than ``copy_chunk`` copies (at most order rows /
-      ``copy_chunk`` of them) are matched map-side against a broadcast of
-      just those orders, and their pairs are expanded in spread chunks;
-    * orders owning at least ``hot_rows`` items are matched map-side against
-      a broadcast of their order rows (at most item rows / ``hot_rows``);
-    * all other items join their orders by a shuffle join.
-
-    Columns: order_id, order_date, order_customer_id, order_status,
+    again. Columns: order_id, order_date, order_customer_id, order_status,
     order_item_id, order_item_product_id, order_item_quantity,
     order_item_subtotal, order_item_product_price.
     """
-    key = "order_item_order_id"
-    order_rows = (
-        orders.groupBy("order_id", "order_date", "order_customer_id", "order_status")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumnRenamed("order_id", key)
-    )
-    many_copies = F.broadcast(order_rows.where(F.col("copies") > copy_chunk))
-    few_copies = order_rows.where(F.col("copies") <= copy_chunk)
-    hot = F.broadcast(hot_keys(items, key, hot_rows))
-    hot_orders = F.broadcast(few_copies.join(hot, key, "left_semi"))
-    hot_pairs = items.join(hot, key, "left_semi").join(hot_orders, key)
-    cold_pairs = items.join(hot, key, "left_anti").join(few_copies, key)
-    repeated = _repeat_pairs(hot_pairs.unionByName(cold_pairs)).unionByName(
-        _repeat_pairs_spread(items.join(many_copies, key), copy_chunk)
-    )
-    return repeated.select(
-        F.col(key).alias("order_id"),
+    return orders.join(items, F.col("order_id") == F.col("order_item_order_id")).select(
+        "order_id",
         "order_date",
         "order_customer_id",
         "order_status",
@@ -140,24 +72,3 @@ def orders_with_items(
         "order_item_subtotal",
         "order_item_product_price",
     )
-
-
-def existing_keys_split(df: DataFrame, key: str, keys: DataFrame, keys_col: str, hot_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``df`` whose ``key`` appears / does not appear in ``keys[keys_col]``.
-
-    ``keys`` is reduced to distinct values before the shuffle; rows of hot
-    keys of ``df`` are matched against a broadcast of the few distinct keys
-    that are hot, the rest by a shuffle join, so no task receives a hot key.
-    """
-    distinct_keys = keys.select(F.col(keys_col).alias(key)).distinct()
-    hot = F.broadcast(hot_keys(df, key, hot_rows))
-    hot_present = F.broadcast(distinct_keys.join(hot, key, "left_semi"))
-    hot_rows_df = df.join(hot, key, "left_semi")
-    cold_rows_df = df.join(hot, key, "left_anti")
-    present = hot_rows_df.join(hot_present, key, "left_semi").unionByName(
-        cold_rows_df.join(distinct_keys, key, "left_semi")
-    )
-    absent = hot_rows_df.join(hot_present, key, "left_anti").unionByName(
-        cold_rows_df.join(distinct_keys, key, "left_anti")
-    )
-    return present, absent

@@ -36,9 +36,12 @@ def period_counts(orders: DataFrame, period: Column) -> DataFrame:
 
     Columns: period, period_orders, order_status, order_count.
     """
-    counts = orders.groupBy(period.alias("period"), "order_status").agg(
-        F.count(F.lit(1)).alias("order_count")
-    )
+    return period_sums(orders.withColumn("n", F.lit(1)), period)
+
+
+def period_sums(counted: DataFrame, period: Column) -> DataFrame:
+    """As ``period_counts``, over rows that stand for ``n`` orders each."""
+    counts = counted.groupBy(period.alias("period"), "order_status").agg(F.sum("n").alias("order_count"))
     with_total = counts.withColumn(
         "period_orders", F.sum("order_count").over(Window.partitionBy("period"))
     )
@@ -101,10 +104,12 @@ def report_lines(orders: DataFrame, month: str = "2014-07", month_orders: DataFr
     ``month_orders`` may supply the orders already narrowed to ``month`` (for
     example by a filter the scan can use); by default ``orders`` is filtered.
     """
-    status = status_counts(orders)
+    # One count per month and status also adds up to the years and to all time.
+    by_month = orders.groupBy(month_key("order_date").alias("month"), "order_status").agg(F.count(F.lit(1)).alias("n"))
+    status = by_month.groupBy("order_status").agg(F.sum("n").alias("order_count"))
     daily = order_time_counts(orders if month_orders is None else month_orders, month)
-    monthly = period_counts(orders, month_key("order_date"))
-    yearly = period_counts(orders, year_key("order_date"))
+    monthly = period_sums(by_month, F.col("month"))
+    yearly = period_sums(by_month, F.substring("month", 1, 4))
     sep = F.lit(" - ")
     none_ts = F.lit(None).cast("timestamp_ntz")
     none_text = F.lit(None).cast("string")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions import cents, cents_to_double, cents_to_money, local_date, month_key, year_key
-from shoplytics.operators.joins import HOT_ORDER_ROWS, hot_keys, order_revenue
+from shoplytics.operators.joins import order_revenue
 from shoplytics.sources.tables import canonical_orders
 
 
@@ -236,18 +236,14 @@ def product_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     ).orderBy(F.col("total_amount").desc_nulls_last(), F.col("product_id").asc_nulls_first())
 
 
-def category_monthly_revenue(
-    orders: DataFrame, items: DataFrame, products: DataFrame, hot_rows: int = HOT_ORDER_ROWS
-) -> DataFrame:
+def category_monthly_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, units and distinct orders per month and product category over
     the order-item pairs, to follow category trends.
 
     Items are summed per (order, product), then given their order's month
     and copy count (one row per order, so a bulk order adds only its
-    distinct products), then mapped to categories: products with at least
-    ``hot_rows`` such rows are looked up in a broadcast of just their
-    catalogue rows (at most rows / ``hot_rows`` products), the rest by a
-    shuffle join. Products missing from the catalogue form a null category;
+    distinct products), and then joined to the catalogue, where adaptive
+    execution can split a best-selling product between tasks. Products missing from the catalogue form a null category;
     a null order date a null month. Columns: order_month, product_category_id,
     units, total_amount double, total_orders; ordered by month descending,
     then total_amount descending, then category.
@@ -270,13 +266,7 @@ def category_monthly_revenue(
         (F.col("units") * F.col("copies")).alias("units"),
     )
     catalogue = products.select("product_id", "product_category_id").distinct()
-    hot = F.broadcast(hot_keys(lines, "product_id", hot_rows))
-    hot_catalogue = F.broadcast(catalogue.join(hot, "product_id", "left_semi"))
-    categorised = (
-        lines.join(hot, "product_id", "left_semi")
-        .join(hot_catalogue, "product_id", "left")
-        .unionByName(lines.join(hot, "product_id", "left_anti").join(catalogue, "product_id", "left"))
-    )
+    categorised = lines.join(catalogue, "product_id", "left")
     per_order = categorised.groupBy("order_id", "order_month", "product_category_id").agg(
         F.sum("cents").alias("cents"), F.sum("units").alias("units")
     )

@@ -58,7 +58,8 @@ def result_writer(path: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snapshot = batch.coalesce(1).withColumn("snapshot", F.lit("current"))
+        # A shuffle, so that the aggregation's state stays spread over its own tasks.
+        snapshot = batch.repartition(1).withColumn("snapshot", F.lit("current"))
         snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(path)
 
     return write

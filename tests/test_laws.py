@@ -85,14 +85,13 @@ def test_results_do_not_depend_on_partitioning(spark, folder):
     assert before == after
 
 
-@pytest.mark.parametrize("hot_rows", [1, 50, 10_000_000])
-def test_hot_order_join_paths_agree_with_brute_force(spark, folder, hot_rows):
+def test_order_item_joins_agree_with_brute_force(spark, folder):
     orders = tables.canonical_orders(tables.read_table(spark, folder, "shop_orders"))
     items = tables.canonical_items(tables.read_table(spark, folder, "order_items"))
-    pairs = joins.orders_with_items(orders, items, hot_rows=hot_rows)
+    pairs = joins.orders_with_items(orders, items)
     _, expected = duckdb_rows(expected_sql("orders_with_items"), folder)
     assert not multiset_diff(pairs.collect(), expected)
-    orphans = data_quality.orphan_order_items(orders, items, hot_rows=hot_rows)
+    orphans = data_quality.orphan_order_items(orders, items)
     _, expected_orphans = duckdb_rows(expected_sql("orphan_order_items"), folder)
     assert not multiset_diff(orphans.collect(), expected_orphans)
 

@@ -8,10 +8,8 @@ import pytest
 
 from compare import duckdb_rows, multiset_diff
 from golden_data import ITEM_SCHEMA, ORDER_SCHEMA, PRODUCT_SCHEMA, millis
-from shoplytics.operators import data_quality, joins
 from shoplytics.plans import table_reports as tr
 from shoplytics.plans.expected import expected_sql
-from shoplytics.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -45,27 +43,35 @@ def test_reports_exact_under_skew(spark, skewed, name):
     assert not multiset_diff(df.collect(), expected)
 
 
-def test_hot_order_paths_exact_under_skew(spark, skewed):
-    orders = tables.canonical_orders(tables.read_table(spark, skewed, "shop_orders"))
-    items = tables.canonical_items(tables.read_table(spark, skewed, "order_items"))
-    _, expected = duckdb_rows(expected_sql("orders_with_items"), skewed)
-    for hot_rows, copy_chunk in ((500, 100), (500, 10_000), (10**9, 7), (1, 1)):
-        pairs = joins.orders_with_items(orders, items, hot_rows=hot_rows, copy_chunk=copy_chunk)
-        assert len(expected) == pairs.count()
-        assert not multiset_diff(pairs.collect(), expected)
-    orphans = data_quality.orphan_order_items(orders, items, hot_rows=500)
-    _, expected_orphans = duckdb_rows(expected_sql("orphan_order_items"), skewed)
-    assert not multiset_diff(orphans.collect(), expected_orphans)
+# Limits low enough for adaptive execution to split the hot keys of these small tables.
+SPLITTING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
 
 
-@pytest.mark.parametrize("hot_rows", [1, 50, 10**9])
-def test_category_months_exact_on_every_product_path(spark, skewed, hot_rows):
-    from shoplytics.operators.revenue import category_monthly_revenue
+@pytest.fixture()
+def splitting(spark):
+    before = {key: spark.conf.get(key, None) for key in SPLITTING}
+    for key, value in SPLITTING.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
-    orders = tables.canonical_orders(tables.read_table(spark, skewed, "shop_orders"))
-    items = tables.read_table(spark, skewed, "order_items")
-    products = tables.read_table(spark, skewed, "products")
-    df = category_monthly_revenue(orders, items, products, hot_rows=hot_rows)
-    columns, expected = duckdb_rows(expected_sql("category_monthly_revenue"), skewed)
+
+@pytest.mark.parametrize("name", ["orders_with_items", "orphan_order_items", "category_monthly_revenue"])
+def test_adaptive_execution_splits_hot_keys(spark, skewed, splitting, name):
+    df = getattr(tr, name)(spark, skewed)
+    columns, expected = duckdb_rows(expected_sql(name), skewed)
     assert df.columns == columns
     assert not multiset_diff(df.collect(), expected)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+    if name != "category_monthly_revenue":
+        assert "skew=true" in plan
