@@ -64,12 +64,12 @@ def export_reports(reports: dict[str, DataFrame], out_dir: str, forms=FORMS) ->
 
 
 def run(spark: SparkSession, orders: DataFrame, items: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
-    """Compute and export the three reports; returns the daily report and the
-    number of order rows (repeats included)."""
+    """Compute and export the three reports; returns the daily report as
+    written and the number of order rows (repeats included)."""
     reports = revenue_reports(spark, orders, items)
     export_reports(reports, out_dir)
     rows = order_count(orders).first()["order_count"]
-    return reports["daily_revenue"], rows
+    return spark.read.parquet(report_path(out_dir, "daily_revenue", "snappy")), rows
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -83,6 +83,7 @@ def main(argv: list[str] | None = None) -> None:
     items = load_order_items(spark, args.items)
     daily, rows = run(spark, orders, items, args.output)
     print(f"orders read: {rows}; reports written under {args.output}")
+    # A file of one part keeps the report's order.
     daily.show(20, truncate=False)
 
 

@@ -39,9 +39,10 @@ def _item_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _products_under(spark: SparkSession, data_dir: str, cap) -> DataFrame:
     raw = tables.read_table(spark, data_dir, "products")
-    # A stored float at or above cap + 1 cannot round to a cent below cap; this
-    # looser test on the stored column lets the scan skip row groups.
-    loose = raw.where(F.col("product_price") < F.lit(float(Decimal(str(cap)) + 1)).cast("float"))
+    # A stored float above cap + 1 cannot round to a cent below cap; this looser test
+    # on the stored column lets the scan skip row groups. Rounding to a float keeps
+    # the order, so with <= no float below the bound is lost.
+    loose = raw.where(F.col("product_price") <= F.lit(float(Decimal(str(cap)) + 1)).cast("float"))
     return tables.canonical_products(loose)
 
 
@@ -69,10 +70,17 @@ def parse_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_lines.parse_order_lines(_lines(spark, data_dir, "order_lines"))
 
 
-def quarantine_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of the comma text order export that fail the layout, with the reason, instead of
-    failing the load."""
-    return text_lines.quarantine_order_lines(_lines(spark, data_dir, "order_lines"))
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` appended to ``path`` as Parquet; returns what the folder holds."""
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def quarantine_order_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the lines of the comma text order export that fail the layout, with the reason, to the
+    quarantine folder ``path`` (a new one by default) and return its rows."""
+    rejected = text_lines.quarantine_order_lines(_lines(spark, data_dir, "order_lines"))
+    return _written(spark, rejected, path or run_folder(spark, "order-lines-quarantine"))
 
 
 def parse_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +88,11 @@ def parse_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_lines.parse_product_lines(_lines(spark, data_dir, "product_lines"))
 
 
-def quarantine_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of the pipe text catalogue that fail the schema, with the reason."""
-    return text_lines.quarantine_product_lines(_lines(spark, data_dir, "product_lines"))
+def quarantine_product_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the lines of the pipe text catalogue that fail the schema, with the reason, to the
+    quarantine folder ``path`` (a new one by default) and return its rows."""
+    rejected = text_lines.quarantine_product_lines(_lines(spark, data_dir, "product_lines"))
+    return _written(spark, rejected, path or run_folder(spark, "product-lines-quarantine"))
 
 
 # Order counts
@@ -272,55 +282,60 @@ def approx_category_distinct_products(spark: SparkSession, data_dir: str, cap=pr
 # Exports
 
 
-def export_daily_revenue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write daily revenue as one headerless CSV file in a new folder and
+def export_daily_revenue_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write daily revenue as one headerless CSV file in ``path``, which must not exist yet, and
     return its lines as (line_no, value) in file order."""
-    out = run_folder(spark, "daily-revenue-csv")
+    out = path or run_folder(spark, "daily-revenue-csv")
     per_order = joins.order_revenue(_orders(spark, data_dir), _item_amounts(spark, data_dir))
     write_csv_report(revenue.daily_revenue_csv_fields(per_order), out, ("total_amount",))
     return read_lines_numbered(spark, out)
 
 
-def _export_revenue_parquet(spark: SparkSession, data_dir: str, codec: str) -> DataFrame:
-    out = run_folder(spark, f"revenue-parquet-{codec}")
+def _export_revenue_parquet(spark: SparkSession, data_dir: str, codec: str, path: str | None) -> DataFrame:
+    out = path or run_folder(spark, f"revenue-parquet-{codec}")
     reports = revenue_job.revenue_reports(spark, _orders(spark, data_dir), _item_amounts(spark, data_dir))
     revenue_job.export_reports(reports, out, forms=(codec,))
     return spark.read.parquet(revenue_job.report_path(out, "daily_revenue", codec))
 
 
-def export_revenue_parquet_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three revenue reports as one gzip Parquet file each; return daily revenue read
-    back."""
-    return _export_revenue_parquet(spark, data_dir, "gzip")
+def export_revenue_parquet_gzip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the three revenue reports under ``path`` as one gzip Parquet file each, replacing
+    earlier ones; return daily revenue read back."""
+    return _export_revenue_parquet(spark, data_dir, "gzip", path)
 
 
-def export_revenue_parquet_snappy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three revenue reports as one snappy Parquet file each; return daily revenue read
-    back."""
-    return _export_revenue_parquet(spark, data_dir, "snappy")
+def export_revenue_parquet_snappy(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the three revenue reports under ``path`` as one snappy Parquet file each, replacing
+    earlier ones; return daily revenue read back."""
+    return _export_revenue_parquet(spark, data_dir, "snappy", path)
 
 
-def export_price_stats_parquet_snappy(spark: SparkSession, data_dir: str, cap=price_stats.DEFAULT_CAP) -> DataFrame:
-    """Write the three price reports as one snappy Parquet file each; return the first read back."""
-    out = run_folder(spark, "price-stats-snappy")
+def export_price_stats_parquet_snappy(
+    spark: SparkSession, data_dir: str, cap=price_stats.DEFAULT_CAP, path: str | None = None
+) -> DataFrame:
+    """Write the three price reports under ``path`` as one snappy Parquet file each, replacing
+    earlier ones; return the first read back."""
+    out = path or run_folder(spark, "price-stats-snappy")
     paths = {name: f"{out}/{name}" for name in price_job.REPORT_NAMES}
     products = _products_under(spark, data_dir, cap)
     price_job.export_price_reports(price_job.price_reports(spark, products, cap), paths)
     return spark.read.parquet(paths["category_price_stats"])
 
 
-def order_revenue_reports_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole revenue job: one join, three reports, each written as CSV, gzip and snappy Parquet;
-    returns daily revenue."""
-    out = run_folder(spark, "revenue-reports")
+def order_revenue_reports_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The whole revenue job: one join, three reports, each written under ``path`` as CSV, gzip and
+    snappy Parquet; returns daily revenue as written."""
+    out = path or run_folder(spark, "revenue-reports")
     daily, _ = revenue_job.run(spark, _orders(spark, data_dir), _item_amounts(spark, data_dir), out)
     return daily
 
 
-def product_price_stats_export(spark: SparkSession, data_dir: str, cap=price_stats.DEFAULT_CAP) -> DataFrame:
+def product_price_stats_export(
+    spark: SparkSession, data_dir: str, cap=price_stats.DEFAULT_CAP, path: str | None = None
+) -> DataFrame:
     """The whole price job over the pipe text catalogue: parse, quarantine, three reports as snappy
     Parquet; returns the first."""
-    out = run_folder(spark, "price-reports")
+    out = path or run_folder(spark, "price-reports")
     paths = {name: f"{out}/{name}" for name in price_job.REPORT_NAMES}
     lines = _lines(spark, data_dir, "product_lines")
     return price_job.run(spark, lines, paths, f"{out}/quarantine", cap)

@@ -1,8 +1,8 @@
 """Report exports: headerless CSV text and compressed Parquet.
 
-Reports are aggregates with one row per group, so each is written as a
-single file in report order: the sort runs in parallel and only the final,
-already ordered partitions are concatenated by one writer task.
+Each report is written as a single file in report order. Its sort runs in
+parallel; every row then carries its place to the one writer task, which only
+merges the sorted parts.
 """
 
 from __future__ import annotations
@@ -26,18 +26,28 @@ def csv_lines(report: DataFrame, money_columns: tuple[str, ...] = ()) -> DataFra
     return report.select(F.concat_ws(",", *fields).alias("value"))
 
 
+def in_one_part(report: DataFrame) -> DataFrame:
+    """The rows of a sorted ``report`` in one partition, in the same order.
+
+    Rows reach a single task in any order of their partitions, so they are
+    ordered there by their place: partition first, then row.
+    """
+    placed = report.withColumn("_place", F.monotonically_increasing_id())
+    return placed.repartition(1).sortWithinPartitions("_place").drop("_place")
+
+
 def write_csv_report(report: DataFrame, path: str, money_columns: tuple[str, ...] = ()) -> None:
     """Write ``report`` as headerless CSV text, one file, rows in report order.
 
     Fails without writing when ``path`` exists.
     """
-    csv_lines(report, money_columns).coalesce(1).write.mode("errorifexists").text(path)
+    in_one_part(csv_lines(report, money_columns)).write.mode("errorifexists").text(path)
 
 
 def write_parquet_report(report: DataFrame, path: str, codec: str = "snappy", mode: str = "overwrite") -> None:
     """Write ``report`` as one Parquet file compressed with ``codec``,
     replacing earlier output at ``path`` by default."""
-    report.coalesce(1).write.mode(mode).option("compression", codec).parquet(path)
+    in_one_part(report).write.mode(mode).option("compression", codec).parquet(path)
 
 
 def read_lines_numbered(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from golden_data import raw_items, raw_orders, raw_products, write_tables
 from shoplytics.operators.joins import order_revenue
 from shoplytics.operators.revenue import daily_revenue_csv_fields
 from shoplytics.plans import price_job, revenue_job
-from shoplytics.sinks.exports import csv_lines, data_files, read_lines_numbered, write_csv_report
+from shoplytics.sinks.exports import csv_lines, data_files, read_lines_numbered, write_csv_report, write_parquet_report
 from shoplytics.sources.tables import canonical_items, canonical_orders, canonical_products
 
 
@@ -96,3 +96,48 @@ def test_table_folder_exports(spark, scratch):
     assert [tuple(r)[:2] for r in gz.collect()][0] == (table_reports.daily_revenue(spark, folder).first()[0], "COMPLETE")
     lines = table_reports.export_daily_revenue_csv(spark, folder).collect()
     assert [r.line_no for r in lines] == [1, 2, 3, 4]
+
+
+def test_one_file_keeps_the_order_of_many_partitions(spark, scratch):
+    rows = spark.range(0, 5000, 1, 7).selectExpr("(id * 7919) % 5000 AS n", "id AS amount")
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "9")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        assert rows.orderBy("n").rdd.getNumPartitions() == 9
+        write_parquet_report(rows.orderBy("n"), f"{scratch}/parquet")
+        write_csv_report(rows.orderBy("n"), f"{scratch}/csv")
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(data_files(spark, f"{scratch}/parquet")) == 1
+    (file,) = glob.glob(f"{scratch}/parquet/*.parquet")
+    assert pq.read_table(file).column("n").to_pylist() == list(range(5000))
+    (file,) = glob.glob(f"{scratch}/csv/*.txt")
+    with open(file) as lines:
+        assert [int(line.split(",")[0]) for line in lines] == list(range(5000))
+
+
+def test_reports_go_where_the_caller_says(spark, scratch):
+    from shoplytics.plans import table_reports
+
+    folder = write_tables(spark, os.path.join(scratch, "tables"))
+    for name in ("export_revenue_parquet_gzip", "export_price_stats_parquet_snappy"):
+        path = os.path.join(scratch, name)
+        first = getattr(table_reports, name)(spark, folder, path=path).collect()
+        assert getattr(table_reports, name)(spark, folder, path=path).collect() == first
+        files = glob.glob(f"{path}/**/*.parquet", recursive=True)
+        assert len(files) == 3
+
+
+def test_rejected_lines_are_written(spark, scratch):
+    from shoplytics.plans import table_reports
+
+    # Made-up lines, some malformed.
+    lines = [("1,2014-07-01 00:00:00.0,11,COMPLETE",), ("header,line",), ("1\n,2014-07-01,11,CLOSED",), ("1|2|Shoe||59.98|img/1",)]
+    for name in ("order_lines", "product_lines"):
+        spark.createDataFrame(lines, "value string").write.parquet(f"{scratch}/{name}.parquet")
+        found = getattr(table_reports, f"quarantine_{name}")(spark, scratch, path=f"{scratch}/bad-{name}")
+        back = spark.read.parquet(f"{scratch}/bad-{name}").collect()
+        assert len(back) == 3 and sorted(found.collect()) == sorted(back)
+        assert all(row.reason for row in back)

@@ -38,7 +38,7 @@ def test_month_filter_reaches_the_scan(spark):
 
 def test_price_filter_reaches_the_scan(spark):
     text = plan(tr.category_price_stats(spark, data_dir("sf0.01"), 100))
-    assert "LessThan(product_price,101.0)" in text
+    assert "LessThanOrEqual(product_price,101.0)" in text
 
 
 def test_revenue_reads_only_needed_columns(spark):
