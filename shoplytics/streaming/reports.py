@@ -15,23 +15,25 @@ so a replayed batch rewrites exactly what it wrote before.
   any of its items arrives.
 * ``order_lines_ingest_stream``: comma text lines parsed into a typed order
   table, malformed lines appended to a quarantine with a reason.
-* ``daily_revenue_late_cutoff_stream``: orders stream in; each day closes
-  once the event-time watermark passes its end plus a lateness allowance,
-  and orders dated in an already closed day are dropped. Orders are first
-  summed per day and order, then per day, as two chained event-time windows.
+* ``daily_revenue_late_cutoff_stream``: orders and items both stream in, in
+  any order; each day closes a lateness allowance after its end, and rows
+  exported after that are dropped.
+
+A bulk order may own a large share of all items. Item rows are therefore joined
+by order id and a salt from their own id, with a copy of each order row for
+every salt, so no order's items meet in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoplytics.functions import cents, cents_to_double, epoch_millis_to_utc
-from shoplytics.operators.joins import item_amounts_per_order
 from shoplytics.session import reliable_checkpoint
-from shoplytics.sources.tables import canonical_items, canonical_orders
+from shoplytics.sources.tables import canonical_orders
 from shoplytics.sources.text_lines import checked_order_lines
 
 
@@ -90,6 +92,15 @@ def order_status_counts_stream(
     return _start(counts, "complete", result_writer(result), checkpoint, available_now)
 
 
+def item_salt(buckets: int) -> Column:
+    """One of ``buckets`` numbers for each item row, to spread the items of one order."""
+    return F.pmod(F.xxhash64("order_item_id"), F.lit(buckets)).cast("int").alias("_salt")
+
+
+def every_salt(buckets: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_salt")
+
+
 def daily_revenue_stream(
     spark: SparkSession,
     item_source: str,
@@ -99,14 +110,14 @@ def daily_revenue_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    salt_buckets: int = 16,
+    salt_buckets: int = 8,
 ) -> StreamingQuery:
     """Daily revenue per status as typed item files arrive in ``item_source``.
 
     ``orders`` is the typed order export (epoch milliseconds) as a table.
     It is reduced once to one row per (order id, time, status) with its
-    number of copies and checkpointed already hash partitioned and sorted by
-    order id, so each micro-batch's merge join shuffles only the arriving
+    number of copies and checkpointed, once for each salt, already hash
+    partitioned and sorted for the join, so each micro-batch's merge join shuffles only the arriving
     items and never recomputes or reshuffles the order table.
 
     Each arriving item adds its amount (per copy of its order) to its (day,
@@ -122,12 +133,14 @@ def daily_revenue_stream(
         canonical_orders(orders)
         .groupBy("order_id", "order_date", "order_status")
         .agg(F.count(F.lit(1)).alias("copies"))
-        .repartition("order_id")
-        .sortWithinPartitions("order_id")
+        .select("*", every_salt(salt_buckets))
+        .repartition("order_id", "_salt")
+        .sortWithinPartitions("order_id", "_salt")
     )
     items = _file_stream(spark, item_source, item_schema, "parquet", max_files_per_trigger)
     amounts = items.select(
         F.col("order_item_order_id").alias("order_id"),
+        item_salt(salt_buckets),
         cents("order_item_subtotal", items.schema["order_item_subtotal"].dataType).alias("amount_cents"),
         F.lit(0).alias("first_item"),
     )
@@ -135,15 +148,14 @@ def daily_revenue_stream(
     # id, a salt from the item id) spreads a bulk order's items over
     # ``salt_buckets`` tasks, so the final deduplication on the order id
     # receives at most that many rows per order and micro-batch.
-    salted = items.select(
-        "order_item_order_id", F.pmod(F.xxhash64("order_item_id"), F.lit(salt_buckets)).alias("_salt")
-    )
+    salted = items.select("order_item_order_id", item_salt(salt_buckets))
     first_items = salted.dropDuplicates(["order_item_order_id", "_salt"]).dropDuplicates(["order_item_order_id"]).select(
         F.col("order_item_order_id").alias("order_id"),
+        F.lit(0).alias("_salt"),
         F.lit(None).cast("bigint").alias("amount_cents"),
         F.lit(1).alias("first_item"),
     )
-    pairs = amounts.unionByName(first_items).join(order_keys, "order_id")
+    pairs = amounts.unionByName(first_items).join(order_keys, ["order_id", "_salt"])
     daily = pairs.groupBy(F.to_date("order_date").alias("order_date"), "order_status").agg(
         F.sum(F.col("amount_cents") * F.col("copies")).alias("total_cents"),
         F.sum("first_item").cast("bigint").alias("total_orders"),
@@ -197,49 +209,70 @@ def daily_revenue_late_cutoff_stream(
     spark: SparkSession,
     order_source: str,
     order_schema: StructType | str,
-    items: DataFrame,
+    item_source: str,
+    item_schema: StructType | str,
     result: str,
     checkpoint: str,
-    lateness: str = "30 days",
+    lateness_days: int = 7,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    salt_buckets: int = 8,
 ) -> StreamingQuery:
-    """Daily revenue per status over typed order files arriving in
-    ``order_source``, closing each UTC day after ``lateness``.
-
-    The watermark trails the latest order time seen by ``lateness``. Orders
-    are first summed per (day, status, order id) -- copies of an order add
-    its items again -- and those per-order rows are then summed per (day,
-    status), counting each order once. Both steps are event-time windows, so
-    one rule decides lateness: an order whose day has closed is dropped from
-    revenue and count alike, and a day is appended to ``result`` once the
-    watermark passes its end. ``items`` is the typed item export; its
-    per-order totals are computed once and checkpointed, partitioned and
-    sorted by order id, so micro-batches shuffle only the arriving orders.
-    Result columns: order_date, order_status, total_amount, total_orders.
+    """Daily revenue per status over order and item feeds, closing each UTC day
+    ``lateness_days`` after its end.
+
+    Every row tells when it was exported (``exported_at``, epoch
+    milliseconds). Order rows exported after their day has closed are dropped,
+    and so are item rows exported after the day of their order has closed.
+    Orders without a date have no day and are never late. What counts depends
+    only on the rows, so neither the order of arrival nor batches, stops and
+    restarts change the result.
+
+    Rows of either feed wait in the join's state for their partners. Each
+    micro-batch adds its revenue per order to the folder ``result``/orders,
+    under its own number, so a repeated batch is written once;
+    ``read_late_cutoff`` sums these up at any time.
     """
-    item_totals = reliable_checkpoint(item_amounts_per_order(canonical_items(items)).sortWithinPartitions("order_id"))
-    orders = _file_stream(spark, order_source, order_schema, "parquet", max_files_per_trigger).select(
-        "order_id", F.timestamp_millis(F.col("order_date")).alias("event_time"), "order_status"
-    ).where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
-    rows = orders.join(item_totals, "order_id")
-    per_order = rows.groupBy(F.window("event_time", "1 day").alias("day"), "order_status", "order_id").agg(
-        F.sum("items_cents").alias("order_cents")
+    day_ms = 86_400_000
+    closes = (F.floor(F.col("order_date") / day_ms) + 1 + lateness_days) * day_ms
+    orders = (
+        _file_stream(spark, order_source, order_schema, "parquet", max_files_per_trigger)
+        .select(
+            "order_id",
+            "order_status",
+            F.to_date(epoch_millis_to_utc("order_date")).alias("order_day"),
+            closes.alias("closes"),
+            "exported_at",
+        )
+        .where("closes IS NULL OR exported_at <= closes")
+        .drop("exported_at")
+        .select("*", every_salt(salt_buckets))
     )
-    days = per_order.groupBy(F.window(F.window_time("day"), "1 day").alias("day"), "order_status").agg(
-        F.sum("order_cents").alias("total_cents"),
-        F.count(F.lit(1)).alias("total_orders"),
+    items = _file_stream(spark, item_source, item_schema, "parquet", max_files_per_trigger)
+    amounts = items.select(
+        F.col("order_item_order_id").alias("order_id"),
+        item_salt(salt_buckets),
+        cents("order_item_subtotal", items.schema["order_item_subtotal"].dataType).alias("amount_cents"),
+        "exported_at",
     )
-    report = days.select(
-        F.to_date(epoch_millis_to_utc(F.unix_millis(F.col("day.start")))).alias("order_date"),
+    pairs = amounts.join(orders, ["order_id", "_salt"]).where("closes IS NULL OR exported_at <= closes")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        per_order = batch.groupBy("order_day", "order_status", "order_id").agg(F.sum("amount_cents").alias("amount_cents"))
+        per_order.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(f"{result}/orders")
+
+    return _start(pairs, "append", add, checkpoint, available_now)
+
+
+def read_late_cutoff(spark: SparkSession, result: str) -> DataFrame:
+    """Daily revenue over all that has arrived in time: order_date, order_status, total_amount, total_orders."""
+    per_order = spark.read.parquet(f"{result}/orders").groupBy("order_day", "order_status", "order_id")
+    daily = per_order.agg(F.sum("amount_cents").alias("amount_cents")).groupBy("order_day", "order_status")
+    return daily.agg(F.sum("amount_cents").alias("total_cents"), F.count("*").alias("total_orders")).select(
+        F.col("order_day").alias("order_date"),
         "order_status",
         cents_to_double("total_cents").alias("total_amount"),
         "total_orders",
     )
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(result)
-
-    return _start(report, "append", append, checkpoint, available_now)

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("shop_orders", "order_lines", "order_items", "products", "product_lines")
+TABLES = ("shop_orders", "order_lines", "order_items", "products", "product_lines", "order_feed", "item_feed")
 
 
 def data_dir(name: str) -> str:

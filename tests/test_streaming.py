@@ -3,6 +3,8 @@ and across a stop and restart, the result equals the batch report."""
 
 import os
 
+from pyspark.sql import functions as F
+
 from golden_data import ITEM_SCHEMA, ITEMS, ORDER_SCHEMA, ORDERS, millis, raw_items, raw_orders
 from shoplytics.operators import order_counts, revenue
 from shoplytics.sources.tables import canonical_items, canonical_orders
@@ -60,23 +62,35 @@ def test_order_lines_ingest_writes_each_line_once(spark, scratch):
     )
 
 
-def test_late_cutoff_drops_days_already_closed(spark, scratch):
+def test_late_cutoff_drops_what_is_exported_after_the_day_closed(spark, scratch):
     source, result, ck = (os.path.join(scratch, p) for p in ("src", "res", "ck"))
-    # Made-up orders in arrival order; order 4 arrives after the watermark passed its day.
-    rows = [(1, millis("2014-07-01 10:00:00"), 1, "COMPLETE"), (2, millis("2014-07-05 10:00:00"), 1, "COMPLETE"),
-            (3, millis("2014-07-20 10:00:00"), 1, "COMPLETE"), (4, millis("2014-07-01 11:00:00"), 1, "COMPLETE"),
-            (5, millis("2014-08-30 10:00:00"), 1, "COMPLETE")]
-    items = raw_items(spark, [(i, i, 1, 1, 10.0 * i, 10.0 * i) for i in range(1, 6)])
-    for row in rows:
-        spark.createDataFrame([row], ORDER_SCHEMA).write.mode("append").parquet(source)
-    reports.daily_revenue_late_cutoff_stream(
-        spark, source, ORDER_SCHEMA, items, result, ck, "2 days", max_files_per_trigger=1
-    ).awaitTermination()
-    got = {(str(r.order_date), r.total_amount, r.total_orders) for r in spark.read.parquet(result).collect()}
-    assert ("2014-07-01", 10.0, 1) in got
-    assert ("2014-07-05", 20.0, 1) in got
-    assert all(day != "2014-08-30" for day, _, _ in got)
-    assert all(n >= 1 for _, _, n in got)
+    day, closed = "2014-07-15 10:00:00", millis("2014-07-18 00:00:00")
+    # Made-up feeds; with two days' allowance 2014-07-15 closes at the start of the 18th.
+    order_feed = [(1, millis(day), 1, "COMPLETE", closed), (2, millis(day), 1, "COMPLETE", closed + 1),
+                  (3, None, 1, "CLOSED", closed + 10**10), (4, millis(day), 1, None, 0), (4, millis(day), 1, None, 0)]
+    item_feed = [(1, 1, 1, 10.0, 0), (2, 1, 1, 1.5, closed), (3, 1, 1, 99.0, closed + 1), (4, 2, 1, 99.0, 0),
+                 (5, 3, 1, 7.0, closed * 2), (6, 4, 1, 2.0, 5), (7, 4, 1, None, 5), (8, 77, 1, 5.0, 0)]
+    orders_as, items_as = f"{ORDER_SCHEMA}, exported_at bigint", (
+        "order_item_id bigint, order_item_order_id bigint, order_item_quantity int, order_item_subtotal float, exported_at bigint"
+    )
+    for orders, items in ((order_feed[3:], item_feed[:4]), (order_feed[:3], item_feed[4:])):
+        arrive(spark, orders, orders_as, f"{source}/orders", 2)
+        arrive(spark, items, items_as, f"{source}/items", 2)
+        reports.daily_revenue_late_cutoff_stream(
+            spark, f"{source}/orders", orders_as, f"{source}/items", items_as, result, ck, 2, max_files_per_trigger=1
+        ).awaitTermination()
+    got = sorted((str(r.order_date), r.order_status, r.total_amount, r.total_orders) for r in reports.read_late_cutoff(spark, result).collect() if r.order_status)
+    assert got == [("2014-07-15", "COMPLETE", 11.5, 1), ("None", "CLOSED", 7.0, 1)]
+    (no_status,) = reports.read_late_cutoff(spark, result).where("order_status IS NULL").collect()
+    assert (no_status.total_amount, no_status.total_orders) == (4.0, 1)
+
+
+def test_items_of_one_order_are_joined_in_several_tasks(spark):
+    items = spark.range(1000).selectExpr("id AS order_item_id", "7 AS order_id").select("order_id", reports.item_salt(8))
+    orders = spark.range(7, 8).selectExpr("id AS order_id").select("order_id", reports.every_salt(8))
+    spread = items.repartition(8, "order_id", "_salt").groupBy(F.spark_partition_id()).count()
+    assert spread.count() > 2
+    assert items.join(orders, ["order_id", "_salt"]).count() == 1000
 
 
 def test_bulk_order_streamed_over_batches_counts_once(spark, scratch):
