@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions import month_bounds_millis
-from shoplytics.operators import data_quality, joins, order_counts, price_stats, revenue
-from shoplytics.plans import order_text_job, price_job, revenue_job, sql_reports
+from shoplytics.operators import customers, data_quality, joins, order_counts, price_stats, reconciliation, revenue
+from shoplytics.plans import order_text_job, price_job, revenue_job, sales_job, sql_reports
 from shoplytics.session import run_folder
 from shoplytics.sinks.exports import read_lines_numbered, write_csv_report
 from shoplytics.sources import tables, text_lines
@@ -180,6 +180,27 @@ def late_orders(spark: SparkSession, data_dir: str, block: int = 1000, min_days:
     return data_quality.late_orders(_orders(spark, data_dir), block, min_days)
 
 
+def reconcile_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders on which reports from the typed and the text export would disagree, and in what."""
+    text = text_lines.parse_order_lines(_lines(spark, data_dir, "order_lines"))
+    return reconciliation.reconcile_orders(_orders(spark, data_dir), text)
+
+
+def load_sales_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The whole sales load: publish one table of sold item lines under ``path`` and set aside items
+    without an order; returns the published table."""
+    out = path or run_folder(spark, "sales")
+    products = tables.canonical_products(tables.read_table(spark, data_dir, "products"))
+    return sales_job.run(
+        spark, _orders(spark, data_dir), _items(spark, data_dir), products, f"{out}/sales", f"{out}/quarantine"
+    )
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first order, and how many order again in later months."""
+    return customers.customer_retention(_orders(spark, data_dir))
+
+
 # Revenue
 
 
