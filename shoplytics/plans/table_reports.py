@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions import month_bounds_millis
-from shoplytics.operators import customers, data_quality, joins, order_counts, price_stats, reconciliation, revenue
+from shoplytics.operators import baskets, customers, data_quality, joins, order_counts, price_stats, reconciliation, revenue
 from shoplytics.plans import order_text_job, price_job, revenue_job, sales_job, sql_reports
 from shoplytics.session import run_folder
 from shoplytics.sinks.exports import read_lines_numbered, write_csv_report
@@ -201,6 +201,23 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_retention(_orders(spark, data_dir))
 
 
+def _order_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    orders = tables.read_table(spark, data_dir, "shop_orders").select("order_id", "order_customer_id")
+    items = tables.read_table(spark, data_dir, "order_items").select("order_item_order_id", "order_item_product_id")
+    return orders, items
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
+    """Pairs of products that at least ``min_orders`` orders hold, and how much more often than by
+    chance."""
+    return baskets.products_bought_together(*_order_products(spark, data_dir), min_orders)
+
+
+def recommend_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every known customer the ``n`` products with the most buyers that they haven't bought."""
+    return baskets.recommend_products(*_order_products(spark, data_dir), n)
+
+
 # Revenue
 
 
