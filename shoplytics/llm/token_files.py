@@ -41,7 +41,8 @@ END_TOKEN = 0
 NO_ID = np.iinfo(np.int64).min
 READ_TOKENS = 2_000_000
 
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 1_000_000
+JOINED_CHUNKS = 500
 # Unicode White_Space, which differs from Python's \s in U+001C to U+001F.
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]")
@@ -62,6 +63,10 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        # Each character of a byte-level token stands for one byte.
+        self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.token_bytes[i] = len(token)
         self.ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -69,11 +74,19 @@ class ChunkEncoder:
         used = set().union(*chunked)
         if len(self.ids) > CACHED_CHUNKS:
             self.ids = {chunk: self.ids[chunk] for chunk in used.intersection(self.ids)}
-        missing = list(used.difference(self.ids))
-        encoded = [found.ids for found in self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)]
-        joined = np.fromiter((i for ids in encoded for i in ids), f"<u{self.width}").tobytes()
-        ends = np.cumsum([0, *map(len, encoded)]) * self.width
-        self.ids.update(zip(missing, (joined[start:end] for start, end in zip(ends.tolist(), ends[1:].tolist()))))
+        missing = used.difference(self.ids)
+        words = [chunk for chunk in missing if chunk[0] == " " and not chunk.isspace()]
+        others = list(missing.difference(words))
+        # Words with a blank before them are cut apart again after encoding them together.
+        joined = ["".join(words[i : i + JOINED_CHUNKS]) for i in range(0, len(words), JOINED_CHUNKS)]
+        for chunks, texts_of_chunks in ((words, joined), (others, others)):
+            found = self.tokenizer.encode_batch_fast(texts_of_chunks, add_special_tokens=False)
+            ids = np.array([i for encoded in found for i in encoded.ids], f"<u{self.width}")
+            starts = np.append(0, np.cumsum(self.token_bytes[ids]))
+            ends = np.cumsum([0, *(len(chunk.encode()) for chunk in chunks)])
+            cuts = (np.searchsorted(starts, ends) * self.width).tolist()
+            data = ids.tobytes()
+            self.ids.update(zip(chunks, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
         ids = self.ids.__getitem__
         end_token = END_TOKEN.to_bytes(self.width, "little")
         return [b"".join([*map(ids, chunks), end_token]) for chunks in chunked]
