@@ -32,7 +32,7 @@ from shoplytics.llm.tables import read_table, stored
 SCALE = 256
 NEIGHBOURS = 5
 SHARD_ROWS = 8192
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 8192
 LEAF_ROWS = 256
 LIMIT = float(1 << 20)
 
