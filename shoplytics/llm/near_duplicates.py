@@ -18,7 +18,7 @@ Only clusters and index keys are grouped, never all pairs: a group larger than
 a block is split into pairs of blocks, and of the links found between two
 blocks just a spanning set is passed on.
 
-At the similarity threshold about 2 links in 100,000 have signatures further
+At the similarity threshold about 1.5 links in 100,000 have signatures further
 apart than ``MAX_DISTANCE``; above it the share falls quickly.
 
 Documents without words have no shingles and are linked with nothing. Rows with
@@ -47,7 +47,7 @@ CHUNK = 4
 MAX_DISTANCE = 2 * (SYMBOLS // CHUNK) - 1
 
 KEY_BLOCK = 1024
-SET_BLOCK = 200
+SET_BLOCK = 100
 COLUMNS = 8192
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
