@@ -6,7 +6,7 @@ token-efficiency test finds the rest: a tokenizer's vocabulary covers words in
 few tokens, while a random string breaks into tokens of one or two characters.
 Long unbroken strings with few characters per token are reported, except
 digests and identifiers that are random but not secret: hexadecimal digests of
-common lengths, UUIDs, numbers and data after a ``data:`` or checksum prefix.
+common lengths, UUIDs, numbers, checksums that name their kind, and embedded data.
 
 A null text counts as empty and has no spans. Repeated rows are scanned each on
 its own. Spans count code points; their end is exclusive.
@@ -47,7 +47,8 @@ KNOWN = re.compile(
     r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
     r"|" + "|".join(r"[0-9a-fA-F]{%d}" % length for length in DIGEST_LENGTHS)
 )
-CHECKSUM_PREFIX = re.compile(r"(?:sha(?:1|256|384|512)-|base64,)\Z")
+CHECKSUM = re.compile(r"sha(1|256|384|512)-")
+DATA_PREFIX = "base64,"
 
 
 @lru_cache(maxsize=2)
@@ -75,7 +76,7 @@ def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, s
         before = bisect_left(starts, end)
         if before and reach[before - 1] > start:
             continue
-        if CHECKSUM_PREFIX.search(text, max(0, start - 8), start) or CHECKSUM_PREFIX.match(match[0]):
+        if CHECKSUM.match(match[0]) or text.endswith(DATA_PREFIX, 0, start):
             continue
         if is_random(match[0], encoding):
             spans.append((start, 3, end))

@@ -39,6 +39,7 @@ def test_random_strings_but_not_identifiers(encoding):
         "12345678901234567890123",
         "D41D8CD98F00B204E9800998ECF8427E",
         "sha256-47DEQpj8HBSaTImW5JCeuQeRkm5NMpJWZG3hSuFU",
+        "data:image/png;base64,iVBORw0KGgoAAAANSUhEUgAAAAUA",
         "InternationalTelecommunicationUnion2024",
     ):
         assert secret_scan.find_spans(f"see {harmless} here", encoding) == []
