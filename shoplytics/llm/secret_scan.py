@@ -4,7 +4,8 @@ Three patterns find secrets of known forms: values assigned to names such as
 ``password`` or ``token``, cloud access keys, and long hexadecimal strings. The
 token-efficiency test finds the rest: a tokenizer's vocabulary covers words in
 few tokens, while a random string breaks into tokens of one or two characters.
-Long unbroken strings with few characters per token are reported, except
+Long unbroken strings with few characters per token are reported, as are their
+parts between separators, so that words around a key don't hide it. Exceptions are
 digests and identifiers that are random but not secret: hexadecimal digests of
 common lengths, UUIDs, numbers, checksums that name their kind, and embedded data.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -41,6 +43,8 @@ KINDS = ("assign", "access", "hex", "random")
 RANDOM_CHARS = 20
 CHARS_PER_TOKEN = 2.0
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % RANDOM_CHARS)
+# Strings are taken apart at each of these in turn.
+SEPARATORS = "/=_-"
 DIGEST_LENGTHS = (32, 40, 48, 56, 64, 96, 128)
 KNOWN = re.compile(
     r"[0-9]+"
@@ -63,6 +67,13 @@ def is_random(value: str, encoding: tiktoken.Encoding, chars_per_token: float =
     return len(value) < chars_per_token * len(encoding.encode_ordinary(value))
 
 
+def parts_of(text: str, start: int, end: int, separator: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each part of ``text[start:end]`` between separators."""
+    for part in text[start:end].split(separator):
+        yield start, start + len(part)
+        start += len(part) + 1
+
+
 def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
     """(start, kind's place in KINDS, end) of every secret, in that order."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= ASSIGNED_CHARS]
@@ -71,15 +82,22 @@ def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, s
     spans.sort()
     starts = [start for start, _, _ in spans]
     reach = list(accumulate((end for _, _, end in spans), max))
-    for match in CANDIDATE.finditer(text):
-        start, end = match.span()
+
+    def add_random(start: int, end: int, separators: str = SEPARATORS) -> None:
+        value = text[start:end]
+        if len(value) < RANDOM_CHARS or CHECKSUM.match(value) or KNOWN.fullmatch(value):
+            return
         before = bisect_left(starts, end)
-        if before and reach[before - 1] > start:
-            continue
-        if CHECKSUM.match(match[0]) or text.endswith(DATA_PREFIX, 0, start):
-            continue
-        if is_random(match[0], encoding):
+        found = before and reach[before - 1] > start
+        if not found and is_random(value, encoding):
             spans.append((start, 3, end))
+        elif separators:
+            for part in parts_of(text, start, end, separators[0]):
+                add_random(*part, separators[1:])
+
+    for match in CANDIDATE.finditer(text):
+        if not text.endswith(DATA_PREFIX, 0, match.start()):
+            add_random(*match.span())
     return sorted(spans)
 
 

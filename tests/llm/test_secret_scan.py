@@ -61,3 +61,10 @@ def test_redaction_keeps_all_else(spark):
 
 def test_empty_table(spark):
     assert secret_scan.secret_spans(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_words_around_a_key_do_not_hide_it(encoding):
+    key = "q8Zr2LmX9vTb4KpW7nYc"
+    for before in ("https://files.example.com/download/shared/documents/", "/account/reset/confirm/", "reset_link_of_the_account="):
+        spans = secret_scan.find_spans(before + key, encoding)
+        assert [end for start, kind, end in spans if kind == 3 and start <= len(before)] == [len(before + key)]
