@@ -51,7 +51,11 @@ KNOWN = re.compile(
     r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
     r"|" + "|".join(r"[0-9a-fA-F]{%d}" % length for length in DIGEST_LENGTHS)
 )
-CHECKSUM = re.compile(r"sha(1|256|384|512)-")
+CHECKSUM = re.compile(r"(md5|sha(1|256|384|512))-")
+# What stands before and after a digest that is no part of a longer string.
+DIGEST_START = re.compile(r"(^|[^A-Za-z0-9+_-])(%s)?$" % CHECKSUM.pattern)
+DIGEST_END = re.compile(r"(?![A-Za-z0-9+_-])")
+CHECKSUM_CHARS = len("sha256-")
 DATA_PREFIX = "base64,"
 
 
@@ -74,22 +78,33 @@ def parts_of(text: str, start: int, end: int, separator: str) -> Iterator[tuple[
         start += len(part) + 1
 
 
+def is_digest(text: str, start: int, end: int) -> bool:
+    """Whether a hexadecimal string is as long as a common digest and all there is between blanks, '/' or '='."""
+    before = text[max(0, start - CHECKSUM_CHARS - 1) : start]
+    return end - start in DIGEST_LENGTHS and bool(DIGEST_START.search(before) and DIGEST_END.match(text, end))
+
+
+def holds_identifier(value: str) -> bool:
+    """Whether a part of a path or an assignment is a digest or the like, which makes the whole look random."""
+    return any(len(part) >= RANDOM_CHARS and KNOWN.fullmatch(part) for part in re.split("[/=]", value))
+
+
 def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
     """(start, kind's place in KINDS, end) of every secret, in that order."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= ASSIGNED_CHARS]
     spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
-    spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     spans.sort()
     starts = [start for start, _, _ in spans]
     reach = list(accumulate((end for _, _, end in spans), max))
+    spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
     def add_random(start: int, end: int, separators: str = SEPARATORS) -> None:
         value = text[start:end]
-        if len(value) < RANDOM_CHARS or CHECKSUM.match(value) or KNOWN.fullmatch(value):
+        if len(value) < RANDOM_CHARS or CHECKSUM.match(value) or KNOWN.fullmatch(value) or HEX.fullmatch(value):
             return
         before = bisect_left(starts, end)
         found = before and reach[before - 1] > start
-        if not found and is_random(value, encoding):
+        if not found and not holds_identifier(value) and is_random(value, encoding):
             spans.append((start, 3, end))
         elif separators:
             for part in parts_of(text, start, end, separators[0]):
@@ -127,7 +142,8 @@ def secret_spans(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
 def redact(docs: DataFrame, rank_file: str | None = None, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with the secrets in ``text`` replaced by ``mask``; other columns are as they were.
 
-    Hexadecimal strings as long as a common digest stay, unless something assigns them to a secret's name.
+    Hexadecimal strings as long as a common digest stay, unless something assigns them to a secret's name
+    or they are part of a longer string, as in keys with a prefix.
     """
     path = rank_file or default_rank_file()
 
@@ -136,7 +152,7 @@ def redact(docs: DataFrame, rank_file: str | None = None, mask: str = "[SECRET]"
             return None
         parts, done = [], 0
         for start, kind, end in find_spans(text, encoding):
-            digest = KINDS[kind] == "hex" and end - start in DIGEST_LENGTHS
+            digest = KINDS[kind] == "hex" and is_digest(text, start, end)
             if end > done and not digest:
                 if start >= done:
                     parts += [text[done:start], mask]

@@ -68,3 +68,13 @@ def test_words_around_a_key_do_not_hide_it(encoding):
     for before in ("https://files.example.com/download/shared/documents/", "/account/reset/confirm/", "reset_link_of_the_account="):
         spans = secret_scan.find_spans(before + key, encoding)
         assert [end for start, kind, end in spans if kind == 3 and start <= len(before)] == [len(before + key)]
+
+
+def test_keys_of_a_prefix_and_hexadecimal_digits(spark, encoding):
+    digits = "3f9a1c7e5b2d8046a1e7c93b5d0f2846"
+    keys = [f"{prefix}{digits}" for prefix in ("sk-", "SK", "key-")]
+    assert all((0, 3, len(key)) in secret_scan.find_spans(key, encoding) for key in keys)
+    kept = [digits, f"files/{digits}", f"md5={digits}.", f"md5-{digits}", f"sha256-{digits * 2}"]
+    docs = documents(spark, [f"see {value} here" for value in keys + kept])
+    texts = [row.text for row in sorted(secret_scan.redact(docs).collect())]
+    assert texts == ["see [SECRET] here"] * 3 + [f"see {value} here" for value in kept]
