@@ -47,7 +47,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % RANDOM_CHARS)
 SEPARATORS = "/=_-"
 DIGEST_LENGTHS = (32, 40, 48, 56, 64, 96, 128)
 KNOWN = re.compile(
-    r"[0-9]+"
+    r"[0-9]+|[+/_=-]+"
     r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
     r"|" + "|".join(r"[0-9a-fA-F]{%d}" % length for length in DIGEST_LENGTHS)
 )
@@ -65,8 +65,8 @@ def tokenizer(path: str) -> tiktoken.Encoding:
 
 
 def is_random(value: str, encoding: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> bool:
-    """Whether a string mixes letters and digits and takes many tokens for its length."""
-    if value.isalpha() or not any(map(str.isdigit, value)) or KNOWN.fullmatch(value):
+    """Whether a string takes many tokens for its length and is no number, digest, identifier or ruled line."""
+    if KNOWN.fullmatch(value):
         return False
     return len(value) < chars_per_token * len(encoding.encode_ordinary(value))
 

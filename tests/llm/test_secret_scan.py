@@ -78,3 +78,10 @@ def test_keys_of_a_prefix_and_hexadecimal_digits(spark, encoding):
     docs = documents(spark, [f"see {value} here" for value in keys + kept])
     texts = [row.text for row in sorted(secret_scan.redact(docs).collect())]
     assert texts == ["see [SECRET] here"] * 3 + [f"see {value} here" for value in kept]
+
+
+def test_random_letters_without_a_digit(encoding):
+    key = "qZrLmXvTbKpWnYcHdFgJ"
+    assert secret_scan.find_spans(f"use {key} today", encoding) == [(4, 3, 4 + len(key))]
+    for harmless in ("Donaudampfschifffahrtsgesellschaft", "-=" * 15, "_/" * 15, "internationalization/and/localization"):
+        assert secret_scan.find_spans(f"see {harmless} here", encoding) == []
