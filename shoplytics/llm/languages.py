@@ -6,7 +6,8 @@ with each profile by the out-of-place distance: the sum over its n-grams of how
 far their places differ, with a fixed penalty for n-grams the profile lacks.
 
 Profiles are fitted on a bounded sample: at most about ``PROFILE_DOCS``
-documents of each language, chosen by a hash of the text. Documents without
+different texts of each language, chosen by a hash of the text. Copies of a text
+count once, so that one in many copies cannot displace others. Documents without
 text or letters are ``und`` with score 0. Equal distances go to the language
 first in alphabetical order. Rows with a null text or language teach nothing.
 """
@@ -62,13 +63,15 @@ def top_grams(grams: np.ndarray, counts: np.ndarray, size: int = PROFILE_GRAMS)
 
 
 def learn_profiles(labelled: DataFrame, docs_per_language: int = PROFILE_DOCS) -> dict[str, list[int]]:
-    """Profile of each ``lang`` from the ``text`` of a bounded sample of rows."""
-    labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    shares = labelled.groupBy("lang").agg((docs_per_language / F.count("*")).alias("share"))
+    """Profile of each ``lang`` from a bounded sample of the different values of ``text``."""
+    labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).where("text IS NOT NULL AND lang IS NOT NULL")
+    texts = labelled.select("lang", "hash").distinct()
+    shares = texts.groupBy("lang").agg((docs_per_language / F.count("*")).alias("share"))
     # One row for each language, so it is small whatever the number of documents.
     sample = labelled.join(F.broadcast(shares), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
+        F.pmod("hash", F.lit(1_000_000)) < F.col("share") * 1_000_000
     )
+    sample = sample.dropDuplicates(["lang", "hash"])
 
     def batch(rows: pa.RecordBatch) -> dict:
         totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(1 << GRAM_BITS, np.int64))
