@@ -12,6 +12,7 @@ from shoplytics.functions.columns import (
     month_bounds_millis,
     month_key,
     rounded_mean_cents,
+    sum_cents,
     text_or_null,
     timestamp_text,
     year_key,
@@ -29,6 +30,7 @@ __all__ = [
     "month_bounds_millis",
     "month_key",
     "rounded_mean_cents",
+    "sum_cents",
     "text_or_null",
     "timestamp_text",
     "year_key",

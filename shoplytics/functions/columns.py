@@ -38,7 +38,6 @@ def cents(c: Column | str, source_type: DataType) -> Column:
     For a 32-bit float the product with 100 is exact in a double, so the
     result is exactly the float rounded half up to cents, the same value as
     ``money``, at integer speed; decimals are rounded to two places first.
-    Sums of cents are exact integers.
     """
     c = col_of(c)
     if isinstance(source_type, DecimalType):
@@ -50,6 +49,17 @@ def cents(c: Column | str, source_type: DataType) -> Column:
     return F.when(finite, F.when(c < 0, -whole).otherwise(whole)).cast("bigint")
 
 
+def sum_cents(c: Column | str) -> Column:
+    """The exact sum of whole cents (``bigint``) as ``decimal(38,0)``, however large.
+
+    The upper and lower halves of the amounts are summed apart, each at integer
+    speed and far from the limit of its type.
+    """
+    c = col_of(c)
+    upper, lower = F.sum(F.shiftright(c, 30)), F.sum(c.bitwiseAND((1 << 30) - 1))
+    return (upper.cast("decimal(20,0)") * F.lit(1 << 30) + lower).cast("decimal(38,0)")
+
+
 def cents_to_money(c: Column | str, precision: int = 38) -> Column:
     """Whole cents back to an exact two-place decimal."""
     return (col_of(c).cast("decimal(38,0)") / 100).cast(f"decimal({precision},2)")

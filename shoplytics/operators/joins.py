@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions import cents
+from shoplytics.functions import cents, sum_cents
+
 
 def item_amounts_per_order(items: DataFrame) -> DataFrame:
     """One row per order id named by items: ``items_cents``, the exact sum of
@@ -28,7 +29,7 @@ def item_amounts_per_order(items: DataFrame) -> DataFrame:
     """
     subtotal = items.schema["order_item_subtotal"].dataType
     return items.groupBy(F.col("order_item_order_id").alias("order_id")).agg(
-        F.sum(cents("order_item_subtotal", subtotal)).alias("items_cents")
+        sum_cents(cents("order_item_subtotal", subtotal)).alias("items_cents")
     )
 
 
@@ -49,7 +50,7 @@ def order_revenue(
     return joined.select(
         "order_id",
         *attributes,
-        (F.col("items_cents") * F.col("copies")).alias("amount_cents"),
+        (F.col("items_cents") * F.col("copies")).cast("decimal(38,0)").alias("amount_cents"),
     )
 
 

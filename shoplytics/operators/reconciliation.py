@@ -18,7 +18,8 @@ def reconcile_orders(typed: DataFrame, text: DataFrame) -> DataFrame:
     Copies are removed before the join, so an order exported many times reaches
     it once.
     """
-    second = F.date_trunc("second", "order_date")
+    # Cut as text: truncating a time would move it into the session's zone, where an hour may be skipped.
+    second = F.substring(F.col("order_date").cast("string"), 1, 19)
     status = F.coalesce("order_status", F.lit("null"))
     left, right = (
         orders.select(

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions import cents, cents_to_double, cents_to_money, local_date, month_key, year_key
+from shoplytics.functions import cents, cents_to_double, cents_to_money, local_date, month_key, sum_cents, year_key
 from shoplytics.operators.joins import order_revenue
 from shoplytics.sources.tables import canonical_orders
 
@@ -209,14 +209,14 @@ def product_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     per_line = items.groupBy(
         F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id")
     ).agg(
-        F.sum(cents("order_item_subtotal", subtotal)).alias("cents"),
+        sum_cents(cents("order_item_subtotal", subtotal)).alias("cents"),
         F.sum("order_item_quantity").cast("bigint").alias("units"),
     )
     copies = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
     paired = per_line.join(copies, "order_id").select(
         "order_id",
         "product_id",
-        (F.col("cents") * F.col("copies")).alias("cents"),
+        (F.col("cents") * F.col("copies")).cast("decimal(38,0)").alias("cents"),
         (F.col("units") * F.col("copies")).alias("units"),
     )
     per_product = paired.groupBy("product_id").agg(
@@ -252,7 +252,7 @@ def category_monthly_revenue(orders: DataFrame, items: DataFrame, products: Data
     per_line = items.groupBy(
         F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id")
     ).agg(
-        F.sum(cents("order_item_subtotal", subtotal)).alias("cents"),
+        sum_cents(cents("order_item_subtotal", subtotal)).alias("cents"),
         F.sum("order_item_quantity").cast("bigint").alias("units"),
     )
     order_months = orders.groupBy("order_id", month_key("order_date").alias("order_month")).agg(
@@ -262,7 +262,7 @@ def category_monthly_revenue(orders: DataFrame, items: DataFrame, products: Data
         "order_id",
         "order_month",
         "product_id",
-        (F.col("cents") * F.col("copies")).alias("cents"),
+        (F.col("cents") * F.col("copies")).cast("decimal(38,0)").alias("cents"),
         (F.col("units") * F.col("copies")).alias("units"),
     )
     catalogue = products.select("product_id", "product_category_id").distinct()

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoplytics.functions import cents, cents_to_double, epoch_millis_to_utc
+from shoplytics.functions import cents, cents_to_double, epoch_millis_to_utc, sum_cents
 from shoplytics.session import reliable_checkpoint
 from shoplytics.sources.tables import canonical_orders
 from shoplytics.sources.text_lines import checked_order_lines
@@ -157,7 +157,7 @@ def daily_revenue_stream(
     )
     pairs = amounts.unionByName(first_items).join(order_keys, ["order_id", "_salt"])
     daily = pairs.groupBy(F.to_date("order_date").alias("order_date"), "order_status").agg(
-        F.sum(F.col("amount_cents") * F.col("copies")).alias("total_cents"),
+        F.sum(F.col("amount_cents").cast("decimal(20,0)") * F.col("copies")).alias("total_cents"),
         F.sum("first_item").cast("bigint").alias("total_orders"),
     )
     report = daily.select(
@@ -258,7 +258,7 @@ def daily_revenue_late_cutoff_stream(
     pairs = amounts.join(orders, ["order_id", "_salt"]).where("closes IS NULL OR exported_at <= closes")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        per_order = batch.groupBy("order_day", "order_status", "order_id").agg(F.sum("amount_cents").alias("amount_cents"))
+        per_order = batch.groupBy("order_day", "order_status", "order_id").agg(sum_cents("amount_cents").alias("amount_cents"))
         per_order.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(f"{result}/orders")

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from compare import data_dir
 
+from shoplytics.operators.reconciliation import reconcile_orders
 from shoplytics.plans import table_reports as tr
 
 
@@ -79,3 +80,17 @@ def test_retention(spark, folder):
     }
     found = tr.customer_retention(spark, folder).collect()
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_times_are_compared_in_utc(spark):
+    # On 9 March 2014 the clocks of New York went from 02:00 to 03:00.
+    schema = "order_id long, order_date timestamp_ntz, order_customer_id long, order_status string"
+    typed = spark.createDataFrame([(1, dt.datetime(2014, 3, 9, 2, 30), 5, "CLOSED")], schema)
+    text = spark.createDataFrame([(1, dt.datetime(2014, 3, 9, 3, 30), 5, "CLOSED")], schema)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = reconcile_orders(typed, text).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(row) for row in found] == [(1, "order_date")]
