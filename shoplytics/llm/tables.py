@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -17,6 +18,7 @@ from shoplytics.session import checkpoint_root
 
 BATCH_BYTES = 2_500_000
 BROADCAST_ROWS = 1_000_000
+COUNTED_KEYS = 400_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,6 +72,32 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
     return df.mapInArrow(run, schema)
 
 
+def count_keys(df: DataFrame, update: Callable[[Counter, pa.RecordBatch], None], key: str) -> DataFrame:
+    """(``key``, n): the sum of what ``update`` adds to a counter for each batch; ``key`` is a name and a type.
+
+    Each task hands on its counts whenever it holds ``COUNTED_KEYS`` keys.
+    """
+    schema = f"{key}, n long"
+    target = to_arrow_schema(StructType.fromDDL(schema))
+
+    def table(counts: Counter) -> pa.RecordBatch:
+        columns = [pa.array(part, field.type) for part, field in zip((counts.keys(), counts.values()), target)]
+        return pa.RecordBatch.from_arrays(columns, schema=target)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for rows in chain.from_iterable(map(bounded, batches)):
+            update(counts, rows)
+            if len(counts) > COUNTED_KEYS:
+                yield table(counts)
+                counts = Counter()
+        if counts:
+            yield table(counts)
+
+    name = target.names[0]
+    return df.mapInArrow(run, schema).groupBy(name).agg(F.sum("n").alias("n"))
+
+
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], list[tuple]], schema: str) -> DataFrame:
     """Apply ``function`` to the rows of each group; it returns tuples for ``schema``.
 

@@ -53,7 +53,7 @@ def test_equals_plain_scores(spark, monkeypatch, sizes):
 def test_large_weights_are_divided():
     # One term so often that a single column would pass the limit.
     tile = ranked_search.ItemTile([Counter({0: 9_001})], ranked_search.np.array([21_000]))
-    assert tile.weights.shape == (1, 44) and tile.weights.max() <= ranked_search.CELL
+    assert tile.weights.shape == (1, 43) and tile.weights.max() <= ranked_search.CELL
     rows = ranked_search.pa.RecordBatch.from_pydict({"n": [1], "terms": [b"\0\0\0\0"], "counts": [b"\1\0\0\0"]})
     assert tile.scores(ranked_search.DocumentTile(rows, 1, 1)).tolist() == [[9_001 * 21_000 * (1_000_000_000 // 1800)]]
 
