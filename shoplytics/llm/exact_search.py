@@ -10,8 +10,9 @@ score is already beyond a box's bound leave it out.
 Each block first searches one shard, its home. The kth scores found there go
 with the queries to all other shards, which return only what can still matter.
 
-Components are scaled and rounded down to integers, so scores are exact. Values
-beyond ``LIMIT`` after scaling are clipped to it. Vectors that are null or hold
+Components are scaled and rounded down to integers, so scores are exact: in
+double precision while that holds them, else in 64-bit integers. Scores beyond
+64 bits count as the largest or smallest of these. Vectors that are null or hold
 null or non-finite components take no part; vectors are compared with those of
 the same length. Equal scores go to the smaller id. Rows that repeat an id count
 each, but none is a result of its own id.
@@ -34,7 +35,18 @@ NEIGHBOURS = 5
 SHARD_ROWS = 8192
 BLOCK_ROWS = 8192
 LEAF_ROWS = 256
-LIMIT = float(1 << 20)
+DOUBLE_EXACT = float(1 << 53)
+LARGEST = (1 << 63) - 1
+
+
+def products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The exact inner product of each query with each point, as 64-bit integers."""
+    rounded = queries @ points.T
+    if np.abs(queries).max(initial=0) * np.abs(points).max(initial=0) * points.shape[1] < DOUBLE_EXACT:
+        return rounded.astype(np.int64)
+    # Sums of 64-bit integers may pass the limit on the way, as long as the result is within it.
+    whole = np.clip(queries, -LARGEST / 2, LARGEST / 2).astype(np.int64) @ np.clip(points, -LARGEST / 2, LARGEST / 2).astype(np.int64).T
+    return np.where(rounded >= LARGEST, LARGEST, np.where(rounded <= -LARGEST, -LARGEST, whole))
 
 
 @dataclass
@@ -71,12 +83,14 @@ class KDTree:
     def search(self, queries: np.ndarray, own: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """(query's place, id, score) of the k best of each query that score at least ``floor``."""
         up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        best = tuple(np.empty(0, np.int64) for _ in range(3))
         kth = floor.copy()
 
         def bound(place: int, rows: np.ndarray) -> np.ndarray:
             node = self.nodes[place]
-            return up[rows] @ node.high + down[rows] @ node.low
+            # A little more than the sum, for what it loses by rounding.
+            rounding = 1e-12 * ((up[rows] - down[rows]) @ np.maximum(-node.low, node.high).clip(0))
+            return up[rows] @ node.high + down[rows] @ node.low + rounding
 
         everyone = np.arange(len(queries))
         limits = bound(0, everyone)
@@ -92,7 +106,7 @@ class KDTree:
                     limits = bound(half, rows)
                     heapq.heappush(heap, (-limits.max(), half, rows, limits))
                 continue
-            scores = queries[rows] @ self.points[node.start : node.end].T
+            scores = products(queries[rows], self.points[node.start : node.end])
             ids = self.ids[node.start : node.end]
             query, point = np.nonzero((scores >= kth[rows, None]) & (ids != own[rows, None]))
             found = rows[query], ids[point], scores[query, point]
@@ -109,8 +123,7 @@ class KDTree:
 def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows of scaled whole numbers."""
     flat = pa.concat_arrays([chunk.flatten() for chunk in vectors.chunks]).to_numpy(zero_copy_only=False)
-    scaled = np.floor(SCALE * flat.astype(np.float64))
-    return np.clip(scaled, -LIMIT, LIMIT).reshape(len(vectors), -1)
+    return np.floor(SCALE * flat.astype(np.float64)).reshape(len(vectors), -1)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -139,7 +152,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
             tree = KDTree(matrix(points.column("embedding")), points.column("vec_id").to_numpy())
             own = asked.column("query_id").to_numpy()
             place, ids, scores = tree.search(matrix(asked.column("sought")), own, asked.column("floor").to_numpy(), k)
-            found = [own[place], ids, scores.astype(np.int64)]
+            found = [own[place], ids, scores]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
     def run(points: DataFrame, asked: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplytics.llm.tables import ddl, map_batches, read_table
+from shoplytics.llm.tables import ddl, free_name, map_batches, read_table
 
 PROFILE_DOCS = 2_000
 PROFILE_GRAMS = 400
@@ -93,8 +93,12 @@ def learn_profiles(labelled: DataFrame, docs_per_language: int = PROFILE_DOCS) -
 
 
 def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, 1 minus the mean distance as a share of its maximum."""
+    """``docs`` with ``lang_pred`` and ``score``, 1 minus the mean distance as a share of its maximum.
+
+    If ``docs`` has a column of such a name, the new one has an underscore behind it.
+    """
     languages = sorted(profiles)
+    names = free_name(docs, "lang_pred"), free_name(docs, "score")
 
     def batch(rows: pa.RecordBatch) -> dict:
         places = np.full((len(languages), 1 << GRAM_BITS), -PROFILE_GRAMS, np.int32)
@@ -112,16 +116,16 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
             best = int(distance.argmin())
             predicted.append(languages[best])
             scores.append(1 - float(distance[best]) / PROFILE_GRAMS)
-        return dict(zip(rows.schema.names, rows.columns)) | {"lang_pred": predicted, "score": scores}
+        return dict(zip(rows.schema.names, rows.columns)) | dict(zip(names, (predicted, scores)))
 
-    return map_batches(docs, batch, f"{ddl(docs)}, lang_pred string, score double")
+    return map_batches(docs, batch, f"{ddl(docs)}, {names[0]} string, {names[1]} double")
 
 
 def keep_identified(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """``docs`` without those in no language that their own labels teach: no letters, or unlike every profile."""
     found = identify(docs, learn_profiles(docs))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)
-    return found.where(known).select(docs.columns)
+    predicted, score = found.columns[-2:]
+    return found.where((F.col(predicted) != UNDETERMINED) & (F.col(score) >= least_score)).select(docs.columns)
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,14 @@ def ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as no column of ``df`` has, in either case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``BATCH_BYTES`` of text, so that long texts don't fill the memory together."""
     if "text" in batch.schema.names:

@@ -31,11 +31,13 @@ def test_equals_brute_force(spark, monkeypatch, shard, leaf, block):
     # Many equal vectors, and vectors that take no part or are of another length.
     vectors += [(i, [0.5] * 6) for i in range(250, 330)]
     vectors += [(400, None), (401, []), (402, [None] * 6), (403, [float("nan")] * 6), (404, [float("inf")] + [0.0] * 5)]
-    vectors += [(500, [1.0, 2.0]), (501, [3.0, -1.0]), (502, [5000.0] * 6)]
-    queries = set(range(0, 330, 11)) | {400, 402, 403, 500, 502}
+    vectors += [(500, [1.0, 2.0]), (501, [3.0, -1.0]), (502, [5000.0] * 6), (503, [4500.0] * 6), (504, [6000.0] * 6)]
+    # Large numbers that differ by little.
+    vectors += [(510 + i, [2.0**20 + i / 4, 2.0**21 + i % 3, -(2.0**20), 1.0, i / 8, 0.0]) for i in range(9)]
+    queries = set(range(0, 330, 11)) | {400, 402, 403, 500, 502, 503, 512}
     asked = table(spark, [pair for pair in vectors if pair[0] in queries])
     found = exact_search.nearest(table(spark, vectors), asked, 4).collect()
-    assert sorted(map(tuple, found)) == expected([(i, v) if i != 502 else (i, [4096.0] * 6) for i, v in vectors], queries, 4)
+    assert sorted(map(tuple, found)) == expected(vectors, queries, 4)
 
 
 def test_tree_of_many_leaves(monkeypatch):

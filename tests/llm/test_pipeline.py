@@ -27,3 +27,18 @@ def test_stages_in_order(spark, scratch):
     rows = corpus_pipeline.run(spark, scratch).collect()
     assert sorted(row.doc_id for row in rows) == kept[-1]
     assert all(row.intact and len(row.token_ids) for row in rows)
+
+
+def test_clashing_columns_and_an_empty_table(spark, scratch):
+    # Names that the stages use for columns of their own.
+    names = ("score", "Lang_Pred", "count", "hash", "share", "cluster", "kept", "spans", "item_id", "token_ids", "decoded")
+    docs = documents(spark, ["some words of a text", "other words in a text", None], **dict.fromkeys(names, "x"))
+    items = spark.createDataFrame([(1, "nothing of all this")], "item_id long, text string")
+    for name, rows in (("some", docs), ("none", docs.limit(0))):
+        rows.write.parquet(f"{scratch}/{name}/documents.parquet")
+        items.write.parquet(f"{scratch}/{name}/benchmark.parquet")
+        stage_docs = rows
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            stage_docs = stage(spark, stage_docs, scratch + "/" + name)
+            assert stage_docs.columns == docs.columns
+        assert corpus_pipeline.run(spark, f"{scratch}/{name}").count() == (2 if name == "some" else 0)
