@@ -3,7 +3,7 @@
 A document leaks a benchmark item if it holds ``WINDOW`` consecutive words of
 the item (all its words, if fewer) of which ``EQUAL_SHARE`` are the same, the
 others replaced. Words are lower-cased and bordered by white space or ASCII
-punctuation.
+punctuation; of scripts written without blanks each character is a word.
 
 Fixed masks select some of the words at each position and ignore the others.
 Words selected by one mask are hashed; equal hashes in a document and an item
@@ -11,13 +11,15 @@ are hits, and the words around each hit are compared to confirm it. The masks
 are chosen so that every such window holds a hit, wherever its words differ.
 
 The benchmark is read in blocks of bounded size, each sent to all tasks and
-held against all documents. Items of fewer than ``MIN_WORDS`` words or without
-text are too short to tell and never found; a null text leaks nothing.
-Repeated rows count each on its own.
+held against all documents. Items of fewer than ``MIN_WORDS`` words are found as a
+whole and unchanged only, and those of fewer than ``MIN_PASSAGE``, which turn up in
+any text, only in documents that hold nothing else. Items without words are
+never found; a null text leaks nothing. Repeated rows count each on its own.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from itertools import repeat
 
@@ -32,14 +34,25 @@ from shoplytics.llm.words import plain_words
 WINDOW = 15
 EQUAL_SHARE = 0.8
 MIN_WORDS = 8
+MIN_PASSAGE = 4
 # 1: the word counts, 0: it may differ.
 MASKS = ("110111", "11010011", "11100101")
 BLOCK_CHARS = 4_000_000
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
 
 
+def passage_words(text: str | None) -> list[bytes]:
+    """The words of ``text``, with each character of a script without blanks as one."""
+    if text and not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \g<0> ", text)
+    return plain_words(text)
+
+
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """Hash of the selected words at each position; words are numbers, 0 for those no item has."""
     places = [place for place, selected in enumerate(mask) if selected == "1"]
@@ -61,30 +74,37 @@ class SeedIndex:
     """Benchmark items as one array of numbered words, with their seeds sorted by hash for each mask."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        split = [(item, plain_words(text)) for item, text in items]
-        split = [(item, words) for item, words in split if len(words) >= MIN_WORDS]
+        split = [(item, passage_words(text)) for item, text in items]
+        # By all its words, the places of each item that only a whole document can match.
+        self.tiny: dict[tuple[bytes, ...], list[int]] = {}
+        for place, (_, words) in enumerate(split):
+            if 0 < len(words) < MIN_PASSAGE:
+                self.tiny.setdefault(tuple(words), []).append(place)
         self.items = [item for item, _ in split]
         self.vocabulary = {word: n for n, word in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.words = [np.array([self.vocabulary[w] for w in words], np.uint64) for _, words in split]
         self.seeds = []
-        for mask in MASKS:
-            hashes = [seed_hashes(words, mask) for words in self.words]
+        # An item too short for the masks is a seed of its own, with all its words.
+        short = {"1" * len(words) for words in self.words if MIN_PASSAGE <= len(words) < MIN_WORDS}
+        for mask in (*MASKS, *sorted(short)):
+            fits = (lambda n: n >= MIN_WORDS) if mask in MASKS else len(mask).__eq__
+            hashes = [seed_hashes(words if fits(len(words)) else words[:0], mask) for words in self.words]
             item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
             place = np.concatenate([np.arange(len(h)) for h in hashes]) if hashes else np.zeros(0, int)
             joined = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
             order = np.argsort(joined)
             likely = np.zeros(1 << FILTER_BITS, bool)
             likely[joined >> np.uint64(64 - FILTER_BITS)] = True
-            self.seeds.append((joined[order], item[order], place[order], likely))
+            self.seeds.append((mask, joined[order], item[order], place[order], likely))
 
     def leaks(self, texts: list[str | None]) -> list[tuple[int, int, int]]:
         """(text's place, item's place, most equal words in a window) of every leak."""
-        split = [plain_words(text) for text in texts]
+        split = [passage_words(text) for text in texts]
         ends = np.cumsum([len(words) for words in split])
         number = self.vocabulary.get
         words = np.fromiter((n for part in split for n in map(number, part, repeat(0))), np.uint64, int(ends[-1]))
         found = set()
-        for mask, (seeds, items, places, likely) in zip(MASKS, self.seeds):
+        for mask, seeds, items, places, likely in self.seeds:
             hashes = seed_hashes(words, mask)
             at = np.flatnonzero((hashes & np.uint64(1) > 0) & likely[hashes >> np.uint64(64 - FILTER_BITS)])
             first = np.searchsorted(seeds, hashes[at], "left")
@@ -92,7 +112,7 @@ class SeedIndex:
             hit = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             at = np.repeat(at, count)
             found.update(zip(np.searchsorted(ends, at, "right").tolist(), items[hit].tolist(), (at - places[hit]).tolist()))
-        best: dict[tuple[int, int], int] = {}
+        best = {(i, item): len(words) for i, words in enumerate(split) for item in self.tiny.get(tuple(words[:MIN_PASSAGE]), ())}
         for text, item, shift in found:
             equal, needed = self.most_equal(words, int(ends[text]) - len(split[text]), int(ends[text]), item, shift)
             if equal >= needed:
@@ -104,7 +124,7 @@ class SeedIndex:
         own = self.words[item]
         window = min(WINDOW, len(own))
         low, high = max(start, shift), min(end, shift + len(own))
-        needed = int(np.ceil(EQUAL_SHARE * window))
+        needed = int(np.ceil(EQUAL_SHARE * window)) if len(own) >= MIN_WORDS else window
         if high - low < window:
             return 0, needed
         equal = np.cumsum(np.append(0, words[low:high] == own[low - shift : high - shift]))
