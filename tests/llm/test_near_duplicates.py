@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 from corpora import documents, sentence
+from pyspark.sql import functions as F
 
 from shoplytics.llm import near_duplicates
 from shoplytics.llm.components import connected_components
@@ -48,6 +49,7 @@ def mutated(rng, words, edits):
 def test_components_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "KEY_BLOCK", block)
     monkeypatch.setattr(near_duplicates, "SET_BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", block)
     rng = random.Random(11)
     texts = [None, "", " \t\n", "two words", "Two  WORDS", "ÉA two words", "éa two words", "a b c", "a b c"]
     for _ in range(12):
@@ -65,13 +67,38 @@ def test_components_equal_all_pairs(spark, monkeypatch, block):
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
+def test_work_grows_with_the_size_of_a_group(spark, monkeypatch):
+    for name, value in {"KEY_BLOCK": 20, "SET_BLOCK": 10, "PART_ROWS": 25}.items():
+        monkeypatch.setattr(near_duplicates, name, value)
+    plain, compared = near_duplicates.map_groups, []
+
+    def counting(df, *args):
+        compared.append(df.count())
+        return plain(df, *args)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    rng = random.Random(12)
+    base = sentence(rng, 300)
+    # Copies of one text that are linked to it, but hardly ever to each other.
+    texts = [" ".join(mutated(rng, base, 7)) for _ in range(400)]
+    texts[123] = " ".join(base)
+    rows = []
+    for size in (200, 400):
+        compared.clear()
+        found = near_duplicates.near_duplicates(documents(spark, texts[:size])).collect()
+        assert {row.doc_id: row.component_id for row in found} == expected(texts[:size])[1]
+        rows.append(sum(compared))
+    assert rows[1] < 2.5 * rows[0]
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = documents(spark, [text, text, None, None, "other words here", text + " more"])
     docs = docs.unionAll(docs.where("doc_id = 4")).unionAll(docs.where("doc_id < 2").selectExpr("null", "text", "lang", "source", "n_chars"))
-    kept = near_duplicates.deduplicate(docs)
+    other = docs.where("doc_id = 4").withColumn("text", F.lit("a different text with this id"))
+    kept = near_duplicates.deduplicate(docs.unionAll(other))
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.where("doc_id IS NOT NULL").collect()) == [0, 2, 3, 4]
+    assert sorted(row.doc_id for row in kept.where("doc_id IS NOT NULL").collect()) == [0, 2, 3, 4, 4]
     assert kept.where("doc_id IS NULL").count() == 2
 
 
