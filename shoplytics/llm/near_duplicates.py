@@ -14,12 +14,12 @@ cheap and wide to exact:
 3. Inside each cluster the full shingle sets are compared, which alone decides
    on links. Components of these links are the groups of near duplicates.
 
-Documents under one index key, and those of one cluster, form a crowd. A small
-crowd is compared in one task, which passes on just a spanning set of links. In
-a larger one all are first compared with ``PIVOTS`` central members, those that
-share index keys with most others. Members that these tie together need not be
-compared with each other any more; only the others are, block by block, with
-all. So the work for many near copies of one text grows with their number.
+Index keys that very many documents share are compared as pairs of blocks. So
+would be a large cluster, but its shingle sets are long. So its members are
+first compared with ``PIVOTS`` central ones, those that share index keys with most
+others. Members that these tie together need not be compared with each other any
+more; only the others are, block by block, with all. For many near copies of one
+text the shingle sets sent to tasks so grow with their number.
 
 At the similarity threshold about 1.5 links in 100,000 have signatures further
 apart than ``MAX_DISTANCE``; above it the share falls quickly.
@@ -32,7 +32,6 @@ one document.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +122,16 @@ def index_keys(signatures: DataFrame) -> DataFrame:
     return map_batches(signatures, batch, "key long, doc_id long")
 
 
+def in_blocks(df: DataFrame, group: str, size: str, block: int) -> DataFrame:
+    """Each row once for every pair of blocks it belongs to (``first``, ``second``), for groups of ``size`` rows."""
+    blocks = F.ceil(F.col(size) / block).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    return df.withColumns({"own": own, "other": other}).withColumns(
+        {"first": F.least("own", "other"), "second": F.greatest("own", "other")}
+    ).drop("own", "other", size)
+
+
 def spanning_links(ids: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
     """Ties each document to the smallest that it reaches; ``near(i, rest)`` tells which of ``rest`` are linked to i."""
     links = []
@@ -168,12 +177,6 @@ def similar_sets(rows: pa.Table) -> list[tuple[int, int]]:
     return spanning_links(ids, lambda i, rest: linked[i, rest])
 
 
-def close_to(pivot: bytes, others: list[bytes]) -> np.ndarray:
-    """Which of ``others`` have a signature close to that of ``pivot``."""
-    symbols = np.frombuffer(b"".join(others), np.uint16).reshape(len(others), -1)
-    return (symbols != np.frombuffer(pivot, np.uint16)).sum(axis=1) <= MAX_DISTANCE
-
-
 def similar_to(pivot: bytes, others: list[bytes]) -> np.ndarray:
     """Which of ``others`` have a shingle set similar to that of ``pivot``."""
     own, held = np.frombuffer(pivot, np.uint64), np.frombuffer(b"".join(others), np.uint64)
@@ -183,72 +186,61 @@ def similar_to(pivot: bytes, others: list[bytes]) -> np.ndarray:
     return 100 * shared >= SIMILARITY * (sizes + len(own) - shared)
 
 
-@dataclass
-class Comparison:
-    """How the members of crowds are compared."""
+def cluster_links(members: DataFrame, load_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(left, right): links by which all similar documents of a cluster are connected.
 
-    column: str
-    block: int
-    # Adds ``column`` to rows of members.
-    load: Callable[[DataFrame], DataFrame]
-    all_pairs: Callable[[pa.Table], list[tuple[int, int]]]
-    with_pivot: Callable[[bytes, list[bytes]], np.ndarray]
-
-
-def crowd_links(members: DataFrame, weights: DataFrame, comparison: Comparison) -> DataFrame:
-    """(left, right): links by which all that is near in a crowd is connected, of ``members`` (crowd, size, doc_id)."""
-    column, block, with_pivot = comparison.column, comparison.block, comparison.with_pivot
-    pair = "left long, right long"
-    small = comparison.load(members.where(F.col("size") <= block)).select("crowd", "doc_id", column)
-    links = map_groups(small, ["crowd"], comparison.all_pairs, pair)
-    many = members.where(F.col("size") > block)
+    ``members`` has cluster, size, doc_id and weight; ``load_sets`` adds their ``shingles``.
+    """
+    pair, columns = "left long, right long", ["cluster", "doc_id", "shingles"]
+    small = load_sets(members.where(F.col("size") <= SET_BLOCK)).select(columns)
+    links = map_groups(small, ["cluster"], similar_sets, pair)
+    many = members.where(F.col("size") > SET_BLOCK)
     if many.isEmpty():
         return links
-    large = stored(comparison.load(many).join(weights, "doc_id"))
+    large = stored(load_sets(many))
 
     def compare(rows: pa.Table) -> list[tuple]:
         pivot, ids = rows.column("pivot").to_numpy(), rows.column("doc_id").to_numpy()
-        held, members = rows.column(column), np.flatnonzero(pivot < 0)
+        held, members = rows.column("shingles"), np.flatnonzero(pivot < 0)
         others, found = held.take(pa.array(members)).to_pylist(), []
         for place in np.flatnonzero(pivot >= 0) if others else ():
-            linked = ids[members[with_pivot(held[int(place)].as_py(), others)]].tolist()
-            found += [(rows.column("crowd")[0].as_py(), int(pivot[place]), int(ids[place]), i) for i in linked]
+            linked = ids[members[similar_to(held[int(place)].as_py(), others)]].tolist()
+            found += [(rows.column("cluster")[0].as_py(), int(pivot[place]), int(ids[place]), i) for i in linked]
         return found
 
     parts = F.ceil(F.col("size") / PART_ROWS)
-    central = F.row_number().over(Window.partitionBy("crowd").orderBy(F.desc("weight"), "doc_id"))
-    columns = ["crowd", "doc_id", column]
+    central = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("weight"), "doc_id"))
     each = large.select(*columns, F.lit(-1).alias("pivot"), F.pmod(F.xxhash64("doc_id"), parts).alias("part"))
     pivots = large.withColumn("pivot", central - 1).where(F.col("pivot") < PIVOTS)
     pivots = pivots.select(*columns, "pivot", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
     tied = stored(
-        map_groups(each.unionAll(pivots), ["crowd", "part"], compare, f"crowd long, pivot int, {pair}")
+        map_groups(each.unionAll(pivots), ["cluster", "part"], compare, f"cluster long, pivot int, {pair}")
     )
 
     # Of the pivots, those that share a member with the first or with one tied to it, as bits.
-    bits = tied.groupBy("crowd", F.col("right").alias("doc_id")).agg(F.bit_or(F.expr("shiftleft(1, pivot)")).alias("bits"))
+    bits = tied.groupBy("cluster", F.col("right").alias("doc_id")).agg(F.bit_or(F.expr("shiftleft(1, pivot)")).alias("bits"))
     together = F.lit(1)
     for _ in range(PIVOTS):
         together = F.aggregate(
             "sets", together, lambda held, new: F.when(held.bitwiseAND(new) != 0, held.bitwiseOR(new)).otherwise(held)
         )
-    main = bits.groupBy("crowd").agg(F.collect_set("bits").alias("sets")).select("crowd", together.alias("main"))
-    done = bits.join(main, "crowd").where(F.col("bits").bitwiseAND(F.col("main")) != 0).select("crowd", "doc_id", F.lit(True).alias("done"))
-    marked = large.join(done, ["crowd", "doc_id"], "left")
-    still_open = marked.groupBy("crowd").agg(F.count_if(F.col("done").isNull()).alias("open")).where("open > 0")
+    main = bits.groupBy("cluster").agg(F.collect_set("bits").alias("sets")).select("cluster", together.alias("main"))
+    done = bits.join(main, "cluster").where(F.col("bits").bitwiseAND(F.col("main")) != 0).select("cluster", "doc_id", F.lit(True).alias("done"))
+    marked = large.join(done, ["cluster", "doc_id"], "left")
+    still_open = marked.groupBy("cluster").agg(F.count_if(F.col("done").isNull()).alias("open")).where("open > 0")
 
     # Each open member meets all blocks, and each block all blocks of open members.
-    rows, columns_of_blocks = F.ceil(F.col("open") / block), F.ceil(F.col("size") / block)
-    every = marked.join(still_open, "crowd").withColumn("own", F.pmod(F.xxhash64("doc_id"), columns_of_blocks))
+    down, across = (F.ceil(F.col(name) / SET_BLOCK) for name in ("open", "size"))
+    every = marked.join(still_open, "cluster").withColumn("own", F.pmod(F.xxhash64("doc_id"), across))
     zero = F.lit(0).cast("long")
-    met = every.select(*columns, F.explode(F.sequence(zero, rows - 1)).alias("first"), F.col("own").alias("second"))
+    met = every.select(*columns, F.explode(F.sequence(zero, down - 1)).alias("first"), F.col("own").alias("second"))
     opened = (
         every.where("done IS NULL")
-        .withColumn("second", F.explode(F.sequence(zero, columns_of_blocks - 1)))
+        .withColumn("second", F.explode(F.sequence(zero, across - 1)))
         .where("second <> own")
-        .select(*columns, F.pmod(F.hash("doc_id"), rows).alias("first"), "second")
+        .select(*columns, F.pmod(F.hash("doc_id"), down).alias("first"), "second")
     )
-    rest = map_groups(met.unionAll(opened), ["crowd", "first", "second"], comparison.all_pairs, pair)
+    rest = map_groups(met.unionAll(opened), ["cluster", "first", "second"], similar_sets, pair)
     return links.unionAll(tied.select("left", "right")).unionAll(rest)
 
 
@@ -262,26 +254,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signatures = first.select(F.col("first_id").alias("doc_id"), "signature")
 
     keys = index_keys(signatures)
-    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    listed = stored(keys.join(shared, "key").withColumnRenamed("key", "crowd"))
-    weights = listed.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    by_signature = Comparison(
-        "signature", KEY_BLOCK, lambda members: members.join(signatures, "doc_id"), close_signatures, close_to
+    shared = keys.groupBy("key").agg(F.count("*").alias("sharing")).where("sharing > 1")
+    listed = stored(keys.join(shared, "key"))
+    close = map_groups(
+        in_blocks(listed.join(signatures, "doc_id"), "key", "sharing", KEY_BLOCK),
+        ["key", "first", "second"],
+        close_signatures,
+        "left long, right long",
     )
-    close = crowd_links(listed, weights, by_signature)
-    clusters = stored(connected_components(close).withColumnsRenamed({"node": "doc_id", "component": "crowd"}))
+    clusters = stored(connected_components(close).withColumnsRenamed({"node": "doc_id", "component": "cluster"}))
 
     def sets(rows: pa.RecordBatch) -> dict:
         found = [shingles(text).tobytes() for text in rows.column("text").to_pylist()]
-        return {name: rows.column(name) for name in ("doc_id", "crowd", "size")} | {"shingles": found}
+        return {name: rows.column(name) for name in ("doc_id", "cluster", "size", "weight")} | {"shingles": found}
 
     def load_sets(members: DataFrame) -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(members), "doc_id")
-        return map_batches(texts, sets, "doc_id long, crowd long, size long, shingles binary")
+        return map_batches(texts, sets, "doc_id long, cluster long, size long, weight long, shingles binary")
 
-    sizes = clusters.groupBy("crowd").agg(F.count("*").alias("size"))
-    members = stored(clusters.join(sizes, "crowd"))
-    links = crowd_links(members, weights, Comparison("shingles", SET_BLOCK, load_sets, similar_sets, similar_to))
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
+    weights = listed.groupBy("doc_id").agg(F.sum("sharing").alias("weight"))
+    links = cluster_links(stored(clusters.join(sizes, "cluster").join(weights, "doc_id")), load_sets)
     components = connected_components(links).withColumnRenamed("node", "first_id")
     smallest = first.select("digest", "first_id").join(components, "first_id", "left")
     component = smallest.select("digest", F.coalesce("component", "first_id").alias("linked_id"))

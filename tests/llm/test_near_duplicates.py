@@ -67,13 +67,13 @@ def test_components_equal_all_pairs(spark, monkeypatch, block):
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
-def test_work_grows_with_the_size_of_a_group(spark, monkeypatch):
+def test_sets_sent_grow_with_the_size_of_a_group(spark, monkeypatch):
     for name, value in {"KEY_BLOCK": 20, "SET_BLOCK": 10, "PART_ROWS": 25}.items():
         monkeypatch.setattr(near_duplicates, name, value)
     plain, compared = near_duplicates.map_groups, []
 
     def counting(df, *args):
-        compared.append(df.count())
+        compared.append(df.count() if "shingles" in df.columns else 0)
         return plain(df, *args)
 
     monkeypatch.setattr(near_duplicates, "map_groups", counting)
