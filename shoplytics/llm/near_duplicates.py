@@ -211,8 +211,9 @@ def cluster_links(members: DataFrame, load_sets: Callable[[DataFrame], DataFrame
     parts = F.ceil(F.col("size") / PART_ROWS)
     central = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("weight"), "doc_id"))
     each = large.select(*columns, F.lit(-1).alias("pivot"), F.pmod(F.xxhash64("doc_id"), parts).alias("part"))
-    pivots = large.withColumn("pivot", central - 1).where(F.col("pivot") < PIVOTS)
-    pivots = pivots.select(*columns, "pivot", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    # A plain limit on the rank, which Spark applies in each task before it shuffles.
+    pivots = large.withColumn("rank", central).where(F.col("rank") <= PIVOTS)
+    pivots = pivots.select(*columns, (F.col("rank") - 1).alias("pivot"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
     tied = stored(
         map_groups(each.unionAll(pivots), ["cluster", "part"], compare, f"cluster long, pivot int, {pair}")
     )
