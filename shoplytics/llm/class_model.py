@@ -39,7 +39,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.tables import count_keys, map_batches, read_table, stored
+from shoplytics.llm.tables import count_in_tasks, count_keys, map_batches, read_table, stored
 
 CLASSES = 50
 # The classes after those of known words: unseen words, the end of a text, and words whose class is still open.
@@ -214,9 +214,11 @@ def place_rare_words(docs: DataFrame, numbers: dict[bytes, int], own: np.ndarray
             sides = np.stack([states[rare], states[rare + 2]], axis=1).tobytes()
             counts.update([words[place] + sides[2 * i : 2 * i + 2] for i, place in enumerate(rare.tolist())])
 
-    token = count_keys(docs.select("text"), update, "token binary")
+    token = count_in_tasks(docs.select("text"), update, "token binary")
     sides = token.selectExpr("substring(token, 1, length(token) - 2) AS word", "substring(token, -2) AS sides", "n")
-    grouped = sides.groupBy("word").agg(
+    # Dealt out by word, both sums need no further shuffle.
+    summed = sides.repartition("word").groupBy("word", "sides").agg(F.sum("n").alias("n"))
+    grouped = summed.groupBy("word").agg(
         F.sum("n").alias("n"), F.collect_list("sides").alias("sides"), F.collect_list("n").alias("times")
     )
 

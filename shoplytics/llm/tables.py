@@ -80,10 +80,10 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
     return df.mapInArrow(run, schema)
 
 
-def count_keys(df: DataFrame, update: Callable[[Counter, pa.RecordBatch], None], key: str) -> DataFrame:
-    """(``key``, n): the sum of what ``update`` adds to a counter for each batch; ``key`` is a name and a type.
+def count_in_tasks(df: DataFrame, update: Callable[[Counter, pa.RecordBatch], None], key: str) -> DataFrame:
+    """(``key``, n): what ``update`` adds to a counter for each batch; ``key`` is a name and a type.
 
-    Each task hands on its counts whenever it holds ``COUNTED_KEYS`` keys.
+    A key comes more than once: from each task, and again whenever a task holds ``COUNTED_KEYS`` keys.
     """
     schema = f"{key}, n long"
     target = to_arrow_schema(StructType.fromDDL(schema))
@@ -102,8 +102,12 @@ def count_keys(df: DataFrame, update: Callable[[Counter, pa.RecordBatch], None],
         if counts:
             yield table(counts)
 
-    name = target.names[0]
-    return df.mapInArrow(run, schema).groupBy(name).agg(F.sum("n").alias("n"))
+    return df.mapInArrow(run, schema)
+
+
+def count_keys(df: DataFrame, update: Callable[[Counter, pa.RecordBatch], None], key: str) -> DataFrame:
+    """(``key``, n): the sum of what ``update`` adds to counters, with one row for each key."""
+    return count_in_tasks(df, update, key).groupBy(key.split()[0]).agg(F.sum("n").alias("n"))
 
 
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], list[tuple]], schema: str) -> DataFrame:
