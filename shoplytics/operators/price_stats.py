@@ -19,7 +19,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions import rounded_mean_cents
+from shoplytics.functions import cents_to_double, month_key, rounded_mean_cents
 
 DEFAULT_CAP = 100
 
@@ -118,3 +118,38 @@ __all__ = [
     "category_price_stats_rows",
     "kept_products",
 ]
+
+
+def sales_price_drift(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Products sold at another unit price than the catalogue's, month by month.
+
+    Takes the table of sold item lines and canonical products. One row per product
+    and order month (null without a date) in which at least one line has another
+    price; products without a catalogue price are left out. Columns: product_id,
+    order_month, catalogue_price, item_lines (all of that month), drifted_lines,
+    min_paid_price, max_paid_price and mean_paid_price (per line, unrounded).
+
+    Lines are counted per price before they meet the catalogue, so best sellers
+    arrive as a few rows.
+    """
+    prices = products.where(F.col("product_price").isNotNull())
+    prices = prices.select("product_id", F.col("product_price").alias("catalogue_price")).distinct()
+    paid = sales.groupBy(
+        F.col("order_item_product_id").alias("product_id"),
+        month_key("order_date").alias("order_month"),
+        F.col("order_item_product_price").alias("paid_price"),
+    ).agg(F.count("*").alias("lines"))
+    priced_lines = F.sum(F.when(F.col("paid_price").isNotNull(), F.col("lines")))
+    paid_cents = F.sum((F.col("paid_price") * 100).cast("decimal(18,0)") * F.col("lines"))
+    return (
+        paid.join(prices, "product_id")
+        .groupBy("product_id", "order_month", "catalogue_price")
+        .agg(
+            F.sum("lines").alias("item_lines"),
+            F.sum(F.when(F.col("paid_price") != F.col("catalogue_price"), F.col("lines")).otherwise(0)).alias("drifted_lines"),
+            F.min("paid_price").alias("min_paid_price"),
+            F.max("paid_price").alias("max_paid_price"),
+            (cents_to_double(paid_cents) / priced_lines).alias("mean_paid_price"),
+        )
+        .where(F.col("drifted_lines") > 0)
+    )

@@ -2,7 +2,7 @@
 
 Each function takes a session and a folder holding the exports as Parquet
 tables (``shop_orders``, ``order_lines``, ``order_items``, ``products``,
-``product_lines``) and returns the report as a DataFrame. Filters that can
+``product_lines``, ``order_feed``, ``item_feed``) and returns the report as a DataFrame. Filters that can
 be stated on stored columns are applied before the canonical mapping, so
 they reach the Parquet scan as pushed filters. Reports that write files
 put them in a new folder under the session's shared checkpoint folder.
@@ -15,9 +15,20 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.functions import month_bounds_millis
-from shoplytics.operators import baskets, customers, data_quality, joins, order_counts, price_stats, reconciliation, revenue
-from shoplytics.plans import order_text_job, price_job, revenue_job, sales_job, sql_reports
+from shoplytics.functions import epoch_millis_to_utc, month_bounds_millis
+from shoplytics.operators import (
+    baskets,
+    customers,
+    data_quality,
+    forecast,
+    joins,
+    order_counts,
+    price_stats,
+    reconciliation,
+    revenue,
+    timeliness,
+)
+from shoplytics.plans import catalogue_job, order_text_job, price_job, revenue_job, sales_job, sql_reports
 from shoplytics.session import run_folder
 from shoplytics.sinks.exports import read_lines_numbered, write_csv_report
 from shoplytics.sources import tables, text_lines
@@ -196,6 +207,51 @@ def load_sales_table(spark: SparkSession, data_dir: str, path: str | None = None
     )
 
 
+def load_product_catalogue(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The whole catalogue load: publish one product table under ``path``, the typed export filled from
+    the text export, and set aside malformed lines and conflicts; returns the published table."""
+    out = path or run_folder(spark, "catalogue")
+    products = tables.canonical_products(tables.read_table(spark, data_dir, "products"))
+    lines = _lines(spark, data_dir, "product_lines")
+    return catalogue_job.run(spark, products, lines, f"{out}/catalogue", f"{out}/quarantine", f"{out}/conflicts")
+
+
+def sales_price_drift(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Products whose paid unit price departs from the catalogue price, month by month, from the sales
+    table, which is published under ``path`` first."""
+    products = tables.canonical_products(tables.read_table(spark, data_dir, "products"))
+    return price_stats.sales_price_drift(load_sales_table(spark, data_dir, path), products)
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The order and the item feed with their times as UTC wall-clock timestamps."""
+    exported = epoch_millis_to_utc("exported_at")
+    orders = tables.read_table(spark, data_dir, "order_feed").withColumn("order_date", epoch_millis_to_utc("order_date"))
+    return orders.withColumn("exported_at", exported), tables.read_table(spark, data_dir, "item_feed").withColumn(
+        "exported_at", exported
+    )
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue kept changing as late orders and items were exported."""
+    return timeliness.revenue_restatements(*_feeds(spark, data_dir))
+
+
+def order_export_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the order time orders and items are exported, per month and status."""
+    return timeliness.order_export_lag(*_feeds(spark, data_dir))
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str, months_ahead: int = 3) -> DataFrame:
+    """Units of every product to expect in each of the next ``months_ahead`` months."""
+    return forecast.forecast_product_demand(_orders(spark, data_dir), _items(spark, data_dir), months_ahead)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 by how recently, how often and for how much they ordered."""
+    return customers.customer_segments(_orders(spark, data_dir), tables.read_table(spark, data_dir, "order_items"))
+
+
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by the month of their first order, and how many order again in later months."""
     return customers.customer_retention(_orders(spark, data_dir))

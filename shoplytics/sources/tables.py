@@ -53,6 +53,13 @@ STORED_SCHEMAS = {
         "product_id bigint, product_category_id int, product_name string, product_description string, "
         "product_price float, product_image string"
     ),
+    "order_feed": (
+        "order_id bigint, order_date bigint, order_customer_id bigint, order_status string, exported_at bigint"
+    ),
+    "item_feed": (
+        "order_item_id bigint, order_item_order_id bigint, order_item_quantity int, order_item_subtotal float, "
+        "exported_at bigint"
+    ),
     "order_lines": "value string",
     "product_lines": "value string",
 }

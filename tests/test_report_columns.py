@@ -69,6 +69,17 @@ COLUMNS = {
     "load_sales_table": "order_item_id:bigint,order_id:bigint,order_date:timestamp_ntz,order_customer_id:bigint,"
                         "order_status:string,order_item_product_id:bigint,product_category_id:int,product_name:string,"
                         "order_item_quantity:int,order_item_subtotal:decimal(18,2),order_item_product_price:decimal(18,2)",
+    "load_product_catalogue": "product_id:bigint,product_category_id:int,product_name:string,product_description:string,"
+                              "product_price:decimal(18,2),product_image:string",
+    "sales_price_drift": "product_id:bigint,order_month:string,catalogue_price:decimal(18,2),item_lines:bigint,"
+                         "drifted_lines:bigint,min_paid_price:decimal(18,2),max_paid_price:decimal(18,2),"
+                         "mean_paid_price:double",
+    "revenue_restatements": "order_month:string,known_month:string,added_amount:double,known_amount:double",
+    "order_export_lag": "feed:string,order_month:string,order_status:string,row_count:bigint,median_lag_hours:double,"
+                        "p90_lag_hours:double,p99_lag_hours:double,max_lag_hours:double",
+    "forecast_product_demand": "product_id:bigint,forecast_month:string,expected_units:double",
+    "customer_segments": "order_customer_id:bigint,last_order_date:date,total_orders:bigint,total_amount:double,"
+                         "recency_score:int,frequency_score:int,amount_score:int",
     "customer_retention": "cohort_month:string,months_later:int,active_customers:bigint,cohort_customers:bigint,"
                           "retention:double",
     "products_bought_together": "product_id_a:bigint,product_id_b:bigint,orders_together:bigint,orders_a:bigint,"
