@@ -5,10 +5,12 @@ host and its subdomains whose path starts with the rule's; the longest fitting
 rule decides. URLs that rules decide are also the labelled examples from which
 the trees learn to judge all others, by lexical features only: lengths, depth,
 shares of digits and punctuation, character entropy, number of parameters, and
-how often labelled URLs under the same top-level suffix are blocked.
+how often labelled URLs under the same top-level suffix are blocked. That share
+never includes the URL's own label: labelled URLs are split in two halves, and
+each learns from the other half's shares.
 
-The trees are fitted on a bounded sample of about ``TRAIN_ROWS`` labelled URLs,
-chosen by a hash of the URL. If all labels agree, so do all verdicts; without
+The trees are fitted on a bounded sample of about ``TRAIN_ROWS`` different labelled
+URLs, chosen by a hash of the URL; copies of a URL count once. If all labels agree, so do all verdicts; without
 any labels, URLs are allowed. A URL that is null or lacks ``://`` has an empty
 host and path and is judged by the trees. Repeated rows are judged alike.
 """
@@ -42,7 +44,7 @@ PRIOR_ROWS = 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = (
     "url_length", "host_length", "path_length", "host_labels", "depth", "digit_share",
-    "mark_share", "entropy", "parameters", "suffix_blocked", "suffix_rows",
+    "mark_share", "entropy", "parameters", "suffix_blocked",
 )
 
 
@@ -97,25 +99,35 @@ def judge(pages: DataFrame, rules: Mapping[str, str] = RULES, train_rows: int =
     blocked = F.col("rule").isin([rule for rule, verdict in rules.items() if verdict == BLOCK]).cast("double")
     rows = ruled.withColumn("label", blocked)
 
-    # One row for each top-level suffix.
+    labelled = rows.where("label IS NOT NULL").dropDuplicates(["url"])
+    half = F.pmod(F.crc32(F.col("url").cast("binary")), F.lit(2))
+    # One row for each top-level suffix, with the counts of either half.
     suffixes = stored(
-        rows.where("label IS NOT NULL").groupBy("suffix").agg(F.count("*").alias("rows"), F.sum("label").alias("blocked"))
+        labelled.groupBy("suffix").agg(
+            *[F.count_if(half == n).alias(f"rows_{n}") for n in (0, 1)],
+            *[F.sum(F.when(half == n, F.col("label")).otherwise(0)).alias(f"blocked_{n}") for n in (0, 1)],
+        )
     )
-    labelled, total_blocked = suffixes.agg(F.sum("rows"), F.sum("blocked")).first()
-    if not labelled or total_blocked in (0, labelled):
-        verdict = F.lit(BLOCK if labelled and total_blocked else ALLOW)
+    urls, blocked_urls = suffixes.agg(F.sum(F.expr("rows_0 + rows_1")), F.sum(F.expr("blocked_0 + blocked_1"))).first()
+    if not urls or blocked_urls in (0, urls):
+        verdict = F.lit(BLOCK if urls and blocked_urls else ALLOW)
     else:
-        prior = total_blocked / labelled
-        suffix_rows = F.coalesce("rows", F.lit(0))
-        suffix_blocked = (F.coalesce("blocked", F.lit(0)) + PRIOR_ROWS * prior) / (suffix_rows + PRIOR_ROWS)
-        rows = rows.join(suffixes, "suffix", "left").withColumns(
-            {"suffix_blocked": suffix_blocked, "suffix_rows": F.log1p(suffix_rows)}
-        )
-        rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-        chosen = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < 1_000_000 * train_rows / labelled
-        sample = stored(rows.where("label IS NOT NULL").where(chosen).select("features", "label").coalesce(4))
+
+        def from_others(name: str) -> Column:
+            """A suffix's count without the half that holds a labelled URL itself."""
+            first, second = (F.coalesce(f"{name}_{n}", F.lit(0)) for n in (0, 1))
+            return F.when(F.col("label").isNull(), first + second).when(half == 0, second).otherwise(first)
+
+        def with_features(urls: DataFrame) -> DataFrame:
+            share = (from_others("blocked") + PRIOR_ROWS * prior) / (from_others("rows") + PRIOR_ROWS)
+            known = urls.join(suffixes, "suffix", "left").withColumn("suffix_blocked", share)
+            return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
+
+        prior = blocked_urls / urls
+        chosen = F.pmod(F.xxhash64("url"), F.lit(1 << 40)) < (1 << 40) * train_rows / urls
+        sample = stored(with_features(labelled.where(chosen)).select("features", "label").coalesce(4))
         trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, checkpointInterval=-1).fit(sample)
-        rows = trees.transform(rows)
+        rows = trees.transform(with_features(rows))
         verdict = F.when(F.col("prediction") == 1, BLOCK).otherwise(ALLOW)
     decided = F.when(F.col("label") == 1, BLOCK).when(F.col("label") == 0, ALLOW).otherwise(verdict)
     return rows.select("page_id", "host", "path", "rule", decided.alias("verdict"))

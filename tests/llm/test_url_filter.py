@@ -41,6 +41,15 @@ def test_trees_learn_from_ruled_urls(spark):
     assert [row.verdict for row in rows] == ["allow", "block"]
 
 
+def test_suffixes_without_labels_are_judged_by_the_rest_of_the_url(spark):
+    rules = {"com/": "allow", "net/es/": "block"}
+    labelled = [f"http://a{i}.com/en/{i}" for i in range(200)] + [f"http://a{i}.net/es/{i}" for i in range(60)]
+    copies = ["http://a1.net/es/1"] * 2_000
+    new = [f"http://a{i}.org/en/{i}" for i in range(40)]
+    found = url_filter.judge(pages(spark, [*labelled, *copies, *new]), rules).where("host LIKE '%.org'").collect()
+    assert len(found) == 40 and {row.verdict for row in found} == {"allow"}
+
+
 @pytest.mark.parametrize("urls,verdict", [(["http://a.org/"], "allow"), (["http://a.org/", "http://a.net/es/"], "block")])
 def test_labels_of_one_kind_or_none(spark, urls, verdict):
     assert url_filter.judge(pages(spark, urls)).where("page_id = 0").first().verdict == verdict
