@@ -4,8 +4,10 @@ Three patterns find secrets of known forms: values assigned to names such as
 ``password`` or ``token``, cloud access keys, and long hexadecimal strings. The
 token-efficiency test finds the rest: a tokenizer's vocabulary covers words in
 few tokens, while a random string breaks into tokens of one or two characters.
-Long unbroken strings with few characters per token are reported, as are their
-parts between separators, so that words around a key don't hide it. Exceptions are
+Long unbroken strings with few letters and digits per token are reported, as are
+their parts between separators, so that words around a key don't hide it. A string
+must look random to two vocabularies, an English and a multilingual one, so that
+foreign words, paths and dates stay. Exceptions are
 digests and identifiers that are random but not secret: hexadecimal digests of
 common lengths, UUIDs, numbers, checksums that name their kind, and embedded data.
 
@@ -60,15 +62,24 @@ DATA_PREFIX = "base64,"
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(path), special_tokens={})
+def tokenizers(paths: tuple[str, ...]) -> tuple[tiktoken.Encoding, ...]:
+    return tuple(
+        tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(path), special_tokens={})
+        for path in paths
+    )
 
 
-def is_random(value: str, encoding: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> bool:
-    """Whether a string takes many tokens for its length and is no number, digest, identifier or ruled line."""
+def is_random(value: str, encodings: tuple[tiktoken.Encoding, ...], chars_per_token: float = CHARS_PER_TOKEN) -> bool:
+    """Whether a string takes many tokens for its length in each encoding and is no number, digest,
+    identifier or ruled line. Separators, and tokens of nothing else, don't count."""
     if KNOWN.fullmatch(value):
         return False
-    return len(value) < chars_per_token * len(encoding.encode_ordinary(value))
+    chars = sum(map(str.isalnum, value))
+
+    def tokens(encoding: tiktoken.Encoding) -> int:
+        return sum(any(map(str.isalnum, encoding.decode([token]))) for token in encoding.encode_ordinary(value))
+
+    return all(chars < chars_per_token * tokens(encoding) for encoding in encodings)
 
 
 def parts_of(text: str, start: int, end: int, separator: str) -> Iterator[tuple[int, int]]:
@@ -89,7 +100,7 @@ def holds_identifier(value: str) -> bool:
     return any(len(part) >= RANDOM_CHARS and KNOWN.fullmatch(part) for part in re.split("[/=]", value))
 
 
-def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
+def find_spans(text: str, encodings: tuple[tiktoken.Encoding, ...]) -> list[tuple[int, int, str]]:
     """(start, kind's place in KINDS, end) of every secret, in that order."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= ASSIGNED_CHARS]
     spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
@@ -104,7 +115,7 @@ def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, s
             return
         before = bisect_left(starts, end)
         found = before and reach[before - 1] > start
-        if not found and not holds_identifier(value) and is_random(value, encoding):
+        if not found and not holds_identifier(value) and is_random(value, encodings):
             spans.append((start, 3, end))
         elif separators:
             for part in parts_of(text, start, end, separators[0]):
@@ -116,18 +127,18 @@ def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, s
     return sorted(spans)
 
 
-def default_rank_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def default_rank_files() -> tuple[str, ...]:
+    return tuple(os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.tiktoken") for name in ("byte_bpe_50k", "byte_bpe_multi_50k"))
 
 
-def secret_spans(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+def secret_spans(docs: DataFrame, rank_files: tuple[str, ...] | None = None) -> DataFrame:
     """(doc_id, spans): each document's secrets as an array of (kind, start, end)."""
-    path = rank_file or default_rank_file()
+    paths = rank_files or default_rank_files()
 
     def batch(rows: pa.RecordBatch) -> dict:
-        encoding = tokenizer(path)
+        encodings = tokenizers(paths)
         spans = [
-            [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_spans(text or "", encoding)]
+            [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_spans(text or "", encodings)]
             for text in rows.column("text").to_pylist()
         ]
         return {"doc_id": rows.column("doc_id"), "spans": spans}
@@ -139,19 +150,19 @@ def secret_spans(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     )
 
 
-def redact(docs: DataFrame, rank_file: str | None = None, mask: str = "[SECRET]") -> DataFrame:
+def redact(docs: DataFrame, rank_files: tuple[str, ...] | None = None, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with the secrets in ``text`` replaced by ``mask``; other columns are as they were.
 
     Hexadecimal strings as long as a common digest stay, unless something assigns them to a secret's name
     or they are part of a longer string, as in keys with a prefix.
     """
-    path = rank_file or default_rank_file()
+    paths = rank_files or default_rank_files()
 
-    def masked(text: str | None, encoding: tiktoken.Encoding) -> str | None:
+    def masked(text: str | None, encodings: tuple[tiktoken.Encoding, ...]) -> str | None:
         if text is None:
             return None
         parts, done = [], 0
-        for start, kind, end in find_spans(text, encoding):
+        for start, kind, end in find_spans(text, encodings):
             digest = KINDS[kind] == "hex" and is_digest(text, start, end)
             if end > done and not digest:
                 if start >= done:
@@ -160,8 +171,8 @@ def redact(docs: DataFrame, rank_file: str | None = None, mask: str = "[SECRET]"
         return "".join([*parts, text[done:]])
 
     def batch(rows: pa.RecordBatch) -> dict:
-        encoding = tokenizer(path)
-        texts = [masked(text, encoding) for text in rows.column("text").to_pylist()]
+        encodings = tokenizers(paths)
+        texts = [masked(text, encodings) for text in rows.column("text").to_pylist()]
         return dict(zip(rows.schema.names, rows.columns)) | {"text": texts}
 
     return map_batches(docs, batch, ddl(docs))

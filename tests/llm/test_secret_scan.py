@@ -1,6 +1,7 @@
 # All credentials here are made up for the tests.
 import random
 import re
+import string
 
 import pytest
 from corpora import documents
@@ -11,8 +12,8 @@ PARTS = ["password", "Token", "api_key", "apikey", "=", ":", " ", '"', "'", "abc
 
 
 @pytest.fixture(scope="module")
-def encoding():
-    return secret_scan.tokenizer(secret_scan.default_rank_file())
+def encodings():
+    return secret_scan.tokenizers(secret_scan.default_rank_files())
 
 
 def pattern_spans(text):
@@ -23,17 +24,17 @@ def pattern_spans(text):
     return sorted(spans + [(m.start(), 2, m.end()) for m in re.finditer(r"[0-9a-f]+", text) if len(m[0]) >= 32])
 
 
-def test_patterns_on_random_text(encoding):
+def test_patterns_on_random_text(encodings):
     rng = random.Random(5)
     for _ in range(3000):
         text = "".join(rng.choices(PARTS, k=rng.randrange(12)))
-        assert [s for s in secret_scan.find_spans(text, encoding) if s[1] < 3] == pattern_spans(text)
+        assert [s for s in secret_scan.find_spans(text, encodings) if s[1] < 3] == pattern_spans(text)
 
 
-def test_random_strings_but_not_identifiers(encoding):
+def test_random_strings_but_not_identifiers(encodings):
     key = "q8Zr2LmX9vTb4KpW7nYc3HdF"
     text = f"use {key} today"
-    assert secret_scan.find_spans(text, encoding) == [(4, 3, 4 + len(key))]
+    assert secret_scan.find_spans(text, encodings) == [(4, 3, 4 + len(key))]
     for harmless in (
         "123e4567-e89b-42d3-a456-426614174000",
         "12345678901234567890123",
@@ -42,7 +43,7 @@ def test_random_strings_but_not_identifiers(encoding):
         "data:image/png;base64,iVBORw0KGgoAAAANSUhEUgAAAAUA",
         "InternationalTelecommunicationUnion2024",
     ):
-        assert secret_scan.find_spans(f"see {harmless} here", encoding) == []
+        assert secret_scan.find_spans(f"see {harmless} here", encodings) == []
 
 
 def test_odd_documents(spark):
@@ -63,25 +64,41 @@ def test_empty_table(spark):
     assert secret_scan.secret_spans(documents(spark, ["a"]).limit(0)).count() == 0
 
 
-def test_words_around_a_key_do_not_hide_it(encoding):
+def test_words_around_a_key_do_not_hide_it(encodings):
     key = "q8Zr2LmX9vTb4KpW7nYc"
     for before in ("https://files.example.com/download/shared/documents/", "/account/reset/confirm/", "reset_link_of_the_account="):
-        spans = secret_scan.find_spans(before + key, encoding)
+        spans = secret_scan.find_spans(before + key, encodings)
         assert [end for start, kind, end in spans if kind == 3 and start <= len(before)] == [len(before + key)]
 
 
-def test_keys_of_a_prefix_and_hexadecimal_digits(spark, encoding):
+def test_keys_of_a_prefix_and_hexadecimal_digits(spark, encodings):
     digits = "3f9a1c7e5b2d8046a1e7c93b5d0f2846"
     keys = [f"{prefix}{digits}" for prefix in ("sk-", "SK", "key-")]
-    assert all((0, 3, len(key)) in secret_scan.find_spans(key, encoding) for key in keys)
+    assert all((0, 3, len(key)) in secret_scan.find_spans(key, encodings) for key in keys)
     kept = [digits, f"files/{digits}", f"md5={digits}.", f"md5-{digits}", f"sha256-{digits * 2}"]
     docs = documents(spark, [f"see {value} here" for value in keys + kept])
     texts = [row.text for row in sorted(secret_scan.redact(docs).collect())]
     assert texts == ["see [SECRET] here"] * 3 + [f"see {value} here" for value in kept]
 
 
-def test_random_letters_without_a_digit(encoding):
+def test_random_letters_without_a_digit(encodings):
     key = "qZrLmXvTbKpWnYcHdFgJ"
-    assert secret_scan.find_spans(f"use {key} today", encoding) == [(4, 3, 4 + len(key))]
+    assert secret_scan.find_spans(f"use {key} today", encodings) == [(4, 3, 4 + len(key))]
     for harmless in ("Donaudampfschifffahrtsgesellschaft", "-=" * 15, "_/" * 15, "internationalization/and/localization"):
-        assert secret_scan.find_spans(f"see {harmless} here", encoding) == []
+        assert secret_scan.find_spans(f"see {harmless} here", encodings) == []
+
+
+@pytest.mark.parametrize("harmless", [
+    "/usr/lib/x86_64-linux-gnu/libstdc", "2021-03-04T12-30-55-0800-UTC", "mieszkania-na-sprzedaz-w-krakowie",
+    "/wp-content/uploads/2019/07/IMG_20190712_183012", "kak-vybrat-noutbuk-dlya-raboty-2020",
+    "wypozyczalnia-samochodow-gdansk", "tcp-10-0-0-1-443-established-2021", "como-hacer-una-tortilla-de-patatas",
+])
+def test_paths_addresses_and_dates_stay(encodings, harmless):
+    assert secret_scan.find_spans(f"see {harmless} here", encodings) == []
+
+
+def test_most_random_keys_are_found(encodings):
+    rng = random.Random(3)
+    for letters, least in ((string.ascii_letters + string.digits, 0.99), (string.ascii_lowercase, 0.85)):
+        keys = ["".join(rng.choices(letters, k=24)) for _ in range(500)]
+        assert sum((0, 3, 24) in secret_scan.find_spans(key, encodings) for key in keys) >= least * len(keys)
