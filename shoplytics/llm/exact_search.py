@@ -137,7 +137,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     shards = 1 + vectors.count() // SHARD_ROWS
     blocks = 1 + queries.count() // BLOCK_ROWS
     length = F.size("embedding").alias("length")
-    points = vectors.select("vec_id", "embedding", length, F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"))
+    # An integer like the queries' shard: Spark deals equal keys of different types to different tasks.
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard")
+    points = vectors.select("vec_id", "embedding", length, shard)
     asked = queries.select(
         F.col("vec_id").alias("query_id"), F.col("embedding").alias("sought"), length, F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block")
     )

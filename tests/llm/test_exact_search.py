@@ -40,6 +40,21 @@ def test_equals_brute_force(spark, monkeypatch, shard, leaf, block):
     assert sorted(map(tuple, found)) == expected(vectors, queries, 4)
 
 
+def test_shards_in_tasks_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "SHARD_ROWS", 40)
+    rng = random.Random(7)
+    vectors = [(i, [rng.gauss(0, 0.3) for _ in range(6)]) for i in range(300)]
+    queries = set(range(0, 300, 50))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = exact_search.nearest(table(spark, vectors), table(spark, [v for v in vectors if v[0] in queries])).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(map(tuple, found)) == expected(vectors, queries, 5)
+
+
 def test_tree_of_many_leaves(monkeypatch):
     monkeypatch.setattr(exact_search, "LEAF_ROWS", 4)
     np = exact_search.np
