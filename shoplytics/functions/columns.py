@@ -55,9 +55,19 @@ def sum_cents(c: Column | str) -> Column:
     The upper and lower halves of the amounts are summed apart, each at integer
     speed and far from the limit of its type.
     """
+    upper, lower = cents_halves(c)
+    return sum_halves(upper, lower)
+
+
+def cents_halves(c: Column | str) -> tuple[Column, Column]:
+    """Whole cents as an upper and a lower half, whose sums stay far from the limit of their type."""
     c = col_of(c)
-    upper, lower = F.sum(F.shiftright(c, 30)), F.sum(c.bitwiseAND((1 << 30) - 1))
-    return (upper.cast("decimal(20,0)") * F.lit(1 << 30) + lower).cast("decimal(38,0)")
+    return F.shiftright(c, 30), c.bitwiseAND((1 << 30) - 1)
+
+
+def sum_halves(upper: Column | str, lower: Column | str) -> Column:
+    """The exact sum of the amounts that ``cents_halves`` took apart, as ``decimal(38,0)``."""
+    return (F.sum(upper).cast("decimal(20,0)") * F.lit(1 << 30) + F.sum(lower)).cast("decimal(38,0)")
 
 
 def cents_to_money(c: Column | str, precision: int = 38) -> Column:

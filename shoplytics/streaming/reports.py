@@ -9,33 +9,44 @@ so a replayed batch rewrites exactly what it wrote before.
 
 * ``order_status_counts_stream``: orders per exact status.
 * ``daily_revenue_stream``: item rows stream in and are joined to the order
-  book; revenue per day and status. Distinct orders are counted exactly by
-  deduplicating order ids in the state store (salted first, so a bulk order
-  is spread over tasks), so each order adds one to its group the first time
-  any of its items arrives.
+  book; revenue per day and status. The state counts the items of each order,
+  so each order adds one to its group the first time any of its items arrives.
 * ``order_lines_ingest_stream``: comma text lines parsed into a typed order
   table, malformed lines appended to a quarantine with a reason.
 * ``daily_revenue_late_cutoff_stream``: orders and items both stream in, in
   any order; each day closes a lateness allowance after its end, and rows
   exported after that are dropped.
 
-A bulk order may own a large share of all items. Item rows are therefore joined
-by order id and a salt from their own id, with a copy of each order row for
-every salt, so no order's items meet in one task.
+A bulk order may own a large share of all items. Streams don't spread the rows of
+one order over tasks, so item rows are summed before they are dealt out by order.
+
+The two revenue reports remember every order. Their state is kept by RocksDB, on
+disk with a bounded cache, so it may outgrow the executors' memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoplytics.functions import cents, cents_to_double, epoch_millis_to_utc, sum_cents
+from shoplytics.functions import cents, cents_to_double, epoch_millis_to_utc
+from shoplytics.functions.columns import cents_halves, sum_cents, sum_halves
 from shoplytics.session import reliable_checkpoint
 from shoplytics.sources.tables import canonical_orders
 from shoplytics.sources.text_lines import checked_order_lines
 
+_STORE = "spark.sql.streaming.stateStore"
+LARGE_STATE = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def _file_stream(spark: SparkSession, source: str, schema: StructType | str, fmt: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema).format(fmt)
@@ -50,6 +61,19 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool)
     return writer.start()
 
 
+def _start_with_large_state(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream whose state is kept on disk; a stream takes its settings from the session as it starts."""
+    conf = df.sparkSession.conf
+    before = {key: conf.get(key, None) for key in LARGE_STATE}
+    try:
+        for key, value in LARGE_STATE.items():
+            conf.set(key, value)
+        return _start(df, mode, sink, checkpoint, available_now)
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
+
+
 def result_writer(path: str):
     """A batch writer that replaces the result table with the batch's complete result.
 
@@ -205,6 +229,22 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select("order_id", "order_date", "order_customer_id", "order_status")
 
 
+def sum_early(items: DataFrame) -> DataFrame:
+    """Sum ``upper`` and ``lower`` over rows that are equal in all other columns, within each batch of rows a task reads.
+
+    A streaming join has no such step of its own. It leaves few rows of a bulk order.
+    """
+    keys = [column for column in items.columns if column not in ("upper", "lower")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            summed = pa.Table.from_batches([batch]).group_by(keys).aggregate([("upper", "sum"), ("lower", "sum")])
+            yield from summed.rename_columns([*keys, "upper", "lower"]).to_batches()
+
+    rows = items.select(*keys, "upper", "lower")
+    return rows.mapInArrow(run, rows.schema)
+
+
 def daily_revenue_late_cutoff_stream(
     spark: SparkSession,
     order_source: str,
@@ -216,7 +256,7 @@ def daily_revenue_late_cutoff_stream(
     lateness_days: int = 7,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    salt_buckets: int = 8,
+    salt_buckets: int = 1,
 ) -> StreamingQuery:
     """Daily revenue per status over order and item feeds, closing each UTC day
     ``lateness_days`` after its end.
@@ -228,7 +268,9 @@ def daily_revenue_late_cutoff_stream(
     only on the rows, so neither the order of arrival nor batches, stops and
     restarts change the result.
 
-    Rows of either feed wait in the join's state for their partners. Each
+    Rows of either feed wait in the join's state for their partners. The state
+    holds ``salt_buckets`` copies of every order; more than one spreads the items
+    of a bulk order over as many tasks. Each
     micro-batch adds its revenue per order to the folder ``result``/orders,
     under its own number, so a repeated batch is written once;
     ``read_late_cutoff`` sums these up at any time.
@@ -249,21 +291,27 @@ def daily_revenue_late_cutoff_stream(
         .select("*", every_salt(salt_buckets))
     )
     items = _file_stream(spark, item_source, item_schema, "parquet", max_files_per_trigger)
-    amounts = items.select(
-        F.col("order_item_order_id").alias("order_id"),
-        item_salt(salt_buckets),
-        cents("order_item_subtotal", items.schema["order_item_subtotal"].dataType).alias("amount_cents"),
-        "exported_at",
+    upper, lower = cents_halves(cents("order_item_subtotal", items.schema["order_item_subtotal"].dataType))
+    # Days close at midnight, so the next midnight tells as much as the time of the export.
+    midnight = F.col("exported_at") + F.pmod(-F.col("exported_at"), F.lit(day_ms))
+    amounts = sum_early(
+        items.select(
+            F.col("order_item_order_id").alias("order_id"),
+            item_salt(salt_buckets),
+            midnight.alias("exported_by"),
+            upper.alias("upper"),
+            lower.alias("lower"),
+        )
     )
-    pairs = amounts.join(orders, ["order_id", "_salt"]).where("closes IS NULL OR exported_at <= closes")
+    pairs = amounts.join(orders, ["order_id", "_salt"]).where("closes IS NULL OR exported_by <= closes")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        per_order = batch.groupBy("order_day", "order_status", "order_id").agg(sum_cents("amount_cents").alias("amount_cents"))
+        per_order = batch.groupBy("order_day", "order_status", "order_id").agg(sum_halves("upper", "lower").alias("amount_cents"))
         per_order.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(f"{result}/orders")
 
-    return _start(pairs, "append", add, checkpoint, available_now)
+    return _start_with_large_state(pairs, "append", add, checkpoint, available_now)
 
 
 def read_late_cutoff(spark: SparkSession, result: str) -> DataFrame:

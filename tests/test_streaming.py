@@ -122,3 +122,22 @@ def test_result_snapshots_replace_each_other(spark, scratch):
     write(second, 1)
     write(second, 1)
     assert reports.read_result(spark, path).collect() == second.collect()
+
+
+def state_rows(query):
+    query.awaitTermination()
+    return sum(operator.numRowsUpdated for progress in query.recentProgress for operator in progress.stateOperators)
+
+
+def test_late_cutoff_state_holds_few_rows_of_a_bulk_order(spark, scratch):
+    source, result, ck = (os.path.join(scratch, p) for p in ("src", "res", "ck"))
+    orders_as = f"{ORDER_SCHEMA}, exported_at bigint"
+    items_as = "order_item_id bigint, order_item_order_id bigint, order_item_quantity int, order_item_subtotal float, exported_at bigint"
+    day = millis("2014-07-15 10:00:00")
+    arrive(spark, [(1, day, 1, "COMPLETE", day)], orders_as, f"{source}/orders", 1)
+    # Made-up bulk order, exported over a minute.
+    arrive(spark, [(i, 1, 1, 1.25, day + i) for i in range(600)], items_as, f"{source}/items", 1)
+    query = reports.daily_revenue_late_cutoff_stream(spark, f"{source}/orders", orders_as, f"{source}/items", items_as, result, ck)
+    assert 0 < state_rows(query) <= 10
+    (row,) = reports.read_late_cutoff(spark, result).collect()
+    assert (row.total_amount, row.total_orders) == (750.0, 1)
