@@ -36,7 +36,6 @@ from pyspark.sql.types import StructType
 
 from shoplytics.functions import cents, cents_to_double, epoch_millis_to_utc
 from shoplytics.functions.columns import cents_halves, sum_cents, sum_halves
-from shoplytics.session import reliable_checkpoint
 from shoplytics.sources.tables import canonical_orders
 from shoplytics.sources.text_lines import checked_order_lines
 
@@ -139,55 +138,54 @@ def daily_revenue_stream(
     """Daily revenue per status as typed item files arrive in ``item_source``.
 
     ``orders`` is the typed order export (epoch milliseconds) as a table.
-    It is reduced once to one row per (order id, time, status) with its
-    number of copies and checkpointed, once for each salt, already hash
-    partitioned and sorted for the join, so each micro-batch's merge join shuffles only the arriving
-    items and never recomputes or reshuffles the order table.
-
-    Each arriving item adds its amount (per copy of its order) to its (day,
-    status) group; each order id adds one to its group the first time any of
-    its items arrives. The first-sighting state keeps up to ``salt_buckets``
-    entries per order plus one per order id: a bounded price for never
-    sending a bulk order's items to one task. Items for old days still count
-    and orphan items are dropped by the inner join. After each batch
-    ``result`` holds the complete report: order_date, order_status,
-    total_amount double, total_orders.
+
+    The state counts the items of each order so far. An order whose count is that
+    of the current micro-batch alone is new, and adds one to its (day, status)
+    group; every item adds its amount, once for each copy of its order. Both are
+    summed per order before the join to ``orders``, which is an ordinary join of
+    tables: a small micro-batch is sent to the orders and doesn't shuffle them.
+
+    Items for old days still count and orphan items are dropped by the inner
+    join. The totals after each micro-batch are kept under its number beside the
+    progress in ``checkpoint``, so a repeated one starts from those before it.
+    After each batch ``result`` holds the complete report: order_date,
+    order_status, total_amount double, total_orders. ``salt_buckets`` is accepted
+    for earlier callers: sums per order need no salt.
     """
-    order_keys = reliable_checkpoint(
-        canonical_orders(orders)
-        .groupBy("order_id", "order_date", "order_status")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .select("*", every_salt(salt_buckets))
-        .repartition("order_id", "_salt")
-        .sortWithinPartitions("order_id", "_salt")
-    )
     items = _file_stream(spark, item_source, item_schema, "parquet", max_files_per_trigger)
-    amounts = items.select(
-        F.col("order_item_order_id").alias("order_id"),
-        item_salt(salt_buckets),
-        cents("order_item_subtotal", items.schema["order_item_subtotal"].dataType).alias("amount_cents"),
-        F.lit(0).alias("first_item"),
-    )
-    # First sightings of each order id, in two steps: deduplicating on (order
-    # id, a salt from the item id) spreads a bulk order's items over
-    # ``salt_buckets`` tasks, so the final deduplication on the order id
-    # receives at most that many rows per order and micro-batch.
-    salted = items.select("order_item_order_id", item_salt(salt_buckets))
-    first_items = salted.dropDuplicates(["order_item_order_id", "_salt"]).dropDuplicates(["order_item_order_id"]).select(
-        F.col("order_item_order_id").alias("order_id"),
-        F.lit(0).alias("_salt"),
-        F.lit(None).cast("bigint").alias("amount_cents"),
-        F.lit(1).alias("first_item"),
+    order_id = F.col("order_item_order_id").alias("order_id")
+    amount = cents("order_item_subtotal", items.schema["order_item_subtotal"].dataType).alias("amount_cents")
+    counts = items.groupBy(order_id).agg(F.count("*").alias("items"))
+    arriving = items.select(order_id, amount, F.lit(None).cast("bigint").alias("items")).unionByName(
+        counts.select("order_id", F.lit(None).cast("bigint").alias("amount_cents"), "items")
     )
-    pairs = amounts.unionByName(first_items).join(order_keys, ["order_id", "_salt"])
-    daily = pairs.groupBy(F.to_date("order_date").alias("order_date"), "order_status").agg(
-        F.sum(F.col("amount_cents").cast("decimal(20,0)") * F.col("copies")).alias("total_cents"),
-        F.sum("first_item").cast("bigint").alias("total_orders"),
-    )
-    report = daily.select(
-        "order_date", "order_status", cents_to_double("total_cents").alias("total_amount"), "total_orders"
-    )
-    return _start(report, "complete", result_writer(result), checkpoint, available_now)
+    order_days = canonical_orders(orders).select("order_id", F.to_date("order_date").alias("order_date"), "order_status")
+    day = ["order_date", "order_status"]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        arrived = F.count_if(F.col("items").isNull())
+        per_order = batch.groupBy("order_id").agg(
+            sum_cents("amount_cents").alias("total_cents"), (arrived == F.max("items")).cast("bigint").alias("total_orders")
+        )
+        # Stored, so that the join is planned by the size of this micro-batch.
+        per_order.write.mode("overwrite").parquet(f"{checkpoint}/arrived")
+        pairs = spark.read.parquet(f"{checkpoint}/arrived").join(order_days, "order_id")
+        copies = pairs.groupBy("order_id", *day).agg(
+            F.sum("total_cents").cast("decimal(38,0)").alias("total_cents"), F.max("total_orders").alias("total_orders")
+        )
+        changes = copies.drop("order_id")
+        if batch_id:
+            changes = changes.unionByName(spark.read.parquet(f"{checkpoint}/totals/{batch_id - 1}"))
+        totals = changes.groupBy(day).agg(
+            F.sum("total_cents").cast("decimal(38,0)").alias("total_cents"), F.sum("total_orders").alias("total_orders")
+        )
+        totals.write.mode("overwrite").parquet(f"{checkpoint}/totals/{batch_id}")
+        report = spark.read.parquet(f"{checkpoint}/totals/{batch_id}").select(
+            *day, cents_to_double("total_cents").alias("total_amount"), "total_orders"
+        )
+        result_writer(result)(report, batch_id)
+
+    return _start_with_large_state(arriving, "update", add, checkpoint, available_now)
 
 
 def order_lines_ingest_stream(

@@ -141,3 +141,11 @@ def test_late_cutoff_state_holds_few_rows_of_a_bulk_order(spark, scratch):
     assert 0 < state_rows(query) <= 10
     (row,) = reports.read_late_cutoff(spark, result).collect()
     assert (row.total_amount, row.total_orders) == (750.0, 1)
+
+
+def test_daily_revenue_state_holds_each_order_once(spark, scratch):
+    source, result, ck = (os.path.join(scratch, p) for p in ("src", "res", "ck"))
+    # Made-up items, 20 of each of three orders.
+    arrive(spark, [(i, 1 + i % 3, 1, 1, 1.0, 1.0) for i in range(60)], ITEM_SCHEMA, source, 1)
+    query = reports.daily_revenue_stream(spark, source, ITEM_SCHEMA, raw_orders(spark, ORDERS), result, ck)
+    assert state_rows(query) == 3
