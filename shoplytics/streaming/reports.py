@@ -210,7 +210,10 @@ def order_lines_ingest_stream(
     lines = _file_stream(spark, source, "value string", fmt, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_order_lines(batch).withColumn("batch_id", F.lit(batch_id)).persist()
+        # Only malformed lines are held as text, next to the typed fields of the others.
+        text = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+        fields = "reason", "order_id", "order_date", "order_customer_id", "order_status"
+        checked = checked_order_lines(batch).select(text, *fields, F.lit(batch_id).alias("batch_id")).persist()
         valid = checked.where(F.col("reason").isNull()).select(
             "order_id", "order_date", "order_customer_id", "order_status", "batch_id"
         )
