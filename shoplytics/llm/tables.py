@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -67,6 +68,24 @@ def bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run``, after which the process gives back the memory that it has freed.
+
+    Spark keeps worker processes for later tasks. What large arrays leave behind
+    in each would otherwise add up while other stages run.
+    """
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        # Of NumPy's and Python's own memory; only the GNU C library has and needs this call.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run_and_release
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``function`` to Arrow batches of bounded size; it returns columns by name for ``schema``."""
     target = to_arrow_schema(StructType.fromDDL(schema))
@@ -77,7 +96,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
                 columns = function(part)
                 yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in target], schema=target)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(releasing(run), schema)
 
 
 def count_in_tasks(df: DataFrame, update: Callable[[Counter, pa.RecordBatch], None], key: str) -> DataFrame:
@@ -102,7 +121,7 @@ def count_in_tasks(df: DataFrame, update: Callable[[Counter, pa.RecordBatch], No
         if counts:
             yield table(counts)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(releasing(run), schema)
 
 
 def count_keys(df: DataFrame, update: Callable[[Counter, pa.RecordBatch], None], key: str) -> DataFrame:
@@ -145,4 +164,4 @@ def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], li
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), target)], schema=target)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(releasing(run), schema)
