@@ -17,16 +17,32 @@ from shoplytics.session import reliable_checkpoint
 # An order with more products than this is compared with others as a whole.
 LARGE_BASKET = 200
 
+# Rows that one task sorts or groups.
+TASK_ROWS = 500_000
+
 # The best sellers that one list holds for all customers with ordinary histories.
 SHARED_LIST = 1_000
 
 
+def task_count(rows: int) -> int:
+    """So many tasks that each gets about ``TASK_ROWS`` of ``rows``.
+
+    Ids compress so well that partitions sized by their bytes hold many millions of them.
+    """
+    return 1 + rows // TASK_ROWS
+
+
 def sold_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """(order_id, order_customer_id, product_id) of all items that have an order, each once."""
-    lines = items.select(
-        F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id")
-    ).distinct()
-    return lines.join(orders.select("order_id", "order_customer_id").distinct(), "order_id")
+    """The distinct rows of ``orders``, each with every product_id among its items once.
+
+    Copies are dropped after the rows are dealt out, as a task that reads a large
+    file would hold all of its distinct rows. The items are streamed past the
+    orders of their task, so a bulk order is never held or sorted.
+    """
+    tasks = task_count(items.count() + orders.count())
+    lines = items.select(F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id"))
+    lines = lines.repartition(tasks, "order_id", "product_id").distinct().repartition(tasks, "order_id")
+    return lines.join(orders.repartition(tasks, "order_id").distinct().hint("shuffle_hash"), "order_id")
 
 
 def products_bought_together(orders: DataFrame, items: DataFrame, min_orders: int = 2) -> DataFrame:
@@ -41,32 +57,43 @@ def products_bought_together(orders: DataFrame, items: DataFrame, min_orders: in
     a list of order ids with each product, and two lists tell how many of them
     hold both. Only products that share enough bulk orders to pass by these
     alone are also paired directly.
+
+    What is known of a product is joined to its lines before they are paired, as
+    there are far more pairs than lines.
     """
-    lines = reliable_checkpoint(sold_lines(orders, items).select("order_id", "product_id").distinct())
-    total = lines.select("order_id").distinct().count()
+    lines = sold_lines(orders.select("order_id"), items)
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("products"))
-    baskets = lines.join(sizes, "order_id")
-    bulk = baskets.where(F.col("products") > LARGE_BASKET).select("order_id", "product_id")
-
-    def pairs(rows: DataFrame) -> DataFrame:
-        first, second = (rows.select("order_id", F.col("product_id").alias(f"product_id_{side}")) for side in "ab")
-        return first.join(second, "order_id").where("product_id_a < product_id_b")
+    baskets = reliable_checkpoint(lines.join(sizes.hint("shuffle_hash"), "order_id"))
+    large = F.col("products") > LARGE_BASKET
+    bulk = baskets.where(large).groupBy("product_id").agg(F.collect_set("order_id").alias("bulk"))
+    products = baskets.groupBy("product_id").agg(F.count("*").alias("orders")).join(bulk, "product_id", "left")
+
+    # Lines by the size of their order tell the numbers of orders and of pairs.
+    by_size = baskets.groupBy("products").agg(F.count("*").alias("lines")).withColumn("orders", F.expr("lines div products"))
+    in_bulk = bulk.where(F.size("bulk") >= min_orders).select(F.explode("bulk").alias("order_id")).groupBy("order_id")
+    paired = by_size.where(~large).select("products", "orders").unionByName(
+        in_bulk.agg(F.count("*").alias("products")).select("products", F.lit(1).cast("bigint").alias("orders"))
+    )
+    pair_count = paired.agg(F.sum(F.expr("orders * (products * (products - 1) div 2)"))).first()[0] or 0
+    line_count, total = by_size.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("lines", "orders"))).first()
+
+    described = baskets.where("products > 1").join(products.hint("shuffle_hash"), "product_id")
+    described = described.where(~large | (F.size("bulk") >= min_orders)).repartition(task_count(line_count), "order_id")
+    first, second = (
+        described.select("order_id", *(F.col(c).alias(f"{c}_{side}") for c in ("product_id", "orders", "bulk", "products")))
+        for side in "ab"
+    )
+    pairs = first.join(second, "order_id").where("product_id_a < product_id_b")
+    shared = F.coalesce(F.size(F.array_intersect("bulk_a", "bulk_b")), F.lit(0))
+    shared = F.when(F.col("bulk_a").isNull() | F.col("bulk_b").isNull(), 0).otherwise(shared)
+    ordinary = (F.col("products_a") <= LARGE_BASKET).cast("bigint")
 
     keys = ["product_id_a", "product_id_b"]
-    ordinary = pairs(baskets.where(F.col("products") <= LARGE_BASKET)).groupBy(keys).agg(F.count("*").alias("ordinary"))
-    in_bulk = bulk.groupBy("product_id").count().where(F.col("count") >= min_orders).select("product_id")
-    by_bulk_alone = pairs(bulk.join(in_bulk, "product_id")).select(*keys, F.lit(0).cast("bigint").alias("ordinary"))
-    counted = ordinary.unionByName(by_bulk_alone).groupBy(keys).agg(F.max("ordinary").alias("ordinary"))
-
-    products = lines.groupBy("product_id").agg(F.count("*").alias("orders"))
-    products = products.join(bulk.groupBy("product_id").agg(F.collect_set("order_id").alias("bulk")), "product_id", "left")
-    for side in "ab":
-        counted = counted.join(products.toDF(f"product_id_{side}", f"orders_{side}", f"bulk_{side}"), f"product_id_{side}")
-    shared = F.coalesce(F.size(F.array_intersect("bulk_a", "bulk_b")), F.lit(0))
-    together = F.when(F.col("bulk_a").isNull() | F.col("bulk_b").isNull(), 0).otherwise(shared) + F.col("ordinary")
+    pairs = pairs.select(*keys, "orders_a", "orders_b", shared.alias("shared"), ordinary.alias("ordinary"))
+    counted = pairs.repartition(task_count(pair_count), *keys).groupBy(*keys, "orders_a", "orders_b", "shared")
     lift = F.col("orders_together") * F.lit(float(total)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return (
-        counted.withColumn("orders_together", together)
+        counted.agg((F.sum("ordinary") + F.col("shared")).alias("orders_together"))
         .where(F.col("orders_together") >= min_orders)
         .select(*keys, "orders_together", "orders_a", "orders_b", lift.alias("lift"))
     )
@@ -83,7 +110,7 @@ def recommend_products(orders: DataFrame, items: DataFrame, n: int = 10) -> Data
     everyone these are in one shared list; customers with more products than it
     allows for are joined to as many ranks as they need.
     """
-    lines = reliable_checkpoint(sold_lines(orders, items))
+    lines = reliable_checkpoint(sold_lines(orders.select("order_id", "order_customer_id"), items))
     known = F.coalesce(F.col("order_customer_id") != 0, F.lit(False))
     buyer = F.when(known, F.struct("order_customer_id", F.lit(None).cast("bigint").alias("order_id"))).otherwise(
         F.struct(F.lit(None).cast("bigint").alias("order_customer_id"), F.col("order_id"))

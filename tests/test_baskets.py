@@ -6,6 +6,7 @@ from itertools import combinations
 import duckdb
 import pytest
 from compare import data_dir
+from pyspark.sql import functions as F
 
 from shoplytics.operators import baskets
 from shoplytics.plans import table_reports as tr
@@ -32,6 +33,17 @@ def test_products_bought_together(spark, monkeypatch, folder, large, min_orders)
         assert r.lift == pytest.approx(r.orders_together * len(orders) / (r.orders_a * r.orders_b))
 
 
+def test_tasks_hold_few_pairs_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "TASK_ROWS", 100, raising=False)
+    orders = spark.range(2_000).selectExpr("id AS order_id", "id AS order_customer_id")
+    products = "explode(sequence(order_id % 1000 * 3, order_id % 1000 * 3 + 2)) AS order_item_product_id"
+    items = orders.selectExpr("order_id AS order_item_order_id", products)
+    pairs = baskets.products_bought_together(orders, items)
+    tasks = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 3_000
+    assert max(task["count"] for task in tasks) <= 100
+
+
 @pytest.mark.parametrize("folder,shared", [("sf0.01", 1_000), ("odd", 8)])
 def test_recommendations(spark, monkeypatch, folder, shared):
     monkeypatch.setattr(baskets, "SHARED_LIST", shared)
