@@ -19,12 +19,14 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,19 +45,54 @@ READ_TOKENS = 2_000_000
 
 CACHED_CHUNKS = 1_000_000
 JOINED_CHUNKS = 500
-# Unicode White_Space, which differs from Python's \s in U+001C to U+001F.
-WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
-CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]")
+# Unicode White_Space, by the bytes of its characters in UTF-8.
+SPACES = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+WIDE_SPACES = [c.encode() for c in "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))]
+WIDE_LEADS = np.isin(np.arange(256), [c[0] for c in WIDE_SPACES])
+ALPHANUMERIC = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 FILES = "part int, path string, documents long, tokens long, width int"
 DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 
 
+def chunk_offsets(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where chunks start in UTF-8 texts laid end to end, and the end of the last; an empty chunk closes each text.
+
+    A chunk is a word with the blank before it, what follows a word from its first
+    punctuation mark on, or white space up to the last character before a word.
+    """
+    space = SPACES[data]
+    narrow = space.copy()
+    leads = np.flatnonzero(WIDE_LEADS[data])
+    padded = np.append(data, np.zeros(2, np.uint8))
+    wide = []
+    for size in (2, 3):
+        codes = sum(padded[leads + i].astype(np.int64) << 8 * (size - 1 - i) for i in range(size))
+        found = leads[np.isin(codes, [int.from_bytes(c) for c in WIDE_SPACES if len(c) == size])]
+        wide.append((found, size))
+        for i in range(size):
+            space[found + i] = True
+    starts = np.append(0, ends[:-1])
+    filled = starts < ends
+    before_word = np.append(~space[1:], False)[: len(data)]
+    before_word[ends[filled] - 1] = False
+    cut = narrow & before_word
+    for found, size in wide:
+        cut[found] |= before_word[found + size - 1]
+    # Only a blank belongs to the word after it.
+    cut[1:] |= np.where(space[1:], ~space[:-1], space[:-1] & (data[:-1] != ord(" ")))
+    cut[1:] |= ALPHANUMERIC[data[:-1]] & PUNCTUATION[data[1:]]
+    cut[starts[filled]] = True
+    return np.append(np.sort(np.concatenate([np.flatnonzero(cut), ends]), kind="stable"), len(data))
+
+
 class ChunkEncoder:
-    """Encodes texts by a byte-level tokenizer, each distinct chunk between blanks once.
+    """Encodes texts by a byte-level tokenizer, each distinct chunk once.
 
-    Byte-level tokenizers cut before a blank that text follows and around other
-    white space, so chunks cut there are encoded independently of each other.
+    Byte-level tokenizers cut before a blank that text follows, around other white
+    space and between a word and punctuation, so chunks cut there are encoded
+    independently of each other.
     When the cache is full it keeps only what the texts at hand use.
     """
 
@@ -67,16 +104,13 @@ class ChunkEncoder:
         self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.token_bytes[i] = len(token)
-        self.ids: dict[str, bytes] = {}
+        # The empty chunk closes a text.
+        self.ids: dict[str, bytes] = {"": END_TOKEN.to_bytes(self.width, "little")}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        chunked = [CHUNK.findall(text) for text in texts]
-        used = set().union(*chunked)
-        if len(self.ids) > CACHED_CHUNKS:
-            self.ids = {chunk: self.ids[chunk] for chunk in used.intersection(self.ids)}
-        missing = used.difference(self.ids)
+    def learn(self, missing: list[str]) -> None:
+        """Put the ids of chunks into the cache."""
         words = [chunk for chunk in missing if chunk[0] == " " and not chunk.isspace()]
-        others = list(missing.difference(words))
+        others = list(set(missing).difference(words))
         # Words with a blank before them are cut apart again after encoding them together.
         joined = ["".join(words[i : i + JOINED_CHUNKS]) for i in range(0, len(words), JOINED_CHUNKS)]
         for chunks, texts_of_chunks in ((words, joined), (others, others)):
@@ -87,9 +121,28 @@ class ChunkEncoder:
             cuts = (np.searchsorted(starts, ends) * self.width).tolist()
             data = ids.tobytes()
             self.ids.update(zip(chunks, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
-        ids = self.ids.__getitem__
-        end_token = END_TOKEN.to_bytes(self.width, "little")
-        return [b"".join([*map(ids, chunks), end_token]) for chunks in chunked]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and their number for each text, end tokens included."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        _, ends, data = texts.buffers()
+        ends = np.frombuffer(ends, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+        offsets = chunk_offsets(data, ends[1:] - ends[0])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        chunks = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).dictionary_encode()
+        distinct, places = chunks.dictionary.to_numpy(zero_copy_only=False).tolist(), chunks.indices.to_numpy()
+        if len(self.ids) > CACHED_CHUNKS:
+            self.ids = {chunk: self.ids[chunk] for chunk in distinct if chunk in self.ids}
+        self.learn([chunk for chunk in distinct if chunk not in self.ids])
+
+        known = [self.ids[chunk] for chunk in distinct]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // self.width
+        counts = sizes[places]
+        reached = np.cumsum(counts)
+        shifts = (np.cumsum(sizes) - sizes)[places] - (reached - counts)
+        ids = np.frombuffer(b"".join(known), f"<u{self.width}")[np.arange(reached[-1]) + np.repeat(shifts, counts)]
+        return ids, np.diff(reached[offsets[1:] == offsets[:-1]], prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -119,9 +172,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str | None = None
         with store.open_output_stream(f"{local}.tokens") as tokens:
             for batch in batches:
                 for rows in bounded(batch):
-                    encoded = encoder.encode([text or "" for text in rows.column("text").to_pylist()])
-                    tokens.write(b"".join(encoded))
-                    lengths += [len(e) // encoder.width for e in encoded]
+                    encoded, counts = encoder.encode(rows.column("text"))
+                    tokens.write(encoded.tobytes())
+                    lengths += counts.tolist()
                     ids.append(rows.column("doc_id").fill_null(NO_ID).to_numpy())
         if lengths:
             index = np.column_stack([np.concatenate(ids), np.cumsum(lengths)])

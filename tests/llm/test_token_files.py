@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from corpora import documents
 from tokenizers import Tokenizer
 
@@ -34,6 +35,18 @@ def test_files_hold_the_tokens_in_order(spark, scratch):
     assert flat.tobytes() == b"".join(np.frombuffer(row.token_ids, "<u4").astype("<u2").tobytes() for row in rows)
 
 
+def test_chunks_are_cut_where_the_tokenizer_cuts():
+    """Each text alone, as its neighbours in a batch must not change where it is cut."""
+    rng = random.Random(10)
+    pieces = [*PIECES, "\xa0", "\u2003", "\u3000\n", "\u2019", "\xc2", "\r\n", ",", "_", "t.", None]
+    texts = [rng.choice(pieces) if rng.random() < 0.3 else "".join(filter(None, rng.choices(pieces, k=6))) for _ in range(2_000)]
+    encoder = token_files.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    ids, counts = encoder.encode(pa.array(["left out", *texts]).slice(1))
+    found = library().encode_batch([text or "" for text in texts], add_special_tokens=False)
+    expected = [[*encoded.ids, token_files.END_TOKEN] for encoded in found]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_rows_without_id_and_empty_table(spark, scratch):
     docs = documents(spark, ["a b", "c"]).selectExpr("if(doc_id = 0, null, doc_id) AS doc_id", "text")
     rows = token_files.read_tokens(token_files.write_tokens(docs, f"{scratch}/a")).collect()
